@@ -26,8 +26,9 @@ from betwatch.sources.dimensions import test_casino_ids
 ROLLUP_KEY = ["minute", "game_type", "game_id", "casino_id"]
 
 
-def _rollup_input(feed: DataFrame) -> DataFrame:
+def _rollup_input(feed: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     return placed_bets(feed).select(
+        *extra_keys,
         minute_of("created_at").alias("minute"),
         "game_type",
         "game_id",
@@ -37,21 +38,23 @@ def _rollup_input(feed: DataFrame) -> DataFrame:
     )
 
 
-def minute_rollup(feed: DataFrame) -> DataFrame:
+def minute_rollup(feed: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Exact minute rollup of placed bets; test casinos are kept.
 
     Columns: ``minute, game_type, game_id, casino_id, bet_ids, bets,
     first_at, day``. ``bet_ids`` is the sorted set of distinct bet ids, the
     mergeable state; ``bets`` its size; ``first_at`` the earliest creation
     time in the row. A set holds one minute of one game and casino, so its
-    size is bounded by the feed rate, never by history.
+    size is bounded by the feed rate, never by history. ``extra_keys`` adds
+    grouping columns, for partial rollups kept per batch or arrival hour.
     """
-    src = _rollup_input(feed)
-    out = src.groupBy(*ROLLUP_KEY).agg(
+    src = _rollup_input(feed, extra_keys)
+    out = src.groupBy(*extra_keys, *ROLLUP_KEY).agg(
         F.array_sort(F.collect_set("bet_id")).alias("bet_ids"),
         F.min("created_at").alias("first_at"),
     )
     return out.select(
+        *extra_keys,
         *ROLLUP_KEY,
         "bet_ids",
         F.size("bet_ids").cast("long").alias("bets"),
