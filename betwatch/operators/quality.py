@@ -97,6 +97,22 @@ def missing_pct(hits: Column, rows: Column, rule: QualityRule = QualityRule()) -
     return F.when(hits == 0, F.lit(0.0)).otherwise(F.greatest(pct, F.lit(rule.floor_pct)))
 
 
+def rate_aggregates(fields: Sequence[str] = ALL_FIELDS) -> list[Column]:
+    """Row count and one conditional count per check, for a single ``agg``."""
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs += [F.count_if(F.col(CHECK_FLAGS[f])).alias(f"_h{i}") for i, f in enumerate(fields)]
+    return aggs
+
+
+def rate_rows(fields: Sequence[str] = ALL_FIELDS, rule: QualityRule = QualityRule()) -> Column:
+    """Generator unpivoting :func:`rate_aggregates` to ``field, null_pct`` rows."""
+    structs = [
+        F.struct(F.lit(f).alias("field"), missing_pct(F.col(f"_h{i}"), F.col("_rows"), rule).alias("null_pct"))
+        for i, f in enumerate(fields)
+    ]
+    return F.inline(F.array(*structs))
+
+
 def missing_rates(flagged: DataFrame, keys: Sequence[str], fields: Sequence[str] = ALL_FIELDS,
                   rule: QualityRule = QualityRule()) -> DataFrame:
     """One row per group of ``keys`` and field: ``field, null_pct``.
@@ -104,14 +120,8 @@ def missing_rates(flagged: DataFrame, keys: Sequence[str], fields: Sequence[str]
     A group with no rows produces nothing, a clean group produces 0.
     """
     keys = list(keys)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [F.count_if(F.col(CHECK_FLAGS[f])).alias(f"_h{i}") for i, f in enumerate(fields)]
-    g = flagged.groupBy(*keys).agg(*aggs)
-    structs = [
-        F.struct(F.lit(f).alias("field"), missing_pct(F.col(f"_h{i}"), F.col("_rows"), rule).alias("null_pct"))
-        for i, f in enumerate(fields)
-    ]
-    return g.select(*keys, F.inline(F.array(*structs)))
+    g = flagged.groupBy(*keys).agg(*rate_aggregates(fields))
+    return g.select(*keys, rate_rows(fields, rule))
 
 
 def unknown_keys(rows: DataFrame, casinos: DataFrame, currencies: DataFrame, games: DataFrame) -> DataFrame:
