@@ -1,5 +1,5 @@
 -- Volume drop on raw rows at as_of 2025-06-09 12:01:00 UTC:
--- current quarter [11:30, 11:45), baseline [06-08 10:15, 06-09 10:15).
+-- current quarter [11:30, 11:45), baseline [06-08 10:30, 06-09 10:30).
 WITH test_casinos AS (
     SELECT casino_id FROM (
         SELECT casino_id, is_test, is_deleted,
@@ -16,10 +16,10 @@ counts AS (
     SELECT game_type, game_id,
            count(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2025-06-09 11:30:00+00'
                               AND created_at <  TIMESTAMPTZ '2025-06-09 11:45:00+00') AS cur,
-           count(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2025-06-08 10:15:00+00'
-                              AND created_at <  TIMESTAMPTZ '2025-06-09 10:15:00+00') AS base
+           count(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2025-06-08 10:30:00+00'
+                              AND created_at <  TIMESTAMPTZ '2025-06-09 10:30:00+00') AS base
     FROM feed f
-    WHERE created_at >= TIMESTAMPTZ '2025-06-08 10:15:00+00' AND created_at < TIMESTAMPTZ '2025-06-09 11:45:00+00'
+    WHERE created_at >= TIMESTAMPTZ '2025-06-08 10:30:00+00' AND created_at < TIMESTAMPTZ '2025-06-09 11:45:00+00'
       AND NOT EXISTS (SELECT 1 FROM test_casinos t WHERE t.casino_id = f.casino_id)
     GROUP BY game_type, game_id
 ),
