@@ -97,14 +97,28 @@ def zero_if_null(col: str) -> Column:
 # --------------------------------------------------------------------------
 
 
-def half_even_ratio(num: Column, den: Column, digits: int) -> Column:
+def half_even_sql(num: str, den: str, digits: int) -> str:
+    """SQL text of :func:`half_even_ratio` over SQL expressions ``num`` and
+    ``den``; one parsed expression instead of many column calls."""
+    scale = 10**digits
+    n = f"(CAST(({num}) AS DECIMAL(30,4)) * {scale})"
+    d = f"CAST(NULLIF(({den}), 0) AS DECIMAL(30,4))"
+    r = f"({n} % {d})"
+    k = f"CAST(({n} - {r}) / {d} AS BIGINT)"
+    up = f"(({r} * 2 > {d}) OR ({r} * 2 = {d} AND {k} % 2 = 1))"
+    return f"CAST(({k} + IF({up}, 1, 0)) / {float(scale)} AS DOUBLE)"
+
+
+def half_even_ratio(num: Column | str, den: Column | str, digits: int) -> Column:
     """``num / den`` rounded half to even to ``digits`` decimals, exactly.
 
-    ``num`` and ``den`` are non-negative integers or decimals. The quotient is
-    computed with integral division and its remainder, so ties such as 6.25
-    round to 6.2 and no floating-point error moves a value across a tie.
-    NULL when ``den`` is 0 or NULL.
+    ``num`` and ``den`` are non-negative integers or decimals (columns, or
+    SQL text). The quotient is computed with integral division and its
+    remainder, so ties such as 6.25 round to 6.2 and no floating-point error
+    moves a value across a tie. NULL when ``den`` is 0 or NULL.
     """
+    if isinstance(num, str) and isinstance(den, str):
+        return F.expr(half_even_sql(num, den, digits))
     scale = 10**digits
     n = num.cast("decimal(30,4)") * F.lit(scale)
     d = F.when(den != 0, den).cast("decimal(30,4)")
@@ -114,12 +128,21 @@ def half_even_ratio(num: Column, den: Column, digits: int) -> Column:
     return ((k + F.when(up, 1).otherwise(0)) / F.lit(float(scale))).cast("double")
 
 
-def truncated_ratio_units(num: Column, den: Column, scale: int) -> Column:
+def truncated_units_sql(num: str, den: str, scale: int) -> str:
+    """SQL text of :func:`truncated_ratio_units`."""
+    n = f"(CAST(({num}) AS DECIMAL(30,4)) * {scale})"
+    d = f"CAST(NULLIF(({den}), 0) AS DECIMAL(30,4))"
+    return f"CAST(({n} - ({n} % {d})) / {d} AS BIGINT)"
+
+
+def truncated_ratio_units(num: Column | str, den: Column | str, scale: int) -> Column:
     """``floor(num * scale / den)`` as a long, NULL when ``den`` is 0.
 
     Used for RTP: with ``scale`` = 1,000,000 the result is 100 * num / den in
     units of 0.0001, truncated like a scale-4 decimal cast.
     """
+    if isinstance(num, str) and isinstance(den, str):
+        return F.expr(truncated_units_sql(num, den, scale))
     n = num.cast("decimal(30,4)") * F.lit(scale)
     d = F.when(den != 0, den).cast("decimal(30,4)")
     return ((n - (n % d)) / d).cast("long")

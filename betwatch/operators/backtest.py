@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from betwatch.config import TOTAL_GAME_ID, TOTAL_GAME_TYPE, RtpRule, VolumeRule
 from betwatch.functions.expr import as_utc
-from betwatch.operators.rtp import game_window_totals, rtp_scores
+from betwatch.operators.rtp import game_window_totals, rtp_scores, unpivot_windows
 
 QUARTER_S = 900
 GAME = ["game_type", "game_id"]
@@ -75,37 +75,121 @@ def volume_series(bucket_counts: DataFrame, first_tick: Column, last_tick: Colum
                       F.col("base_bets").cast("long"))
 
 
-def fan_out_to_ends(hourly: DataFrame, windows_h: Sequence[tuple[str, int]]) -> DataFrame:
-    """Each hourly row once per window end it feeds: hour ``h`` feeds the ends
-    ``h+1 .. h+w`` of a ``w``-hour window. Adds ``window`` and ``e``."""
-    def tag(name: str):
-        return lambda k: F.struct(F.lit(name).alias("window"), k.alias("k"))
+def _hour_grid(keys: DataFrame, first_end, last_end) -> DataFrame:
+    return keys.select("*", F.explode(F.sequence(F.lit(first_end) if isinstance(first_end, int) else first_end,
+                                                 F.lit(last_end) if isinstance(last_end, int) else last_end)).alias("e"))
 
-    arrays = [F.transform(F.sequence(F.lit(1), F.lit(hours)), tag(name)) for name, hours in windows_h]
-    exploded = hourly.select("*", F.inline(F.flatten(F.array(*arrays))))
-    return exploded.withColumn("e", F.col("h") + F.col("k")).drop("k")
 
+def player_hours(bets: DataFrame) -> DataFrame:
+    """Stake, win and bets per feed x game x player x hour index ``h``."""
+    return bets.groupBy(*GAME, "casino_id", "player_id", bucket_index("created_at", 3600).alias("h")).agg(
+        F.sum("bet_eur").alias("bet_eur"), F.sum("win_eur").alias("win_eur"), F.count(F.lit(1)).alias("bets")
+    )
 
-def rtp_breach_counts(bets: DataFrame, first_end: int, last_end: int, rule: RtpRule = RtpRule()) -> DataFrame:
-    """Per feed and window: hourly ends evaluated and breaching (end, game)
-    pairs with and without removing the top winner.
 
-    ``bets`` are settled real-money bets (newest versions). They are summed
-    per player and hour, fanned out to the hourly window ends they feed
-    (4 + 12 + 24 per row), summed per player and end, then scored exactly
-    like the live detector.
+def rtp_breach_counts(hourly: DataFrame, first_end, last_end, rule: RtpRule = RtpRule()) -> DataFrame:
+    """Per feed and window: breaching (end, game) pairs over all hourly ends
+    in ``[first_end, last_end]`` (hour indexes), with and without removing
+    the top winner.
+
+    ``hourly`` is :func:`player_hours` of the settled real-money bets
+    (newest versions). It is read four times, so callers should materialise
+    it (``checkpoint``). The work is done in three cheap passes and one
+    targeted one:
+
+    * stakes, wins and bets per game and end: game-hour sums and range
+      frames over the hour index;
+    * paying players per game and end: each player's positive-stake hours
+      merged into islands, each island a +1 / -1 pair of events, and a
+      running sum (a player counts once however many hours they played);
+    * the gates, from those two;
+    * the top winner, only for (end, game) pairs that pass a gate: each
+      gated end is fanned out to the (at most 24) hours it covers, joined to
+      the player-hours of its game, and summed per end and player.
+
+    Windows that fail their gates never breach, so the top winner is not
+    needed for them; the result equals scoring every end like the live
+    detector.
     """
-    hourly = bets.groupBy(*GAME, "casino_id", "player_id", bucket_index("created_at", 3600).alias("h")).agg(
-        F.sum("bet_eur").alias("bet_eur"), F.sum("win_eur").alias("win_eur"), F.count(F.lit(1)).alias("bets")
-    )
-    fanned = fan_out_to_ends(hourly, [(t.window, t.hours) for t in rule.tiers])
-    fanned = fanned.where((F.col("e") >= first_end) & (F.col("e") <= last_end))
-    per_player = fanned.groupBy("e", "window", *GAME, "casino_id", "player_id").agg(
+    longest = max(t.hours for t in rule.tiers)
+
+    # Game sums per window end.
+    game_hours = hourly.groupBy(*GAME, "h").agg(
         F.sum("bet_eur").alias("bet_eur"), F.sum("win_eur").alias("win_eur"), F.sum("bets").alias("bets")
     )
-    scored = rtp_scores(game_window_totals(per_player, ["e", *GAME, "window"]), rule)
-    gated = scored.where(F.col("gates_ok"))
-    return gated.groupBy("game_type", "window").agg(
+    grid = _hour_grid(game_hours.select(*GAME).distinct(), first_end, last_end)
+    rows = grid.select(*GAME, F.col("e").alias("h"), F.lit(True).alias("_tick"),
+                       F.lit(None).cast("decimal(28,4)").alias("bet_eur"),
+                       F.lit(None).cast("decimal(28,4)").alias("win_eur"), F.lit(None).cast("long").alias("bets"))
+    rows = rows.unionByName(game_hours.select(*GAME, "h", F.lit(False).alias("_tick"),
+                                              F.col("bet_eur").cast("decimal(28,4)"),
+                                              F.col("win_eur").cast("decimal(28,4)"), F.col("bets").cast("long")))
+    w = Window.partitionBy(*GAME).orderBy("h")
+    sums = []
+    for t in rule.tiers:
+        frame = w.rangeBetween(-t.hours, -1)
+        sums.append(F.struct(
+            F.lit(t.window).alias("window"),
+            F.coalesce(F.sum("bet_eur").over(frame), F.lit(0).cast("decimal(28,4)")).alias("bet_eur"),
+            F.coalesce(F.sum("win_eur").over(frame), F.lit(0).cast("decimal(28,4)")).alias("win_eur"),
+            F.coalesce(F.sum("bets").over(frame), F.lit(0)).cast("long").alias("actions"),
+        ))
+    totals = rows.select(*GAME, "h", "_tick", F.array(*sums).alias("_w")).where(F.col("_tick"))
+    totals = totals.select(*GAME, F.col("h").alias("e"), F.inline("_w"))
+
+    # Paying players per window end, from islands of positive-stake hours.
+    paying = hourly.where(F.col("bet_eur") > 0).select(*GAME, "casino_id", "player_id", "h")
+    events = []
+    for t in rule.tiers:
+        pw = Window.partitionBy(*GAME, "casino_id", "player_id").orderBy("h")
+        isl = paying.withColumn("_new", F.coalesce(F.col("h") - F.lag("h").over(pw) > t.hours, F.lit(True)))
+        isl = isl.withColumn("_island", F.sum(F.col("_new").cast("int")).over(pw))
+        isl = isl.groupBy(*GAME, "casino_id", "player_id", "_island").agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
+        events.append(isl.select(*GAME, F.lit(t.window).alias("window"), F.inline(F.array(
+            F.struct((F.col("lo") + 1).alias("k"), F.lit(1).alias("d")),
+            F.struct((F.col("hi") + t.hours + 1).alias("k"), F.lit(-1).alias("d")),
+        ))))
+    ev = events[0]
+    for x in events[1:]:
+        ev = ev.unionByName(x)
+    ev = ev.groupBy(*GAME, "window", "k").agg(F.sum("d").alias("d"))
+    windows = F.array(*[F.lit(t.window) for t in rule.tiers])
+    pgrid = grid.select(*GAME, F.explode(windows).alias("window"), F.col("e").alias("k"), F.lit(0).cast("long").alias("d"),
+                        F.lit(True).alias("_tick"))
+    prow = pgrid.unionByName(ev.select(*GAME, "window", "k", F.col("d").cast("long"), F.lit(False).alias("_tick")))
+    run = Window.partitionBy(*GAME, "window").orderBy("k").rangeBetween(Window.unboundedPreceding, 0)
+    players = prow.select(*GAME, "window", "k", "_tick", F.sum("d").over(run).alias("players")).where(F.col("_tick"))
+    players = players.select(*GAME, "window", F.col("k").alias("e"), F.col("players").cast("long"))
+
+    games = totals.join(players, [*GAME, "window", "e"], "left").withColumn(
+        "players", F.coalesce("players", F.lit(0)).cast("long")
+    ).where(F.col("bet_eur") > 0)
+    gated = rtp_scores(games.withColumn("top_net_win", F.lit(0).cast("decimal(28,4)")), rule).where("gates_ok")
+    gated = gated.select(*GAME, "e", "window", "bet_eur", "win_eur", "actions", "players")
+
+    # The top winner, only where a gate passed: each gated end is fanned out
+    # to the hours it covers and joined to the player-hours on (game, hour),
+    # so only the rows of gated windows are ever multiplied.
+    ends = gated.select(*GAME, "e").distinct()
+    ends = ends.select(*GAME, "e", F.explode(F.sequence(F.lit(1), F.lit(longest))).alias("k"))
+    ends = ends.withColumn("h", F.col("e") - F.col("k"))
+    fanned = hourly.join(ends, [*GAME, "h"])
+    aggs = []
+    for t in rule.tiers:
+        inside = f"k <= {t.hours}"
+        aggs.append(F.expr(
+            f"coalesce(sum(IF({inside}, win_eur - bet_eur, NULL)), CAST(0 AS DECIMAL(28,4)))"
+        ).alias(f"net_{t.window}"))
+    per_player = fanned.groupBy("e", *GAME, "casino_id", "player_id").agg(*aggs)
+    nets = per_player.select(*GAME, "e", F.inline(F.array(*[
+        F.struct(F.lit(t.window).alias("window"), F.col(f"net_{t.window}").alias("net")) for t in rule.tiers
+    ])))
+    top = nets.groupBy(*GAME, "e", "window").agg(
+        F.greatest(F.max("net"), F.lit(0).cast("decimal(28,4)")).cast("decimal(28,4)").alias("top_net_win")
+    )
+    scored = rtp_scores(gated.join(top, [*GAME, "e", "window"], "left").withColumn(
+        "top_net_win", F.coalesce("top_net_win", F.lit(0).cast("decimal(28,4)"))), rule)
+    return scored.groupBy("game_type", "window").agg(
         F.count_if(F.col("raw_units") > F.col("threshold") * 10000).alias("breach_raw"),
         F.count_if(F.col("ex_units") > F.col("threshold") * 10000).alias("breach_ex_top"),
     )

@@ -47,7 +47,7 @@ def late_arrivals(feed: DataFrame, grace_s: int = 120) -> DataFrame:
         F.count_if(F.col("synced_at") >= minute_close).alias("after_minute"),
         F.count_if(F.col("synced_at") >= quarter_close).alias("after_quarter"),
     )
-    return g.withColumn("late_pct", half_even_ratio(F.col("after_minute") * 100, F.col("rows"), 2))
+    return g.withColumn("late_pct", half_even_ratio("after_minute * 100", "rows", 2))
 
 
 def count_modes(feed: DataFrame) -> DataFrame:

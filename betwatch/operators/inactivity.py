@@ -119,7 +119,7 @@ def same_hour_profile(rows: DataFrame, covered: DataFrame, w: InactivityWindows,
         "covered_days",
         "busy_days",
         "days_with_bets",
-        half_even_ratio(F.col("_sum"), F.col("days_with_bets"), 1).alias("avg_bets"),
+        half_even_ratio("_sum", "days_with_bets", 1).alias("avg_bets"),
     )
 
 
@@ -198,7 +198,7 @@ def inactive_games(activity: DataFrame, catalog: DataFrame, rule: InactivityRule
     )
     new_release = (F.col("stage") == "new release") & (F.col("bets_24h") >= rule.min_bets_24h_new_release)
     expected = F.when(F.col("stage") == "established", F.col("avg_bets")).otherwise(
-        half_even_ratio(F.col("bets_24h"), F.lit(24), 1)
+        half_even_ratio("bets_24h", "24", 1)
     )
     return a.where(silent & (established | new_release)).select(
         "game_id", "game_type", F.col("stage").alias("lifecycle"), expected.alias("expected_bets")

@@ -25,7 +25,7 @@ from betwatch.config import (
     FIELD_PLAYER,
     QualityRule,
 )
-from betwatch.functions.expr import half_even_ratio
+from betwatch.functions.expr import half_even_ratio, half_even_sql
 from betwatch.sources.dimensions import (
     current_casinos,
     current_currencies,
@@ -91,8 +91,16 @@ def with_test_flag(rows: DataFrame, casinos: DataFrame) -> DataFrame:
     ).drop("_tid", "_t")
 
 
-def missing_pct(hits: Column, rows: Column, rule: QualityRule = QualityRule()) -> Column:
+def missing_pct_sql(hits: str, rows: str, rule: QualityRule = QualityRule()) -> str:
+    """SQL text: 0 without hits, else ``max(round_half_even(100 * hits / rows, 4), floor)``."""
+    pct = half_even_sql(f"({hits}) * 100", rows, 4)
+    return f"CASE WHEN ({hits}) = 0 THEN 0.0D ELSE greatest({pct}, {rule.floor_pct}D) END"
+
+
+def missing_pct(hits: Column | str, rows: Column | str, rule: QualityRule = QualityRule()) -> Column:
     """0 without hits, else ``max(round_half_even(100 * hits / rows, 4), floor)``."""
+    if isinstance(hits, str) and isinstance(rows, str):
+        return F.expr(missing_pct_sql(hits, rows, rule))
     pct = half_even_ratio(hits * 100, rows, 4)
     return F.when(hits == 0, F.lit(0.0)).otherwise(F.greatest(pct, F.lit(rule.floor_pct)))
 
@@ -106,11 +114,11 @@ def rate_aggregates(fields: Sequence[str] = ALL_FIELDS) -> list[Column]:
 
 def rate_rows(fields: Sequence[str] = ALL_FIELDS, rule: QualityRule = QualityRule()) -> Column:
     """Generator unpivoting :func:`rate_aggregates` to ``field, null_pct`` rows."""
-    structs = [
-        F.struct(F.lit(f).alias("field"), missing_pct(F.col(f"_h{i}"), F.col("_rows"), rule).alias("null_pct"))
+    structs = ", ".join(
+        f"named_struct('field', '{f}', 'null_pct', {missing_pct_sql(f'_h{i}', '_rows', rule)})"
         for i, f in enumerate(fields)
-    ]
-    return F.inline(F.array(*structs))
+    )
+    return F.expr(f"inline(array({structs}))")
 
 
 def missing_rates(flagged: DataFrame, keys: Sequence[str], fields: Sequence[str] = ALL_FIELDS,

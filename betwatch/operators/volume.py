@@ -109,18 +109,20 @@ def score_volume(counts: DataFrame, rule: VolumeRule = VolumeRule()) -> DataFram
     ratio rounded half to even to one decimal (NULL without a baseline).
     """
     buckets = rule.baseline_buckets
-    is_total = F.col("game_type") == TOTAL_GAME_TYPE
-    threshold = F.when(is_total, F.lit(rule.total_threshold_pct)).otherwise(F.lit(rule.game_threshold_pct))
-    cur, base = F.col("cur_bets"), F.col("base_bets")
-    return (
-        counts.withColumn("baseline", base / F.lit(float(buckets)))
-        .withColumn("pct_of_baseline", half_even_ratio(cur * (100 * buckets), base, 1))
-        .withColumn("passes_gate", base >= F.lit(rule.min_baseline * buckets))
-        .withColumn("threshold", threshold)
-        .withColumn(
-            "breach",
-            F.col("passes_gate") & (cur.cast("double") * (100.0 * buckets) < threshold * base),
-        )
+    threshold = (
+        f"CASE WHEN game_type = '{TOTAL_GAME_TYPE}' THEN {rule.total_threshold_pct}D "
+        f"ELSE {rule.game_threshold_pct}D END"
+    )
+    gate = f"base_bets >= {rule.min_baseline * buckets}D"
+    return counts.select(
+        "*",
+        F.expr(f"base_bets / {float(buckets)}D").alias("baseline"),
+        half_even_ratio(f"cur_bets * {100 * buckets}", "base_bets", 1).alias("pct_of_baseline"),
+        F.expr(gate).alias("passes_gate"),
+        F.expr(threshold).alias("threshold"),
+        F.expr(f"({gate}) AND CAST(cur_bets AS DOUBLE) * {100.0 * buckets}D < ({threshold}) * base_bets").alias(
+            "breach"
+        ),
     )
 
 

@@ -72,7 +72,7 @@ def rollup_reconciliation(spark: SparkSession, data_dir: str, start: datetime |
     return j.select(
         "game_type", "game_id", "raw_rows", "raw_bets",
         F.coalesce("rollup_bets", F.lit(0)).cast("long").alias("rollup_bets"),
-        half_even_ratio((F.col("raw_rows") - F.col("raw_bets")) * 100, F.col("raw_bets"), 2).alias("rows_vs_bets_pct"),
+        half_even_ratio("(raw_rows - raw_bets) * 100", "raw_bets", 2).alias("rows_vs_bets_pct"),
         ((F.coalesce("rollup_bets", F.lit(0)) - F.col("raw_bets")) * 100.0 / F.col("raw_bets")).alias(
             "rollup_vs_bets_pct"
         ),
@@ -115,9 +115,7 @@ def money_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     det_rtp, daily_rtp = rtp("det_win_eur", "det_bet_eur"), rtp("daily_win_eur", "daily_bet_eur")
     return g.select(
         "day", "game_type", "det_bet_eur", "det_win_eur", "daily_bet_eur", "daily_win_eur",
-        half_even_ratio(F.col("det_win_eur") * 100, F.when(F.col("det_bet_eur") != 0, F.col("det_bet_eur")), 2)
-        .alias("det_rtp"),
-        half_even_ratio(F.col("daily_win_eur") * 100, F.when(F.col("daily_bet_eur") != 0, F.col("daily_bet_eur")), 2)
-        .alias("daily_rtp"),
+        half_even_ratio("det_win_eur * 100", "det_bet_eur", 2).alias("det_rtp"),
+        half_even_ratio("daily_win_eur * 100", "daily_bet_eur", 2).alias("daily_rtp"),
         round_even(det_rtp - daily_rtp, 2).alias("rtp_gap_pp"),
     )

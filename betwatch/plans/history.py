@@ -18,6 +18,7 @@ from betwatch.operators import backtest as B
 from betwatch.operators.feed import bet_feed, exclude_test_casinos, placed_bets, with_game_name
 from betwatch.operators.rtp import settled_bets
 from betwatch.operators.volume import score_volume
+from betwatch.sources.storage import ensure_checkpoint_dir
 from betwatch.sources.tables import Tables
 
 TICK_S = 300
@@ -136,24 +137,28 @@ def stream_volume_drop(spark: SparkSession, data_dir: str, start: datetime | str
 def rtp_backtest(spark: SparkSession, data_dir: str, start: datetime | str | None = None,
                  end: datetime | str | None = None) -> DataFrame:
     """Hourly RTP breaches over a period, with and without removing the top
-    winner, per feed and window."""
+    winner, per feed and window.
+
+    The player-hour totals are read by several branches, so they are
+    checkpointed once to the shared checkpoint folder.
+    """
     t = Tables(spark, data_dir)
     rule = RtpRule()
     feed = bet_feed(t.slot_actions, t.live_bets,
                     ["bet_id", "version", "created_at", "game_id", "casino_id", "player_id", "currency", "bet_eur",
                      "win_eur", "status", "free_spins"])
-    bets = settled_bets(feed, t.casinos, t.currencies)
+    ensure_checkpoint_dir(spark)
+    hourly = B.player_hours(settled_bets(feed, t.casinos, t.currencies)).checkpoint()
     if start is not None and end is not None:
         first = B.literal_index(start, 3600) + 1
         last = B.literal_index(end, 3600)
         n_ticks = F.lit(max(last - first + 1, 0))
-        counts = B.rtp_breach_counts(bets, first, last, rule)
     else:
         span = B.span_bounds(feed)
         first = span.select(B.bucket_index("lo", 3600) + 1).scalar()
         last = span.select(B.bucket_index("hi", 3600) + 1).scalar()
         n_ticks = last - first + 1
-        counts = B.rtp_breach_counts(bets, first, last, rule)
+    counts = B.rtp_breach_counts(hourly, first, last, rule)
     skeleton = spark.createDataFrame(
         [(gt, tier.window) for gt in ("slot", "live") for tier in rule.tiers], "game_type string, window string"
     )
