@@ -41,10 +41,16 @@ def ts_lit(ts: datetime | str) -> Column:
     return F.lit(as_utc(ts))
 
 
+def ts_sql(ts: datetime | str) -> str:
+    """A UTC timestamp literal in SQL text."""
+    return "TIMESTAMP '" + as_utc(ts).strftime("%Y-%m-%d %H:%M:%S.%f") + "+00:00'"
+
+
 def in_range(col: str | Column, lo: datetime, hi: datetime) -> Column:
-    """Half-open ``lo <= col < hi`` on literal bounds."""
-    c = F.col(col) if isinstance(col, str) else col
-    return (c >= ts_lit(lo)) & (c < ts_lit(hi))
+    """Half-open ``lo <= col < hi`` on literal bounds (pushed down to Parquet)."""
+    if isinstance(col, str):
+        return F.expr(f"{col} >= {ts_sql(lo)} AND {col} < {ts_sql(hi)}")
+    return (col >= ts_lit(lo)) & (col < ts_lit(hi))
 
 
 def floor_to(col: str | Column, seconds: int) -> Column:

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from betwatch.config import InactivityRule
-from betwatch.functions.expr import as_utc, half_even_ratio, ts_lit, utc_date
+from betwatch.functions.expr import as_utc, half_even_ratio, half_even_sql, ts_sql
 from betwatch.operators.feed import TimeRange, exclude_test_casinos, placed_bets, trailing_window
+from betwatch.operators.rollups import with_test_flag
 
 DAY = timedelta(days=1)
 
@@ -53,85 +54,119 @@ def monitored_rows(feed: DataFrame, casinos: DataFrame, span: TimeRange | None =
     if span is not None:
         rows = rows.where(span.contains("created_at"))
     if before is not None:
-        rows = rows.where(F.col("created_at") < ts_lit(before))
+        rows = rows.where(f"created_at < {ts_sql(before)}")
     return exclude_test_casinos(placed_bets(rows), casinos)
 
 
-def game_lifecycle(rows: DataFrame, as_of: datetime | str, rule: InactivityRule = InactivityRule()) -> DataFrame:
-    """``game_id, first_bet_day, bets_yday, stage`` for every game with a bet.
+def game_history(placed: DataFrame, casinos: DataFrame, as_of: datetime | str) -> DataFrame:
+    """One scan for the lifecycle and the covered history.
 
-    ``rows`` are monitored rows created before ``as_of``. A game is a new
-    release when its first bet day is within ``new_release_days`` of today.
+    ``placed`` are placed rows of every casino. Per game: ``first_at`` (its
+    earliest placed row, test casinos included, which bounds the history the
+    profile can cover), and over rows outside current test casinos created
+    before ``as_of``: ``first_bet_day`` and ``bets_yday`` (distinct bets on
+    the day before ``as_of``).
     """
-    today = as_utc(as_of).date()
-    yday = today - DAY
-    day = utc_date("created_at")
-    g = rows.groupBy("game_id").agg(
-        F.min(day).alias("first_bet_day"),
-        F.count_distinct(F.when(day == F.lit(yday), F.col("bet_id"))).alias("bets_yday"),
+    as_of = as_utc(as_of)
+    yday = (as_of.date() - DAY).isoformat()
+    flagged = with_test_flag(placed, casinos)
+    real = f"NOT is_test AND created_at < {ts_sql(as_of)}"
+    return flagged.groupBy("game_id").agg(
+        F.min("created_at").alias("first_at"),
+        F.expr(f"min(IF({real}, to_date(created_at), NULL))").alias("first_bet_day"),
+        F.expr(f"count(DISTINCT IF({real} AND to_date(created_at) = DATE '{yday}', bet_id, NULL))")
+        .cast("long").alias("bets_yday"),
     )
-    stage = F.when(F.col("first_bet_day") >= F.lit(today - rule.new_release_days * DAY), F.lit("new release")).otherwise(
-        F.lit("established")
-    )
-    return g.select("game_id", "first_bet_day", F.col("bets_yday").cast("long"), stage.alias("stage"))
 
 
-def covered_days(first_placed: DataFrame, w: InactivityWindows, rule: InactivityRule = InactivityRule()) -> DataFrame:
-    """One row, ``covered_days``: whole days of history before the window.
+def game_lifecycle(history: DataFrame, as_of: datetime | str, w: InactivityWindows,
+                   rule: InactivityRule = InactivityRule()) -> DataFrame:
+    """``game_id, first_bet_day, bets_yday, stage, covered_days`` for every
+    game with a bet.
 
-    ``first_placed`` has one column ``first_at``: the earliest placed row of
-    any casino.
+    A game is a new release when its first bet day is within
+    ``new_release_days`` of today, else established. ``covered_days`` is the
+    whole days of history before the window, counted from the earliest
+    placed row of any casino and at most ``history_days``; it is the same for
+    every game. The minimum over all games is a window over the per-game
+    rows (one row per game), so the history is aggregated once.
     """
-    secs = F.unix_micros(ts_lit(w.window.start)) - F.unix_micros(F.col("first_at"))
-    whole = F.floor(secs / (86400 * 1_000_000))
-    return first_placed.select(F.least(F.lit(rule.history_days), whole).cast("int").alias("covered_days"))
-
-
-def earliest_placed(feed: DataFrame) -> DataFrame:
-    """``first_at``: creation time of the earliest placed row, test casinos included."""
-    return placed_bets(feed).agg(F.min("created_at").alias("first_at"))
-
+    cutoff = (as_utc(as_of).date() - rule.new_release_days * DAY).isoformat()
+    whole = (f"floor((unix_micros({ts_sql(w.window.start)}) - unix_micros(min(first_at) OVER ()))"
+             f" / 86400000000)")
+    out = history.select(
+        "game_id", "first_bet_day", "bets_yday",
+        F.expr(f"IF(first_bet_day >= DATE '{cutoff}', 'new release', 'established')").alias("stage"),
+        F.expr(f"CAST(least({rule.history_days}, {whole}) AS INT)").alias("covered_days"),
+    )
+    return out.where("first_bet_day IS NOT NULL")
 
-def same_hour_profile(rows: DataFrame, covered: DataFrame, w: InactivityWindows,
-                      rule: InactivityRule = InactivityRule()) -> DataFrame:
-    """Distinct bets per game in the window moved back 1..covered days.
 
-    ``rows`` are monitored rows (any span; only the history windows are
-    read). Result: ``game_id, covered_days, busy_days, days_with_bets,
-    avg_bets`` for games with bets on a covered day.
-    """
-    offset = None
+def window_bets(rows: DataFrame, w: InactivityWindows, rule: InactivityRule = InactivityRule()) -> DataFrame:
+    """Distinct bets per game in the previous 24 h (``slot`` 0) and in the
+    window moved back ``d`` days (``slot`` d = 1..history_days), from one
+    aggregation over monitored rows; ``game_type`` is the smallest feed name
+    among the slot's bets. A row can fall in two slots (the previous day
+    overlaps the window moved back one day)."""
+    slots = [f"IF(created_at >= {ts_sql(w.previous_day.start)} AND created_at < {ts_sql(w.previous_day.end)}, 0, NULL)"]
     for d in range(1, rule.history_days + 1):
-        hit = w.window.shift(-d * DAY).contains("created_at")
-        offset = F.when(hit, F.lit(d)) if offset is None else offset.when(hit, F.lit(d))
-    tagged = rows.where(w.history.contains("created_at")).withColumn("day_offset", offset).where(
-        F.col("day_offset").isNotNull()
+        x = w.window.shift(-d * DAY)
+        slots.append(f"IF(created_at >= {ts_sql(x.start)} AND created_at < {ts_sql(x.end)}, {d}, NULL)")
+    tagged = rows.where(w.history.cover(w.previous_day).contains("created_at")).select(
+        "game_id", "game_type", "bet_id",
+        F.expr(f"explode(filter(array({', '.join(slots)}), s -> s IS NOT NULL))").alias("slot"),
     )
-    per_day = tagged.groupBy("game_id", "day_offset").agg(F.count_distinct("bet_id").alias("day_bets"))
-    per_day = per_day.where(F.col("day_offset") <= covered.scalar()).withColumn("covered_days", covered.scalar())
-    g = per_day.groupBy("game_id", "covered_days").agg(
-        F.count_if(F.col("day_bets") >= rule.min_bets_per_history_day).cast("int").alias("busy_days"),
-        F.count(F.lit(1)).cast("int").alias("days_with_bets"),
-        F.sum("day_bets").alias("_sum"),
+    return tagged.groupBy("game_id", "slot").agg(
+        F.count_distinct("bet_id").cast("long").alias("bets"), F.min("game_type").alias("game_type")
     )
-    return g.select(
-        "game_id",
-        "covered_days",
-        "busy_days",
-        "days_with_bets",
-        half_even_ratio("_sum", "days_with_bets", 1).alias("avg_bets"),
+
+
+def game_slots(slots: DataFrame) -> DataFrame:
+    """Per game, its :func:`window_bets` rows as one small array ``slots``
+    (at most ``history_days + 1`` entries), so the profile and the previous
+    day travel together in one join."""
+    return slots.groupBy("game_id").agg(
+        F.expr("collect_list(named_struct('slot', slot, 'bets', bets, 'game_type', game_type))").alias("slots")
     )
 
 
-def previous_day_volume(rows: DataFrame, w: InactivityWindows) -> DataFrame:
-    """``game_id, bets_24h, game_type`` over the 24 h before the window.
+def _covered_slots() -> str:
+    return "filter(slots, s -> s.slot >= 1 AND s.slot <= covered_days)"
 
-    ``game_type`` is the smallest feed name among the game's bets.
-    """
-    r = rows.where(w.previous_day.contains("created_at"))
-    return r.groupBy("game_id").agg(
-        F.count_distinct("bet_id").cast("long").alias("bets_24h"), F.min("game_type").alias("game_type")
-    )
+
+def profile_columns(rule: InactivityRule = InactivityRule()) -> list:
+    """``busy_days, days_with_bets, avg_bets`` from ``slots`` and
+    ``covered_days``: the window moved back 1..covered days."""
+    days = f"coalesce({_covered_slots()}, array())"
+    total = f"aggregate({days}, 0L, (acc, s) -> acc + s.bets)"
+    return [
+        F.expr(f"size(filter({days}, s -> s.bets >= {rule.min_bets_per_history_day}))").alias("busy_days"),
+        F.expr(f"size({days})").alias("days_with_bets"),
+        F.expr(f"coalesce({half_even_sql(total, f'size({days})', 1)}, 0.0D)").alias("avg_bets"),
+    ]
+
+
+def previous_day_columns() -> list:
+    """``bets_24h, game_type`` from ``slots``: the 24 h before the window."""
+    prev = "filter(coalesce(slots, array()), s -> s.slot = 0)"
+    return [
+        F.expr(f"CAST(coalesce(try_element_at({prev}, 1).bets, 0) AS BIGINT)").alias("bets_24h"),
+        F.expr(f"coalesce(try_element_at({prev}, 1).game_type, '')").alias("game_type"),
+    ]
+
+
+def same_hour_profile(life: DataFrame, slots: DataFrame, rule: InactivityRule = InactivityRule()) -> DataFrame:
+    """Per game with bets on a covered day: ``covered_days, busy_days,
+    days_with_bets, avg_bets``."""
+    out = life.select("game_id", "covered_days").join(game_slots(slots), "game_id")
+    out = out.select("game_id", "covered_days", *profile_columns(rule))
+    return out.where("days_with_bets > 0")
+
+
+def previous_day_volume(slots: DataFrame) -> DataFrame:
+    """``game_id, bets_24h, game_type`` over the 24 h before the window (from
+    :func:`window_bets`)."""
+    return slots.where(F.col("slot") == 0).select("game_id", F.col("bets").alias("bets_24h"), "game_type")
 
 
 def recent_traffic(rows: DataFrame, w: InactivityWindows) -> DataFrame:
@@ -154,26 +189,25 @@ def recent_traffic(rows: DataFrame, w: InactivityWindows) -> DataFrame:
     )
 
 
-def game_activity(life: DataFrame, profile: DataFrame, prev: DataFrame, traffic: DataFrame,
-                  covered: DataFrame) -> DataFrame:
+def game_activity(life: DataFrame, slots: DataFrame, traffic: DataFrame,
+                  rule: InactivityRule = InactivityRule()) -> DataFrame:
     """Every game with a bet, joined with its profile, previous day and last
-    hour; misses become 0 or ''. ``covered_days`` is the same for all."""
-    p = profile.select("game_id", "busy_days", "avg_bets")
-    out = (
-        life.join(p, "game_id", "left")
-        .join(prev, "game_id", "left")
-        .join(traffic, "game_id", "left")
-        .withColumn("covered_days", covered.scalar())
-    )
+    hour; misses become 0 or ''.
+
+    ``life`` is :func:`game_lifecycle` (it carries ``covered_days``), ``slots``
+    is :func:`window_bets`, ``traffic`` is :func:`recent_traffic`. Every
+    branch is one row per game before the joins.
+    """
+    out = life.join(game_slots(slots), "game_id", "left").join(traffic, "game_id", "left")
+    busy_days, _, avg_bets = profile_columns(rule)
     return out.select(
         "game_id",
         "stage",
         "bets_yday",
-        F.col("covered_days"),
-        F.coalesce("busy_days", F.lit(0)).cast("int").alias("busy_days"),
-        F.coalesce("avg_bets", F.lit(0.0)).alias("avg_bets"),
-        F.coalesce("bets_24h", F.lit(0)).cast("long").alias("bets_24h"),
-        F.coalesce("game_type", F.lit("")).alias("game_type"),
+        "covered_days",
+        busy_days,
+        avg_bets,
+        *previous_day_columns(),
         F.coalesce("bets_1h", F.lit(0)).cast("long").alias("bets_1h"),
         F.coalesce("players_1h", F.lit(0)).cast("long").alias("players_1h"),
     )

@@ -13,9 +13,8 @@ from betwatch.config import DEFAULT_AS_OF, InactivityRule
 from betwatch.functions.expr import as_utc, ts_lit, utc_date
 from betwatch.operators.feed import bet_feed, exclude_test_casinos, placed_bets, with_game_name
 from betwatch.operators.inactivity import (
-    covered_days,
-    earliest_placed,
     game_activity as _game_activity,
+    game_history,
     game_lifecycle as _game_lifecycle,
     inactive_games,
     inactivity_windows,
@@ -23,6 +22,7 @@ from betwatch.operators.inactivity import (
     previous_day_volume as _previous_day_volume,
     recent_traffic as _recent_traffic,
     same_hour_profile as _same_hour_profile,
+    window_bets,
 )
 from betwatch.sources.dimensions import current_games
 from betwatch.sources.tables import Tables
@@ -31,7 +31,14 @@ FEED_COLUMNS = ["bet_id", "created_at", "game_id", "casino_id", "player_id", "be
 
 
 class _Parts:
-    """The per-game branches of the inactivity check at one ``as_of``."""
+    """The per-game branches of the inactivity check at one ``as_of``.
+
+    The feed is scanned three times: once over all history for the
+    lifecycle and the covered history, once over the last eight days for
+    the same-hour profile and the previous day (one aggregation), and once
+    over the last hour for the traffic; each branch is one row per game
+    before the joins.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of, rule: InactivityRule):
         self.t = Tables(spark, data_dir)
@@ -39,25 +46,26 @@ class _Parts:
         self.as_of = as_utc(as_of)
         self.w = inactivity_windows(as_of, rule)
         self.feed = bet_feed(self.t.slot_actions, self.t.live_bets, FEED_COLUMNS)
-        recent_span = self.w.history.cover(self.w.previous_day).cover(self.w.window)
-        self.recent = monitored_rows(self.feed, self.t.casinos, span=recent_span)
-        self.covered = covered_days(earliest_placed(self.feed), self.w, rule)
+        history = game_history(placed_bets(self.feed), self.t.casinos, self.as_of)
+        self.life = _game_lifecycle(history, self.as_of, self.w, rule)
+        span = self.w.history.cover(self.w.previous_day).cover(self.w.window)
+        self.recent = monitored_rows(self.feed, self.t.casinos, span=span)
+        self.slots = window_bets(self.recent, self.w, rule)
 
     def lifecycle(self) -> DataFrame:
-        rows = monitored_rows(self.feed, self.t.casinos, before=self.as_of)
-        return _game_lifecycle(rows, self.as_of, self.rule)
+        return self.life.select("game_id", "first_bet_day", "bets_yday", "stage")
 
     def profile(self) -> DataFrame:
-        return _same_hour_profile(self.recent, self.covered, self.w, self.rule)
+        return _same_hour_profile(self.life, self.slots, self.rule)
 
     def previous_day(self) -> DataFrame:
-        return _previous_day_volume(self.recent, self.w)
+        return _previous_day_volume(self.slots)
 
     def traffic(self) -> DataFrame:
         return _recent_traffic(self.recent, self.w)
 
     def activity(self) -> DataFrame:
-        return _game_activity(self.lifecycle(), self.profile(), self.previous_day(), self.traffic(), self.covered)
+        return _game_activity(self.life, self.slots, self.traffic(), self.rule)
 
 
 def inactive_game(spark: SparkSession, data_dir: str, as_of: datetime | str = DEFAULT_AS_OF,

@@ -14,6 +14,7 @@ join beyond it.
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -33,40 +34,51 @@ def latest_rows(
     """
     keys = list(keys)
     payload = [c for c in df.columns if c not in keys and c not in (version, deleted)]
-    order = [F.col(version)]
-    if deleted is not None:
-        order.append(F.coalesce(F.col(deleted), F.lit(False)).alias(deleted))
-    packed = F.struct(*order, *[F.col(c) for c in payload])
-    latest = df.groupBy(*keys).agg(F.max(packed).alias("_cur"))
+    fields = [version] + ([f"coalesce({deleted}, false) AS {deleted}"] if deleted else []) + payload
+    latest = df.groupBy(*keys).agg(F.expr(f"max(struct({', '.join(fields)}))").alias("_cur"))
     out = latest.select(*keys, "_cur.*")
     if deleted is not None and not keep_deleted:
-        out = out.where(~F.col(deleted))
+        out = out.where(f"NOT {deleted}")
     return out
 
 
+_CACHE: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
+
+
+def _memo(df: DataFrame, name: str, build) -> DataFrame:
+    """Build a derived dimension once per input DataFrame object, so a job
+    that looks a dimension up several times plans (and reuses) one subtree."""
+    per = _CACHE.setdefault(df, {})
+    if name not in per:
+        per[name] = build()
+    return per[name]
+
+
 def current_casinos(casinos: DataFrame) -> DataFrame:
     """``casino_id, is_test, version`` of every live casino."""
-    return latest_rows(casinos.select("casino_id", "is_test", "version", "is_deleted"), ["casino_id"])
+    return _memo(casinos, "current", lambda: latest_rows(
+        casinos.select("casino_id", "is_test", "version", "is_deleted"), ["casino_id"]))
 
 
 def test_casino_ids(casinos: DataFrame) -> DataFrame:
     """``casino_id`` of every live casino that is currently a test casino."""
-    return current_casinos(casinos).where(F.col("is_test")).select("casino_id")
+    return _memo(casinos, "test", lambda: current_casinos(casinos).where("is_test").select("casino_id"))
 
 
 def current_currencies(currencies: DataFrame) -> DataFrame:
     """``symbol, is_fun, version`` of every live currency."""
-    return latest_rows(currencies.select("symbol", "is_fun", "version", "is_deleted"), ["symbol"])
+    return _memo(currencies, "current", lambda: latest_rows(
+        currencies.select("symbol", "is_fun", "version", "is_deleted"), ["symbol"]))
 
 
 def fun_currency_symbols(currencies: DataFrame) -> DataFrame:
     """``symbol`` of every live play-money currency."""
-    return current_currencies(currencies).where(F.col("is_fun")).select("symbol")
+    return _memo(currencies, "fun", lambda: current_currencies(currencies).where("is_fun").select("symbol"))
 
 
 def current_games(games: DataFrame) -> DataFrame:
     """``game_id, version`` of every game currently in the catalog."""
-    return latest_rows(games.select("game_id", "version", "is_deleted"), ["game_id"])
+    return _memo(games, "current", lambda: latest_rows(games.select("game_id", "version", "is_deleted"), ["game_id"]))
 
 
 def deleted_keys(df: DataFrame, key: str) -> DataFrame:

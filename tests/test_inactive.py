@@ -5,18 +5,16 @@ from __future__ import annotations
 from datetime import timedelta
 
 from betwatch.config import InactivityRule
-from betwatch.operators.feed import bet_feed
+from betwatch.operators.feed import bet_feed, placed_bets
 from betwatch.operators.inactivity import (
-    covered_days,
-    earliest_placed,
     game_activity,
+    game_history,
     game_lifecycle,
     inactive_games,
     inactivity_windows,
     monitored_rows,
-    previous_day_volume,
     recent_traffic,
-    same_hour_profile,
+    window_bets,
 )
 from betwatch.sources.dimensions import current_games
 from builders import bet, bets_df, casinos_df, empty_bets, games_df, ts
@@ -38,10 +36,9 @@ def _run(spark, rows, catalog, rule=InactivityRule()):
     feed = bet_feed(bets_df(spark, rows), empty_bets(spark))
     casinos = casinos_df(spark)
     recent = monitored_rows(feed, casinos, span=W.history.cover(W.previous_day).cover(W.window))
-    covered = covered_days(earliest_placed(feed), W, rule)
-    life = game_lifecycle(monitored_rows(feed, casinos, before=AS_OF), AS_OF, rule)
-    act = game_activity(life, same_hour_profile(recent, covered, W, rule), previous_day_volume(recent, W),
-                        recent_traffic(recent, W), covered)
+    history = game_history(placed_bets(feed), casinos, AS_OF)
+    act = game_activity(game_lifecycle(history, AS_OF, W, rule), window_bets(recent, W, rule),
+                        recent_traffic(recent, W), rule)
     out = inactive_games(act, current_games(games_df(spark, catalog[0], catalog[1])), rule)
     return {r.game_id: (r.lifecycle, r.expected_bets) for r in out.collect()}
 
