@@ -85,19 +85,6 @@ def seconds_between(later: str | Column, earlier: str | Column) -> Column:
     return (F.unix_micros(a) - F.unix_micros(b)) / 1_000_000.0
 
 
-# --------------------------------------------------------------------------
-# null normalisation
-# --------------------------------------------------------------------------
-
-
-def blank_if_null(col: str) -> Column:
-    return F.coalesce(F.col(col), F.lit(""))
-
-
-def zero_if_null(col: str) -> Column:
-    return F.coalesce(F.col(col), F.lit(0).cast("decimal(18,4)"))
-
-
 # --------------------------------------------------------------------------
 # exact arithmetic
 # --------------------------------------------------------------------------

@@ -98,6 +98,12 @@ def exclude_games(df: DataFrame, ids: Sequence[str], col: str = "game_id") -> Da
     return df.where(~F.col(col).isin(ids))
 
 
+def in_catalog(df: DataFrame, catalog: DataFrame, col: str = "game_id") -> DataFrame:
+    """Keep rows whose game is in ``catalog`` (current catalog rows)."""
+    keys = catalog.select(F.col("game_id").alias(col))
+    return df.join(keys, col, "left_semi")
+
+
 def latest_versions(feed: DataFrame, keys: Sequence[str] = ("game_type", "bet_id")) -> DataFrame:
     """The newest version of every bet.
 
@@ -108,9 +114,7 @@ def latest_versions(feed: DataFrame, keys: Sequence[str] = ("game_type", "bet_id
     """
     keys = list(keys)
     payload = [c for c in feed.columns if c not in keys and c != "version"]
-    latest = feed.groupBy(*keys).agg(
-        F.max(F.struct(F.col("version"), *[F.col(c) for c in payload])).alias("_v")
-    )
+    latest = feed.groupBy(*keys).agg(F.expr(f"max(struct(version, {', '.join(payload)}))").alias("_v"))
     return latest.select(*keys, "_v.*")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from betwatch.config import InactivityRule
 from betwatch.functions.expr import as_utc, half_even_ratio, half_even_sql, ts_sql
-from betwatch.operators.feed import TimeRange, exclude_test_casinos, placed_bets, trailing_window
+from betwatch.operators.feed import TimeRange, exclude_games, exclude_test_casinos, in_catalog, placed_bets, trailing_window
 from betwatch.operators.rollups import with_test_flag
 
 DAY = timedelta(days=1)
@@ -220,9 +220,7 @@ def inactive_games(activity: DataFrame, catalog: DataFrame, rule: InactivityRule
     busy on every covered day; expected bets = the same-hour average. New
     release: at least 20 bets in the previous 24 h; expected = that / 24.
     """
-    a = activity.join(catalog.select("game_id"), "game_id", "left_semi")
-    if rule.excluded_games:
-        a = a.where(~F.col("game_id").isin(list(rule.excluded_games)))
+    a = exclude_games(in_catalog(activity, catalog), rule.excluded_games)
     silent = (F.col("bets_1h") == 0) & (F.col("players_1h") == 0)
     established = (
         (F.col("stage") == "established")

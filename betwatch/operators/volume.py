@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 
 from betwatch.config import TOTAL_GAME_ID, TOTAL_GAME_TYPE, VolumeRule
 from betwatch.functions.expr import half_even_ratio, number_label
-from betwatch.operators.feed import TimeRange, exclude_test_casinos, placed_bets, trailing_window, with_game_name
+from betwatch.operators.feed import (
+    TimeRange,
+    exclude_games,
+    exclude_test_casinos,
+    placed_bets,
+    trailing_window,
+    with_game_name,
+)
 from betwatch.operators.rollups import distinct_bets_by, estimated_bets_by
 
 GAME_KEY = ["game_type", "game_id"]
@@ -135,10 +142,8 @@ def volume_alert(counts: DataFrame, names: DataFrame, rule: VolumeRule = VolumeR
     pass 0 for no cap.
     """
     scored = score_volume(with_platform_total(counts), rule)
-    is_total = F.col("game_type") == TOTAL_GAME_TYPE
-    if rule.excluded_games:
-        scored = scored.where(is_total | ~F.col("game_id").isin(list(rule.excluded_games)))
-    hits = scored.where(F.col("breach"))
+    details = exclude_games(scored.where(F.col("game_type") != TOTAL_GAME_TYPE), rule.excluded_games)
+    hits = details.unionByName(scored.where(F.col("game_type") == TOTAL_GAME_TYPE)).where(F.col("breach"))
     out = with_game_name(hits, names).select(
         "game_id",
         "game_name",

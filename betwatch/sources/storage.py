@@ -8,7 +8,6 @@ a machine-local temporary folder; without the setting they refuse to run.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -37,8 +36,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """Stable output folder of ``job``, so a rerun replaces its own output."""
     return os.path.join(shared_dir(spark), "betwatch", job)
-
-
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` (stream checkpoints, scratch)."""
-    return os.path.join(job_dir(spark, job), "runs", uuid.uuid4().hex)

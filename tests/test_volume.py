@@ -119,3 +119,14 @@ def test_windows_follow_lag_and_alignment():
     w = volume_windows(ts("2024-01-29T12:01:59"))
     assert w.current.end == ts("2024-01-29T11:45:00")
     assert w.baseline.end - w.baseline.start == timedelta(hours=24)
+
+
+def test_merged_sketches_count_each_bet_once(spark, golden):
+    from betwatch.operators.rollups import merge_partial_sketches
+
+    feed = bet_feed(golden, empty_bets(spark))
+    half = minute_rollup_sketch(feed.where(F.col("bet_id") < "m"))
+    rest = minute_rollup_sketch(feed.where(F.col("bet_id") >= "m"))
+    merged = merge_partial_sketches(half.unionByName(rest).unionByName(rest), ["game_type", "game_id"])
+    exact = minute_rollup(feed).groupBy("game_type", "game_id").agg(F.sum("bets").alias("bets"))
+    assert sorted((r.game_id, r.bets) for r in merged.collect()) == sorted((r.game_id, r.bets) for r in exact.collect())
