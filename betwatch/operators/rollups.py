@@ -138,6 +138,22 @@ def estimated_bets_by(rollup: DataFrame, key: Sequence[str], out: str = "bets",
     )
 
 
+def stored_rollup(rollup: DataFrame, span) -> DataFrame:
+    """Rows of a stored rollup (partitioned by ``day``) whose minute lies in
+    ``span``; the ``day`` predicate prunes partitions, the ``minute`` range
+    skips row groups."""
+    days = f"day >= DATE '{span.start.date().isoformat()}' AND day <= DATE '{span.end.date().isoformat()}'"
+    return rollup.where(days).where(span.contains("minute"))
+
+
+def rollup_bet_rows(rollup: DataFrame) -> DataFrame:
+    """One row per bet id held by an exact rollup row: ``game_type, game_id,
+    casino_id, bet_id, created_at`` (the minute stands in for the creation
+    time, which is exact for minute-aligned windows)."""
+    return rollup.select("game_type", "game_id", "casino_id", F.explode("bet_ids").alias("bet_id"),
+                         F.col("minute").alias("created_at"))
+
+
 def rollup_backfill(existing: DataFrame, feed: DataFrame, as_of: datetime | str,
                     lookback: timedelta = timedelta(days=2)) -> DataFrame:
     """Partial rollup rows that fill ``[as_of - lookback, floor_minute(as_of))``.

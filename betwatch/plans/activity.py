@@ -24,6 +24,7 @@ from betwatch.operators.inactivity import (
     same_hour_profile as _same_hour_profile,
     window_bets,
 )
+from betwatch.operators.rollups import rollup_bet_rows, stored_rollup
 from betwatch.sources.dimensions import current_games
 from betwatch.sources.tables import Tables
 
@@ -40,7 +41,8 @@ class _Parts:
     before the joins.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_of, rule: InactivityRule):
+    def __init__(self, spark: SparkSession, data_dir: str, as_of, rule: InactivityRule,
+                 rollup_path: str | None = None):
         self.t = Tables(spark, data_dir)
         self.rule = rule
         self.as_of = as_utc(as_of)
@@ -50,7 +52,14 @@ class _Parts:
         self.life = _game_lifecycle(history, self.as_of, self.w, rule)
         span = self.w.history.cover(self.w.previous_day).cover(self.w.window)
         self.recent = monitored_rows(self.feed, self.t.casinos, span=span)
-        self.slots = window_bets(self.recent, self.w, rule)
+        if rollup_path:
+            # The profile and the previous day read the stored minute rollup
+            # (their windows are minute-aligned); only the last hour reads raw rows.
+            stored = stored_rollup(spark.read.parquet(rollup_path), self.w.history.cover(self.w.previous_day))
+            history_rows = exclude_test_casinos(rollup_bet_rows(stored), self.t.casinos)
+        else:
+            history_rows = self.recent
+        self.slots = window_bets(history_rows, self.w, rule)
 
     def lifecycle(self) -> DataFrame:
         return self.life.select("game_id", "first_bet_day", "bets_yday", "stage")
@@ -69,11 +78,15 @@ class _Parts:
 
 
 def inactive_game(spark: SparkSession, data_dir: str, as_of: datetime | str = DEFAULT_AS_OF,
-                  excluded_games: tuple[str, ...] = ()) -> DataFrame:
+                  excluded_games: tuple[str, ...] = (), rollup_path: str | None = None) -> DataFrame:
     """Monitored catalog games with no bet in the last hour, with the bets
-    they normally take in it; highest expectation first."""
+    they normally take in it; highest expectation first.
+
+    ``rollup_path`` names a stored exact minute rollup for the same-hour
+    profile and the previous day; without it they read the feed.
+    """
     rule = InactivityRule(excluded_games=tuple(excluded_games))
-    p = _Parts(spark, data_dir, as_of, rule)
+    p = _Parts(spark, data_dir, as_of, rule, rollup_path)
     hits = inactive_games(p.activity(), current_games(p.t.games), rule)
     out = with_game_name(hits, p.t.game_names).select(
         "game_id", "game_name", "game_type", "lifecycle", "expected_bets"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from betwatch.config import DEFAULT_AS_OF, VolumeRule
 from betwatch.operators.feed import bet_feed
-from betwatch.operators.rollups import minute_rollup, minute_rollup_sketch
+from betwatch.operators.rollups import minute_rollup, minute_rollup_sketch, stored_rollup
 from betwatch.operators.volume import (
     volume_alert,
     volume_counts_raw,
@@ -42,17 +42,28 @@ def volume_drop_raw(spark: SparkSession, data_dir: str, as_of: datetime | str =
     return volume_alert(counts, t.game_names, rule)
 
 
+def _rollup(spark: SparkSession, t: Tables, span, rollup_path: str | None) -> DataFrame:
+    """The exact minute rollup over ``span``: read from the stored table when
+    ``rollup_path`` is given (what a deployment does: the stream keeps it
+    current and a detector reads a day or two of it), else built from the
+    feed rows of the span."""
+    if rollup_path:
+        return stored_rollup(spark.read.parquet(rollup_path), span)
+    return minute_rollup(_feed(t).where(span.contains("created_at")))
+
+
 def volume_drop_rollup(spark: SparkSession, data_dir: str, as_of: datetime | str = DEFAULT_AS_OF,
-                       excluded_games: tuple[str, ...] = ()) -> DataFrame:
+                       excluded_games: tuple[str, ...] = (), rollup_path: str | None = None) -> DataFrame:
     """The volume rule on the exact minute rollup: a bet counts once.
 
     The rollup covers the span of both windows; the alert reads only its
-    merged id sets.
+    merged id sets. ``rollup_path`` names a stored minute rollup (as written
+    by the minute-rollup jobs) to read instead of building it.
     """
     t = Tables(spark, data_dir)
     rule = VolumeRule(excluded_games=tuple(excluded_games))
     w = volume_windows(as_of, rule)
-    rollup = minute_rollup(_feed(t).where(w.span.contains("created_at")))
+    rollup = _rollup(spark, t, w.span, rollup_path)
     counts = volume_counts_rollup(rollup, t.casinos, w)
     return volume_alert(counts, t.game_names, rule)
 
@@ -75,11 +86,12 @@ def volume_drop_sketch(spark: SparkSession, data_dir: str, as_of: datetime | str
     return volume_alert(counts, t.game_names, rule)
 
 
-def volume_ratio_report(spark: SparkSession, data_dir: str, as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
+def volume_ratio_report(spark: SparkSession, data_dir: str, as_of: datetime | str = DEFAULT_AS_OF,
+                        rollup_path: str | None = None) -> DataFrame:
     """Every game's last quarter hour against its daily mean, breaching or not."""
     t = Tables(spark, data_dir)
     rule = VolumeRule()
     w = volume_windows(as_of, rule)
-    rollup = minute_rollup(_feed(t).where(w.span.contains("created_at")))
+    rollup = _rollup(spark, t, w.span, rollup_path)
     counts = volume_counts_rollup(rollup, t.casinos, w)
     return volume_report(counts, t.game_names, rule)
