@@ -106,10 +106,11 @@ def volume_alert_replay(spark: SparkSession, data_dir: str, start: datetime | st
     return B.replay_runs(ticks, TICK_S, 3600, k_last)
 
 
-def stream_volume_drop(spark: SparkSession, data_dir: str, start: datetime | str | None = None,
-                       end: datetime | str | None = None, excluded_games: tuple[str, ...] = ()) -> DataFrame:
+def volume_arrival_replay(spark: SparkSession, data_dir: str, start: datetime | str | None = None,
+                          end: datetime | str | None = None, excluded_games: tuple[str, ...] = ()) -> DataFrame:
     """The rollup volume alert every 5 minutes on the bets that had arrived by
-    each tick, as a continuously fed monitor would have seen them.
+    each tick, as a continuously fed monitor would have seen them, computed
+    in batch over a period.
 
     Late bets are missing at the ticks before their arrival and counted
     from the first tick after it.

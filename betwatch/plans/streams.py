@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from betwatch.config import VolumeRule
 from betwatch.sources import ingest as I
 from betwatch.sources.tables import Tables
 from betwatch.streaming import alert_state as S
 from betwatch.streaming import jobs as J
+from betwatch.streaming import volume_monitor as V
 from betwatch.streaming.sources import sample_stream, stream_home, tagged_feeds
 
 
@@ -89,3 +91,20 @@ def stream_alert_states(spark: SparkSession, data_dir: str) -> DataFrame:
     S.stream_alert_states(results, t.alert_rules, home).awaitTermination()
     return S.read_states(spark, home).select("rule_name", "labels", "eval_ts", "state", "value")
 
+
+
+def stream_volume_drop(spark: SparkSession, data_dir: str, excluded_games: tuple[str, ...] = ()) -> DataFrame:
+    """The rollup volume alert evaluated every 5 minutes by a stream over both
+    feeds, on the data that had arrived by each tick.
+
+    Ticks cover the span of the feed's creation times.
+    """
+    t = Tables(spark, data_dir)
+    span = tagged_feeds(t.slot_actions, t.live_bets).agg(
+        F.min(F.unix_micros("created_at")).alias("lo"), F.max(F.unix_micros("created_at")).alias("hi")
+    ).first()
+    first_tick, end_tick = span.lo // 300_000_000, span.hi // 300_000_000 + 1
+    home = stream_home(spark, "stream_volume_drop", data_dir)
+    V.stream_volume_monitor(_feeds(spark, data_dir), t.casinos, t.game_names, home, first_tick, end_tick,
+                            VolumeRule(excluded_games=tuple(excluded_games))).awaitTermination()
+    return V.read_results(spark, home)

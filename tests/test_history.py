@@ -66,7 +66,7 @@ def test_replay_fires_after_an_hour_and_resolves(spark, folder):
 
 def test_arrival_replay_equals_the_rollup_detector_on_arrived_rows(spark, folder):
     start, end = ts("2024-01-29T09:30:00"), ts("2024-01-29T13:00:00")
-    got = history.stream_volume_drop(spark, folder, start, end).cache()
+    got = history.volume_arrival_replay(spark, folder, start, end).cache()
     assert got.count() > 0
     feed = bet_feed(spark.read.parquet(f"{folder}/slot_actions.parquet"), empty_bets(spark))
     rule = VolumeRule()
@@ -79,3 +79,32 @@ def test_arrival_replay_equals_the_rollup_detector_on_arrived_rows(spark, folder
                      ["game_type", "game_id", "pct_of_baseline"])
         have = _rows(got.where(F.col("tick") == F.lit(tick)), ["game_type", "game_id", "pct_of_baseline"])
         assert have == want, tick
+
+
+def test_stream_monitor_equals_the_arrival_replay(spark, folder):
+    import tempfile
+
+    from betwatch.streaming import volume_monitor as V
+    from betwatch.streaming.sources import table_stream, tagged_feeds
+    from betwatch.sources.tables import BET_SCHEMA
+
+    # Lay the feed out as three files in arrival order.
+    home = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed = spark.read.parquet(f"{folder}/slot_actions.parquet")
+    cuts = [ts("2024-01-29T10:30:00"), ts("2024-01-29T12:10:00")]
+    parts = [feed.where(F.col("synced_at") < F.lit(cuts[0])),
+             feed.where((F.col("synced_at") >= F.lit(cuts[0])) & (F.col("synced_at") < F.lit(cuts[1]))),
+             feed.where(F.col("synced_at") >= F.lit(cuts[1]))]
+    for i, p in enumerate(parts):
+        p.coalesce(1).write.parquet(f"{home}/src/part{i}")
+    slots = table_stream(spark, f"{home}/src/*", BET_SCHEMA, max_files_per_trigger=1)
+    stream = tagged_feeds(slots, slots.where(F.lit(False)))
+    start, end = ts("2024-01-29T09:30:00"), ts("2024-01-29T13:00:00")
+    first, stop = int(start.timestamp()) // 300, int(end.timestamp()) // 300
+    V.stream_volume_monitor(stream, casinos_df(spark), names_df(spark, [("dipper", "Dipper")]), f"{home}/mon",
+                            first, stop).awaitTermination()
+    got = _rows(V.read_results(spark, f"{home}/mon"), ["tick", "game_type", "game_id", "pct_of_baseline"])
+    want = _rows(history.volume_arrival_replay(spark, folder, start, end),
+                 ["tick", "game_type", "game_id", "pct_of_baseline"])
+    assert got == want and len(got) > 0
+    assert spark.read.parquet(f"{home}/mon/out").select("batch").distinct().count() >= 2
