@@ -79,6 +79,28 @@ def game_history(placed: DataFrame, casinos: DataFrame, as_of: datetime | str) -
     )
 
 
+def game_history_from_rollups(daily: DataFrame, minute_rollup: DataFrame, as_of: datetime | str) -> DataFrame:
+    """:func:`game_history` from the stored rollups instead of the feed.
+
+    ``daily`` is the daily rollup (bets per day, feed, game, test and promo
+    flag, by each bet's newest version); ``minute_rollup`` the exact minute
+    rollup, whose ``first_at`` gives the earliest placed row it holds. A
+    deployment reads these two small tables every few minutes instead of
+    scanning the whole feed history; the bets count by newest version, which
+    differs from counting every placed version only for a bet whose versions
+    disagree on being placed.
+    """
+    today = as_utc(as_of).date()
+    yday = (today - DAY).isoformat()
+    real = daily.where(f"NOT is_test AND bets > 0 AND day < DATE '{today.isoformat()}'")
+    per_game = real.groupBy("game_id").agg(
+        F.min("day").alias("first_bet_day"),
+        F.expr(f"CAST(coalesce(sum(IF(day = DATE '{yday}', bets, 0)), 0) AS BIGINT)").alias("bets_yday"),
+    )
+    first = minute_rollup.groupBy("game_id").agg(F.min("first_at").alias("first_at"))
+    return first.join(per_game, "game_id", "full")
+
+
 def game_lifecycle(history: DataFrame, as_of: datetime | str, w: InactivityWindows,
                    rule: InactivityRule = InactivityRule()) -> DataFrame:
     """``game_id, first_bet_day, bets_yday, stage, covered_days`` for every

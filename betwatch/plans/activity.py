@@ -15,6 +15,7 @@ from betwatch.operators.feed import bet_feed, exclude_test_casinos, placed_bets,
 from betwatch.operators.inactivity import (
     game_activity as _game_activity,
     game_history,
+    game_history_from_rollups,
     game_lifecycle as _game_lifecycle,
     inactive_games,
     inactivity_windows,
@@ -42,13 +43,17 @@ class _Parts:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of, rule: InactivityRule,
-                 rollup_path: str | None = None):
+                 rollup_path: str | None = None, daily_path: str | None = None):
         self.t = Tables(spark, data_dir)
         self.rule = rule
         self.as_of = as_utc(as_of)
         self.w = inactivity_windows(as_of, rule)
         self.feed = bet_feed(self.t.slot_actions, self.t.live_bets, FEED_COLUMNS)
-        history = game_history(placed_bets(self.feed), self.t.casinos, self.as_of)
+        if rollup_path and daily_path:
+            history = game_history_from_rollups(spark.read.parquet(daily_path), spark.read.parquet(rollup_path),
+                                                self.as_of)
+        else:
+            history = game_history(placed_bets(self.feed), self.t.casinos, self.as_of)
         self.life = _game_lifecycle(history, self.as_of, self.w, rule)
         span = self.w.history.cover(self.w.previous_day).cover(self.w.window)
         self.recent = monitored_rows(self.feed, self.t.casinos, span=span)
@@ -78,15 +83,18 @@ class _Parts:
 
 
 def inactive_game(spark: SparkSession, data_dir: str, as_of: datetime | str = DEFAULT_AS_OF,
-                  excluded_games: tuple[str, ...] = (), rollup_path: str | None = None) -> DataFrame:
+                  excluded_games: tuple[str, ...] = (), rollup_path: str | None = None,
+                  daily_path: str | None = None) -> DataFrame:
     """Monitored catalog games with no bet in the last hour, with the bets
     they normally take in it; highest expectation first.
 
     ``rollup_path`` names a stored exact minute rollup for the same-hour
-    profile and the previous day; without it they read the feed.
+    profile and the previous day; with ``daily_path`` (the stored daily
+    rollup) as well, the lifecycle and the covered history come from the
+    rollups too, and only the last hour reads raw rows.
     """
     rule = InactivityRule(excluded_games=tuple(excluded_games))
-    p = _Parts(spark, data_dir, as_of, rule, rollup_path)
+    p = _Parts(spark, data_dir, as_of, rule, rollup_path, daily_path)
     hits = inactive_games(p.activity(), current_games(p.t.games), rule)
     out = with_game_name(hits, p.t.game_names).select(
         "game_id", "game_name", "game_type", "lifecycle", "expected_bets"

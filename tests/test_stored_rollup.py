@@ -25,3 +25,12 @@ def test_stored_rollup_read_prunes_days(spark, sf001):
     path = f"{job_dir(spark, 'minute_rollup')}/table"
     plan = volume.volume_drop_rollup(spark, sf001, rollup_path=path)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_inactive_game_on_both_rollups(spark, sf001):
+    rollups.minute_rollup(spark, sf001)
+    rollups.daily_rollup(spark, sf001)
+    minute = f"{job_dir(spark, 'minute_rollup')}/table"
+    daily = f"{job_dir(spark, 'daily_rollup')}/table"
+    got = _rows(activity.inactive_game(spark, sf001, rollup_path=minute, daily_path=daily))
+    assert got == _rows(activity.inactive_game(spark, sf001))
