@@ -34,3 +34,11 @@ def test_inactive_game_on_both_rollups(spark, sf001):
     daily = f"{job_dir(spark, 'daily_rollup')}/table"
     got = _rows(activity.inactive_game(spark, sf001, rollup_path=minute, daily_path=daily))
     assert got == _rows(activity.inactive_game(spark, sf001))
+
+
+def test_payout_on_stored_player_buckets(spark, sf001):
+    from betwatch.plans import payout
+
+    rollups.player_bucket_rollup(spark, sf001)
+    path = f"{job_dir(spark, 'player_bucket_rollup')}/table"
+    assert _rows(payout.rtp_report(spark, sf001, buckets_path=path)) == _rows(payout.rtp_report(spark, sf001))
