@@ -33,8 +33,11 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<created_at:timestamp,game_id:string,casino_id:string,bet_size:decimal(18,4)>" in plan
 
 
-def test_feed_scanned_once_in_missing_checks(spark, sf001):
-    df = quality.missing_dimensions(spark, sf001)
+@pytest.mark.parametrize("job", [quality.missing_dimensions, volume.volume_drop_raw, volume.volume_drop_rollup,
+                                 payout.rtp_spike])
+def test_feed_scanned_once(spark, sf001, job):
+    # The platform total and the six checks reuse the per-game exchange.
+    df = job(spark, sf001)
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     final = plan.split("== Initial Plan ==")[0]
