@@ -81,3 +81,19 @@ def test_lag_percentiles_within_one_percent_of_rank(spark, sf001):
             exact_rank = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - exact_rank) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_sketch_alert_agrees_with_exact_alert(spark, sf001):
+    from betwatch.plans import volume
+
+    for as_of in ("2025-06-09T12:02:00", "2025-06-07T20:47:00", "2025-06-08T09:32:00"):
+        exact = {(r.game_type, r.game_id): r.pct_of_baseline
+                 for r in volume.volume_drop_rollup(spark, sf001, as_of).collect()}
+        approx = {(r.game_type, r.game_id): r.pct_of_baseline
+                  for r in volume.volume_drop_sketch(spark, sf001, as_of).collect()}
+        for key, pct in exact.items():
+            limit = 50.0 if key[0] == "all" else 25.0
+            if pct < 0.95 * limit:
+                assert key in approx and abs(approx[key] - pct) <= 0.05 * max(pct, 0.1)
+        for key in approx:
+            assert key in exact or approx[key] > 0.95 * (50.0 if key[0] == "all" else 25.0)
