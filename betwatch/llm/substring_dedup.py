@@ -19,7 +19,7 @@ from betwatch.llm.text import lowered, map_batches
 #: Words of a unit: a sentence ends one only after the first number, and the second ends it anyway.
 UNIT_WORDS = (6, 24)
 #: Adjacent repeated units of fewer words in all are boilerplate lines, not passages.
-PASSAGE_WORDS = 20
+PASSAGE_WORDS = 24
 
 LINE = re.compile(r"[^\n]+")
 WORD = re.compile(r"\S+")

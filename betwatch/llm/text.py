@@ -71,18 +71,21 @@ def _pieces(texts: list[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
         yield owners, parts
 
 
-def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: list[bytes], letters: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all white-space separated words, and where each text's begin.
 
     Text ``i`` has the hashes ``[offsets[i], offsets[i + 1])``. The hash of a
     word is a difference of prefix sums of byte codes times powers of one
-    base, shifted back to the word's start.
+    base, shifted back to the word's start. With ``letters``, only so many
+    first bytes of a word count.
     """
     hashes, counts = [], np.zeros(len(texts) + 1, np.int64)
     for owners, parts in _pieces(texts):
         data = np.frombuffer(b"\n" + b"\n".join(parts) + b"\n", np.uint8)
         edges = np.flatnonzero(np.diff(IS_BLANK[data].view(np.int8)))
         starts, ends = edges[::2] + 1, edges[1::2] + 1
+        if letters:
+            ends = np.minimum(ends, starts + letters)
         powers, inverses = _powers_to(len(data))
         sums = np.cumsum(BYTE_CODES[data] * powers, dtype=np.uint64)
         hashes.append(mixed((sums[ends - 1] - sums[starts - 1]) * inverses[starts]))
