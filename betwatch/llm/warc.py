@@ -57,6 +57,7 @@ def _write(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A repeated task writes another file; only files of finished tasks are listed.
         store, path = fs.FileSystem.from_uri(f"{folder}/{uuid.uuid4().hex}.warc.gz")
+        store.create_dir(path.rsplit("/", 1)[0], recursive=True)
         size = 0
         with store.open_output_stream(path, compression=None) as out:
             for batch in batches:
