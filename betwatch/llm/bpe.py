@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import ahocorasick
 import numpy as np
@@ -181,10 +181,6 @@ def _built(definition: str) -> WordBpe:
     return _vocabularies[key]
 
 
-def _column(batches: Iterator[pa.Array], kind: pa.DataType) -> pa.Array:
-    return pa.array(list(batches), kind)
-
-
 def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of whole texts: one row per row of ``docs`` with its id,
     ``ids`` (array of int) and ``ids_text`` (decimals joined by one space).
@@ -207,12 +203,13 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
 def decode_ids(encoded: DataFrame, vocabulary: str, ids_col: str = "ids", into: str = "decoded") -> DataFrame:
     """``encoded`` with the text of its token ids in column ``into``; null ids give null."""
     bpe = load_bpe(encoded.sparkSession, vocabulary)
-    ids_at = encoded.columns.index(ids_col)
+    columns = encoded.columns
+    ids_at = columns.index(ids_col)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         lists = batch.column(ids_at)
         texts = [None if not x.is_valid else bpe().decode(x.values.to_numpy()).decode() for x in lists]
-        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*encoded.columns, into])
+        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*columns, into])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema.fields)
     return map_batches(encoded, run, f"{schema}, {into} string")
