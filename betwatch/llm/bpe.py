@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from betwatch.llm.text import map_batches
 
-#: Encoded words that a task keeps at most; they only save time.
-KNOWN_WORDS = 300_000
+#: Encoded words and checked token pairs that a task keeps at most; they only save time.
+KNOWN_WORDS = 200_000
+KNOWN_PAIRS = 400_000
 WORD_END = "</w>"
 
 
@@ -35,7 +36,7 @@ def byte_characters() -> list[str]:
 
 
 class WordBpe:
-    """Encoder and decoder of one word-level BPE vocabulary file.
+    """Encoder of one word-level BPE vocabulary file.
 
     Tokens are strings with one character a byte; the last byte of a word is
     shifted by 256, as words have vocabulary entries of their own for it.
@@ -75,10 +76,6 @@ class WordBpe:
         self.added = added
         self.split_added = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")")
         self.word = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        names = {i: t for t, i in (model["vocab"] | added).items()}
-        texts = [(names.get(i, "") + " ").encode() for i in range(max(names) + 1)]
-        self.offsets = np.cumsum([0, *map(len, texts)])
-        self.bytes = np.frombuffer(b"".join(texts), np.uint8)
         self.known: dict[str, tuple[str, bytes]] = {}
 
     @staticmethod
@@ -110,6 +107,8 @@ class WordBpe:
     def _fit(self, a: int, b: int) -> bool:
         found = self.fits.get((a, b))
         if found is None:
+            if len(self.fits) >= KNOWN_PAIRS:
+                self.fits.clear()
             found = self.fits[a, b] = self._apart(a, b)
         return found
 
@@ -156,29 +155,40 @@ class WordBpe:
                 words += map(self._word, self.word.findall(lower))
         return " ".join([w[0] for w in words]), np.frombuffer(b"".join([w[1] for w in words]), np.int32)
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """Vocabulary entries of ``ids`` joined by spaces, in UTF-8."""
+
+class TokenTexts:
+    """Decoder of a vocabulary file: all entries in one buffer, found by an offset table."""
+
+    def __init__(self, definition: str):
+        parts = json.loads(definition)
+        names = {i: t for t, i in parts["model"]["vocab"].items()} | {t["id"]: t["content"] for t in parts["added_tokens"]}
+        texts = [(names.get(i, "") + " ").encode() for i in range(max(names) + 1)]
+        self.offsets = np.cumsum([0, *map(len, texts)])
+        self.bytes = np.frombuffer(b"".join(texts), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The vocabulary entries of ``ids`` joined by spaces."""
         starts, sizes = self.offsets[ids], self.offsets[ids + 1] - self.offsets[ids]
         ends = np.cumsum(sizes)
-        return self.bytes[np.arange(ends[-1] if len(ids) else 0) + np.repeat(starts - ends + sizes, sizes)].tobytes()[:-1]
+        places = np.arange(ends[-1] if len(ids) else 0) + np.repeat(starts - ends + sizes, sizes)
+        return self.bytes[places].tobytes()[:-1].decode()
 
 
-def load_bpe(spark: SparkSession, path: str) -> Callable[[], WordBpe]:
-    """A function for tasks that returns the vocabulary of ``path``, built once a worker."""
-    with open(path, encoding="utf-8") as file:
-        definition = spark.sparkContext.broadcast(file.read())
-    return lambda: _built(definition.value)
+_built: dict[tuple[type, int], WordBpe | TokenTexts] = {}
 
 
-_vocabularies: dict[int, WordBpe] = {}
+def load(spark: SparkSession, path: str, kind: type) -> Callable[[], WordBpe | TokenTexts]:
+    """A function for tasks that returns ``kind`` of the vocabulary file, built once a worker."""
+    with open(path, encoding="utf-8") as file:
+        definition = spark.sparkContext.broadcast(file.read())
 
+    def built() -> WordBpe | TokenTexts:
+        key = kind, hash(definition.value)
+        if key not in _built:
+            _built[key] = kind(definition.value)
+        return _built[key]
 
-def _built(definition: str) -> WordBpe:
-    key = hash(definition)
-    if key not in _vocabularies:
-        _vocabularies.clear()
-        _vocabularies[key] = WordBpe(definition)
-    return _vocabularies[key]
+    return built
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -188,7 +198,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     ``vocabulary`` is the path of a tokenizer definition that the driver can
     open. Null texts are empty and have no ids. Other columns are ignored.
     """
-    bpe = load_bpe(docs.sparkSession, vocabulary)
+    bpe = load(docs.sparkSession, vocabulary, WordBpe)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts, ids = zip(*map(bpe().encode, batch["body"].to_pylist()))
@@ -202,13 +212,13 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
 
 def decode_ids(encoded: DataFrame, vocabulary: str, ids_col: str = "ids", into: str = "decoded") -> DataFrame:
     """``encoded`` with the text of its token ids in column ``into``; null ids give null."""
-    bpe = load_bpe(encoded.sparkSession, vocabulary)
+    table = load(encoded.sparkSession, vocabulary, TokenTexts)
     columns = encoded.columns
     ids_at = columns.index(ids_col)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        lists = batch.column(ids_at)
-        texts = [None if not x.is_valid else bpe().decode(x.values.to_numpy()).decode() for x in lists]
+        lists, decode = batch.column(ids_at), table().decode
+        texts = [None if not x.is_valid else decode(x.values.to_numpy()) for x in lists]
         return pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*columns, into])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema.fields)
