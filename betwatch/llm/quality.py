@@ -23,7 +23,9 @@ TERMS = SHAPES**3
 DIMENSIONS = 48
 NEIGHBOURS = 15
 #: Most labelled texts to learn from.
-SAMPLE = 6_000
+SAMPLE = 4_000
+#: Sample texts in which a run of shapes must occur to count.
+LEAST_TEXTS = 3
 TEXTS_AT_ONCE = 256
 PIECE = 1 << 20
 
@@ -58,10 +60,14 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 def latent_space(rows: np.ndarray, dimensions: int = DIMENSIONS) -> np.ndarray:
     """The leading right singular vectors of the weighted sample, as a projection."""
-    weights = np.log((1 + len(rows)) / (1 + (rows > 0).sum(axis=0))) + 0.1
-    weighted = rows * weights
+    texts = (rows > 0).sum(axis=0)
+    used = np.flatnonzero(texts >= LEAST_TEXTS)
+    weights = (np.log((1 + len(rows)) / (1 + texts[used])) + 0.1).astype(np.float32)
+    weighted = rows[:, used] * weights
     _, vectors = np.linalg.eigh(weighted.T @ weighted)
-    return (weights[:, None] * vectors[:, ::-1][:, :dimensions]).astype(np.float32)
+    space = np.zeros((rows.shape[1], min(dimensions, len(used))), np.float32)
+    space[used] = weights[:, None] * vectors[:, ::-1][:, :dimensions]
+    return space
 
 
 def vote(points: np.ndarray, known: np.ndarray, labels: np.ndarray, neighbours: int = NEIGHBOURS) -> np.ndarray:

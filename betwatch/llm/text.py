@@ -18,6 +18,7 @@ IS_BLANK = np.zeros(256, bool)
 IS_BLANK[[*range(9, 14), 32]] = True
 
 PIECE = 1 << 20  # bytes hashed at once, which bounds the work arrays
+BATCH_BYTES = 4 << 20
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 62, 256, dtype=np.uint64)
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -96,12 +97,13 @@ def hash_words(texts: list[bytes], letters: int | None = None) -> tuple[np.ndarr
 
 
 def map_batches(rows: DataFrame, task: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``task`` to every Arrow batch of ``rows``."""
+    """Apply ``task`` to all rows, in Arrow batches of about BATCH_BYTES."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield task(batch)
+            size = max(1, batch.num_rows * BATCH_BYTES // max(1, batch.nbytes))
+            for start in range(0, batch.num_rows, size):
+                yield task(batch.slice(start, size))
 
     return rows.mapInArrow(run, schema)
 

@@ -21,7 +21,7 @@ FEATURE_BITS = 18
 #: Whole words and word beginnings, which inflected forms share.
 BEGINNINGS = (None, 6, 5, 4)
 #: Most toxic and most unlabelled texts to learn from.
-SAMPLE = (4_000, 12_000)
+SAMPLE = (3_000, 9_000)
 #: By the class prior, so large a share of the texts with a feature must be toxic,
 #: and its excess among toxic texts so many standard deviations above chance.
 LEAST_PRECISION = 0.6
