@@ -213,6 +213,8 @@ def score_texts(
             held = 0
         blocks[-1].append(byte)
         held += size
+    # Bytes that no training text has before a symbol go to the first pass.
+    unseen = set(range(256)).difference(*blocks)
     word_blocks = kinds // BLOCK_ROWS + 1
     passes = []
     for i in range(max(len(blocks), word_blocks)):
@@ -221,7 +223,7 @@ def score_texts(
         trie = ContextTrie(*_table(part), first_keys, first_counts, order)
         found = Lookup(*_table(words.where(F.pmod("key", F.lit(word_blocks)) == i)))
         shared = spark.sparkContext.broadcast(trie), spark.sparkContext.broadcast(found)
-        begun = None if len(blocks) == 1 and i == 0 else set(block)
+        begun = None if len(blocks) == 1 and i == 0 else set(block) | (unseen if i == 0 else set())
         passes.append(map_batches(texts, _score(*shared, begun, order), "id long, learned boolean, words long, known long, logs double, score double"))
     sums = passes[0]
     if len(passes) > 1:
