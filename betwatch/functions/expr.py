@@ -46,6 +46,13 @@ def ts_sql(ts: datetime | str) -> str:
     return "TIMESTAMP '" + as_utc(ts).strftime("%Y-%m-%d %H:%M:%S.%f") + "+00:00'"
 
 
+def in_period(col: str, start: datetime | str | None, end: datetime | str | None) -> Column:
+    """``start <= col < end``, where a missing bound leaves that side open."""
+    given = ((">=", start), ("<", end))
+    bounds = [f"{col} {sign} {ts_sql(bound)}" for sign, bound in given if bound is not None]
+    return F.expr(" AND ".join(bounds) or "true")
+
+
 def in_range(col: str | Column, lo: datetime, hi: datetime) -> Column:
     """Half-open ``lo <= col < hi`` on literal bounds (pushed down to Parquet)."""
     if isinstance(col, str):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from betwatch.config import DEFAULT_AS_OF, SketchSettings
-from betwatch.functions.expr import half_even_ratio, in_range, round_even, utc_date
+from betwatch.functions.expr import half_even_ratio, in_period, round_even, utc_date
 from betwatch.operators import feed_health as H
 from betwatch.operators.feed import bet_feed, exclude_test_casinos, is_placed, latest_versions, placed_bets
 from betwatch.operators.rollups import estimated_bets_by, is_promo, is_settled, minute_rollup_sketch
@@ -50,11 +50,13 @@ def player_reach_approx(spark: SparkSession, data_dir: str, sketch: SketchSettin
     feed = bet_feed(t.slot_actions, t.live_bets, ["bet_id", "created_at", "game_id", "casino_id", "player_id", "bet_size"])
     rows = exclude_test_casinos(placed_bets(feed), t.casinos)
     player = F.to_json(F.array(F.coalesce("casino_id", F.lit("")), F.coalesce("player_id", F.lit(""))))
-    g = rows.groupBy(utc_date("created_at").alias("day"), "game_type", "game_id").agg(
-        F.count_distinct("bet_id").alias("bets"),
-        F.theta_sketch_estimate(F.theta_sketch_agg(player, sketch.lg_nom_entries)).cast("long").alias("players"),
+    keys = ["day", "game_type", "game_id"]
+    rows = rows.withColumn("day", utc_date("created_at"))
+    bets = rows.groupBy(keys).agg(F.count_distinct("bet_id").alias("bets"))
+    players = rows.groupBy(keys).agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg(player, sketch.lg_nom_entries)).cast("long").alias("players")
     )
-    return g
+    return bets.join(players, keys)
 
 
 def rollup_reconciliation(spark: SparkSession, data_dir: str, start: datetime | str | None = None,
@@ -62,8 +64,7 @@ def rollup_reconciliation(spark: SparkSession, data_dir: str, start: datetime |
     """Sketch rollup against exact raw counts per feed and game, in percent."""
     t = Tables(spark, data_dir)
     feed = bet_feed(t.slot_actions, t.live_bets, ["bet_id", "created_at", "game_id", "casino_id", "bet_size"])
-    if start is not None and end is not None:
-        feed = feed.where(in_range("created_at", start, end))
+    feed = feed.where(in_period("created_at", start, end))
     raw = placed_bets(feed).groupBy("game_type", "game_id").agg(
         F.count(F.lit(1)).alias("raw_rows"), F.count_distinct("bet_id").alias("raw_bets")
     )

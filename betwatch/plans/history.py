@@ -7,13 +7,13 @@ Periods default to the span of the feed's creation times.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from betwatch.config import TOTAL_GAME_TYPE, RtpRule, VolumeRule
-from betwatch.functions.expr import as_utc, in_range, number_label
+from betwatch.functions.expr import as_utc, in_period, number_label
 from betwatch.operators import backtest as B
 from betwatch.operators.feed import bet_feed, exclude_test_casinos, placed_bets, with_game_name
 from betwatch.operators.rtp import settled_bets
@@ -27,17 +27,16 @@ TICK_S = 300
 def _bounds(feed: DataFrame, start, end, seconds: int, end_inclusive: bool) -> tuple[Column, Column]:
     """First and last tick index of ``[start, end]`` (or ``[start, end)``),
     defaulting to the feed's creation span, as literal or scalar columns."""
-    if start is not None and end is not None:
-        lo = F.lit(B.literal_index(start, seconds, ceil=True))
-        hi_i = B.literal_index(end, seconds)
-        if not end_inclusive and as_utc(end).timestamp() % seconds == 0:
-            hi_i -= 1
-        return lo, F.lit(hi_i)
     b = B.span_bounds(feed)
-    lo = b.select(B.bucket_index("lo", seconds)).scalar()
-    hi = b.select(B.bucket_index("hi", seconds) + 1).scalar()
-    if not end_inclusive:
-        hi = b.select(B.bucket_index("hi", seconds)).scalar()
+    if start is not None:
+        lo = F.lit(B.literal_index(start, seconds, ceil=True))
+    else:
+        lo = b.select(B.bucket_index("lo", seconds)).scalar()
+    if end is not None:
+        on_tick = as_utc(end).timestamp() % seconds == 0
+        hi = F.lit(B.literal_index(end, seconds) - int(on_tick and not end_inclusive))
+    else:
+        hi = b.select(B.bucket_index("hi", seconds) + int(end_inclusive)).scalar()
     return lo, hi
 
 
@@ -50,9 +49,9 @@ def _raw(t: Tables) -> DataFrame:
 
 def _monitored(t: Tables, start=None, end=None) -> DataFrame:
     feed = bet_feed(t.slot_actions, t.live_bets, FEED_COLUMNS)
-    if start is not None and end is not None:
-        feed = feed.where(in_range("created_at", as_utc(start) - VolumeRule().baseline_span
-                                   - VolumeRule().gap - VolumeRule().bucket, end))
+    rule = VolumeRule()
+    reach = rule.baseline_span + rule.gap + rule.bucket
+    feed = feed.where(in_period("created_at", None if start is None else as_utc(start) - reach, end))
     return exclude_test_casinos(placed_bets(feed), t.casinos)
 
 
@@ -148,17 +147,20 @@ def rtp_backtest(spark: SparkSession, data_dir: str, start: datetime | str | Non
     feed = bet_feed(t.slot_actions, t.live_bets,
                     ["bet_id", "version", "created_at", "game_id", "casino_id", "player_id", "currency", "bet_eur",
                      "win_eur", "status", "free_spins"])
+    earliest = None if start is None else as_utc(start) - timedelta(hours=25)
     ensure_checkpoint_dir(spark)
+    span = B.span_bounds(feed)
+    feed = feed.where(in_period("created_at", earliest, end))
     hourly = B.player_hours(settled_bets(feed, t.casinos, t.currencies)).checkpoint()
-    if start is not None and end is not None:
-        first = B.literal_index(start, 3600) + 1
-        last = B.literal_index(end, 3600)
-        n_ticks = F.lit(max(last - first + 1, 0))
+    if start is not None:
+        first = F.lit(B.literal_index(start, 3600) + 1)
     else:
-        span = B.span_bounds(feed)
         first = span.select(B.bucket_index("lo", 3600) + 1).scalar()
+    if end is not None:
+        last = F.lit(B.literal_index(end, 3600))
+    else:
         last = span.select(B.bucket_index("hi", 3600) + 1).scalar()
-        n_ticks = last - first + 1
+    n_ticks = F.greatest(last - first + 1, F.lit(0))
     counts = B.rtp_breach_counts(hourly, first, last, rule)
     skeleton = spark.createDataFrame(
         [(gt, tier.window) for gt in ("slot", "live") for tier in rule.tiers], "game_type string, window string"

@@ -20,7 +20,7 @@ from betwatch.config import (
     FIELD_PLAYER,
     QualityRule,
 )
-from betwatch.functions.expr import in_range, minute_of
+from betwatch.functions.expr import in_period, minute_of
 from betwatch.operators.feed import TimeRange, bet_feed, exclude_test_casinos, trailing_window
 from betwatch.operators.quality import ALL_FIELDS, missing_rates, quality_flags, unknown_keys, with_test_flag
 from betwatch.sources.tables import Tables
@@ -88,8 +88,7 @@ def missing_eur_conversion(spark: SparkSession, data_dir: str, as_of: datetime |
 
 def _span_rows(t: Tables, start, end) -> DataFrame:
     feed = _feed(t)
-    if start is not None and end is not None:
-        feed = feed.where(in_range("created_at", start, end))
+    feed = feed.where(in_period("created_at", start, end))
     return feed
 
 

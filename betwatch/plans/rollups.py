@@ -35,7 +35,7 @@ def minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate-proof bets per minute x feed x game x casino, stored with the
     exact id set of every row."""
     t = Tables(spark, data_dir)
-    path = f"{job_dir(spark, 'minute_rollup')}/table"
+    path = f"{job_dir(spark, 'minute_rollup', data_dir)}/table"
     write_rollup(R.minute_rollup(bet_feed(t.slot_actions, t.live_bets, FEED_COLUMNS)), path)
     return spark.read.parquet(path).select(*ROLLUP_COLUMNS)
 
@@ -43,7 +43,7 @@ def minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def minute_rollup_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute rollup with a theta sketch per row instead of the id set."""
     t = Tables(spark, data_dir)
-    path = f"{job_dir(spark, 'minute_rollup_sketch')}/table"
+    path = f"{job_dir(spark, 'minute_rollup_sketch', data_dir)}/table"
     write_rollup(R.minute_rollup_sketch(bet_feed(t.slot_actions, t.live_bets, FEED_COLUMNS)), path)
     return spark.read.parquet(path).select(*ROLLUP_COLUMNS)
 
@@ -78,7 +78,7 @@ def rollup_retention(spark: SparkSession, data_dir: str, as_of: datetime | str =
     carried over.
     """
     t = Tables(spark, data_dir)
-    base = job_dir(spark, "rollup_retention")
+    base = job_dir(spark, "rollup_retention", data_dir)
     current = f"{base}/current"
     write_rollup(R.minute_rollup(bet_feed(t.slot_actions, t.live_bets, FEED_COLUMNS)), current)
     kept = f"{base}/retained"
@@ -90,7 +90,7 @@ def player_bucket_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settled real-money slot totals per 15 minutes x game x casino x player,
     written partitioned by day."""
     t = Tables(spark, data_dir)
-    path = f"{job_dir(spark, 'player_bucket_rollup')}/table"
+    path = f"{job_dir(spark, 'player_bucket_rollup', data_dir)}/table"
     buckets = R.player_bucket_rollup(t.slot_actions, t.casinos, t.currencies)
     buckets.withColumn("day", utc_date("bucket")).write.mode("overwrite").partitionBy("day").parquet(path)
     return spark.read.parquet(path).select(
@@ -102,16 +102,16 @@ def player_bucket_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bets and settled EUR per day x feed x game x test x promo flag.
 
-    Written with dynamic partition overwrite, so a rerun over some days
-    replaces only those days.
+    A rerun replaces the whole table of its source, so days that no longer
+    have rows are gone.
     """
     t = Tables(spark, data_dir)
-    path = f"{job_dir(spark, 'daily_rollup')}/table"
+    path = f"{job_dir(spark, 'daily_rollup', data_dir)}/table"
     feed = bet_feed(t.slot_actions, t.live_bets,
                     ["bet_id", "version", "created_at", "game_id", "casino_id", "bet_size", "bet_eur", "win_eur",
                      "status", "free_spins"])
     daily = R.daily_rollup(feed, t.casinos)
-    daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    daily.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(path)
     return spark.read.parquet(path).select(
         "day", "game_type", "game_id", "is_test", "is_promo", "bets",
         F.col("bet_eur").cast("decimal(28,4)"), F.col("win_eur").cast("decimal(28,4)"),

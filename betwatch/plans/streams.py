@@ -104,7 +104,7 @@ def stream_volume_drop(spark: SparkSession, data_dir: str, excluded_games: tuple
         F.min(F.unix_micros("created_at")).alias("lo"), F.max(F.unix_micros("created_at")).alias("hi")
     ).first()
     first_tick, end_tick = span.lo // 300_000_000, span.hi // 300_000_000 + 1
-    home = stream_home(spark, "stream_volume_drop", data_dir)
+    home = stream_home(spark, "stream_volume_drop", data_dir, sorted(excluded_games))
     V.stream_volume_monitor(_feeds(spark, data_dir), t.casinos, t.game_names, home, first_tick, end_tick,
                             VolumeRule(excluded_games=tuple(excluded_games))).awaitTermination()
     return V.read_results(spark, home)

@@ -78,7 +78,7 @@ def volume_drop_sketch(spark: SparkSession, data_dir: str, as_of: datetime | str
     t = Tables(spark, data_dir)
     rule = VolumeRule(excluded_games=tuple(excluded_games))
     w = volume_windows(as_of, rule)
-    path = f"{job_dir(spark, 'volume_drop_sketch')}/minute_sketches"
+    path = f"{job_dir(spark, 'volume_drop_sketch', data_dir, w.span)}/minute_sketches"
     sketches = minute_rollup_sketch(_feed(t).where(w.span.contains("created_at")))
     sketches.write.mode("overwrite").partitionBy("day").parquet(path)
     stored = spark.read.parquet(path)

@@ -7,6 +7,8 @@ a machine-local temporary folder; without the setting they refuse to run.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
 
 from pyspark.sql import SparkSession
@@ -33,6 +35,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """Stable output folder of ``job``, so a rerun replaces its own output."""
-    return os.path.join(shared_dir(spark), "betwatch", job)
+def job_dir(spark: SparkSession, job: str, *inputs: object) -> str:
+    """Stable output folder of ``job`` over its ``inputs`` (source folder and
+    parameters), so a rerun replaces its own output and no other run's."""
+    path = os.path.join(shared_dir(spark), "betwatch", job)
+    if not inputs:
+        return path
+    return os.path.join(path, hashlib.sha1(json.dumps(inputs, default=str).encode()).hexdigest()[:16])

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,11 +35,10 @@ def tagged_feeds(slots: DataFrame, live: DataFrame, tag: str = "game_type") -> D
     )
 
 
-def stream_home(spark: SparkSession, job: str, source: str) -> str:
+def stream_home(spark: SparkSession, job: str, source: str, *parameters: object) -> str:
     """Stable folder of one stream over one source: its checkpoint and output.
 
-    Restarting the same job on the same source resumes from the checkpoint;
-    another source gets its own folder.
+    Restarting the same job on the same source with the same parameters
+    resumes from the checkpoint; any other run gets its own folder.
     """
-    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{job_dir(spark, job)}/{digest}"
+    return job_dir(spark, job, source, *parameters)
