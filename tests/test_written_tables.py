@@ -50,7 +50,7 @@ NAMES = [
     "job", [history.volume_backtest, quality.missing_rate_history, health.rollup_reconciliation, history.rtp_backtest]
 )
 def test_each_bound_defaults_by_itself(spark, sf0001, job):
-    whole, start, end = (rows(job(spark, sf0001, **x)) for x in ({}, {"start": "2025-06-08"}, {"end": "2025-06-03"}))
+    whole, start, end = (rows(job(spark, sf0001, **x)) for x in ({}, {"start": "2025-06-08"}, {"end": "2025-06-04"}))
     assert whole != start != end != whole
 
 
