@@ -75,14 +75,15 @@ def volume_series(bucket_counts: DataFrame, first_tick: Column, last_tick: Colum
                       F.col("base_bets").cast("long"))
 
 
-def _hour_grid(keys: DataFrame, first_end, last_end) -> DataFrame:
+def _end_grid(keys: DataFrame, first_end, last_end) -> DataFrame:
     return keys.select("*", F.explode(F.sequence(F.lit(first_end) if isinstance(first_end, int) else first_end,
                                                  F.lit(last_end) if isinstance(last_end, int) else last_end)).alias("e"))
 
 
-def player_hours(bets: DataFrame) -> DataFrame:
-    """Stake, win and bets per feed x game x player x hour index ``h``."""
-    return bets.groupBy(*GAME, "casino_id", "player_id", bucket_index("created_at", 3600).alias("h")).agg(
+def player_buckets(bets: DataFrame, seconds: int = 3600) -> DataFrame:
+    """Stake, win and bets per feed x game x player x bucket index ``h``; a
+    bucket is ``seconds`` long."""
+    return bets.groupBy(*GAME, "casino_id", "player_id", bucket_index("created_at", seconds).alias("h")).agg(
         F.sum("bet_eur").alias("bet_eur"), F.sum("win_eur").alias("win_eur"), F.count(F.lit(1)).alias("bets")
     )
 
@@ -90,44 +91,55 @@ def player_hours(bets: DataFrame) -> DataFrame:
 def rtp_breach_counts(hourly: DataFrame, first_end, last_end, rule: RtpRule = RtpRule()) -> DataFrame:
     """Per feed and window: breaching (end, game) pairs over all hourly ends
     in ``[first_end, last_end]`` (hour indexes), with and without removing
-    the top winner.
+    the top winner."""
+    return gated_rtp_scores(hourly, first_end, last_end, rule).groupBy("game_type", "window").agg(
+        F.count_if(F.col("raw_units") > F.col("threshold") * 10000).alias("breach_raw"),
+        F.count_if(F.col("ex_units") > F.col("threshold") * 10000).alias("breach_ex_top"),
+    )
+
+
+def gated_rtp_scores(buckets: DataFrame, first_end, last_end, rule: RtpRule = RtpRule(),
+                     seconds: int = 3600) -> DataFrame:
+    """RTP scores of every game window that passes its gates, for all window
+    ends ``e`` in ``[first_end, last_end]`` (bucket indexes).
 
-    ``hourly`` is :func:`player_hours` of the settled real-money bets
-    (newest versions). It is read four times, so callers should materialise
-    it (``checkpoint``). The work is done in three cheap passes and one
-    targeted one:
+    ``buckets`` is :func:`player_buckets` of the settled real-money bets
+    (newest versions), in buckets of ``seconds``. It is read four times, so
+    callers should materialise it (``checkpoint``). The work is done in three
+    cheap passes and one targeted one:
 
-    * stakes, wins and bets per game and end: game-hour sums and range
-      frames over the hour index;
-    * paying players per game and end: each player's positive-stake hours
+    * stakes, wins and bets per game and end: sums per game and bucket, and
+      range frames over the bucket index;
+    * paying players per game and end: each player's positive-stake buckets
       merged into islands, each island a +1 / -1 pair of events, and a
-      running sum (a player counts once however many hours they played);
+      running sum (a player counts once however many buckets they played);
     * the gates, from those two;
     * the top winner, only for (end, game) pairs that pass a gate: each
-      gated end is fanned out to the (at most 24) hours it covers, joined to
-      the player-hours of its game, and summed per end and player.
+      gated end is fanned out to the buckets it covers, joined to the
+      player buckets of its game, and summed per end and player.
 
     Windows that fail their gates never breach, so the top winner is not
     needed for them; the result equals scoring every end like the live
     detector.
     """
-    longest = max(t.hours for t in rule.tiers)
+    length = {t.window: t.hours * 3600 // seconds for t in rule.tiers}
+    longest = max(length.values())
 
     # Game sums per window end.
-    game_hours = hourly.groupBy(*GAME, "h").agg(
+    game_sums = buckets.groupBy(*GAME, "h").agg(
         F.sum("bet_eur").alias("bet_eur"), F.sum("win_eur").alias("win_eur"), F.sum("bets").alias("bets")
     )
-    grid = _hour_grid(game_hours.select(*GAME).distinct(), first_end, last_end)
+    grid = _end_grid(game_sums.select(*GAME).distinct(), first_end, last_end)
     rows = grid.select(*GAME, F.col("e").alias("h"), F.lit(True).alias("_tick"),
                        F.lit(None).cast("decimal(28,4)").alias("bet_eur"),
                        F.lit(None).cast("decimal(28,4)").alias("win_eur"), F.lit(None).cast("long").alias("bets"))
-    rows = rows.unionByName(game_hours.select(*GAME, "h", F.lit(False).alias("_tick"),
+    rows = rows.unionByName(game_sums.select(*GAME, "h", F.lit(False).alias("_tick"),
                                               F.col("bet_eur").cast("decimal(28,4)"),
                                               F.col("win_eur").cast("decimal(28,4)"), F.col("bets").cast("long")))
     w = Window.partitionBy(*GAME).orderBy("h")
     sums = []
     for t in rule.tiers:
-        frame = w.rangeBetween(-t.hours, -1)
+        frame = w.rangeBetween(-length[t.window], -1)
         sums.append(F.struct(
             F.lit(t.window).alias("window"),
             F.coalesce(F.sum("bet_eur").over(frame), F.lit(0).cast("decimal(28,4)")).alias("bet_eur"),
@@ -137,17 +149,17 @@ def rtp_breach_counts(hourly: DataFrame, first_end, last_end, rule: RtpRule = Rt
     totals = rows.select(*GAME, "h", "_tick", F.array(*sums).alias("_w")).where(F.col("_tick"))
     totals = totals.select(*GAME, F.col("h").alias("e"), F.inline("_w"))
 
-    # Paying players per window end, from islands of positive-stake hours.
-    paying = hourly.where(F.col("bet_eur") > 0).select(*GAME, "casino_id", "player_id", "h")
+    # Paying players per window end, from islands of positive-stake buckets.
+    paying = buckets.where(F.col("bet_eur") > 0).select(*GAME, "casino_id", "player_id", "h")
     events = []
     for t in rule.tiers:
         pw = Window.partitionBy(*GAME, "casino_id", "player_id").orderBy("h")
-        isl = paying.withColumn("_new", F.coalesce(F.col("h") - F.lag("h").over(pw) > t.hours, F.lit(True)))
+        isl = paying.withColumn("_new", F.coalesce(F.col("h") - F.lag("h").over(pw) > length[t.window], F.lit(True)))
         isl = isl.withColumn("_island", F.sum(F.col("_new").cast("int")).over(pw))
         isl = isl.groupBy(*GAME, "casino_id", "player_id", "_island").agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
         events.append(isl.select(*GAME, F.lit(t.window).alias("window"), F.inline(F.array(
             F.struct((F.col("lo") + 1).alias("k"), F.lit(1).alias("d")),
-            F.struct((F.col("hi") + t.hours + 1).alias("k"), F.lit(-1).alias("d")),
+            F.struct((F.col("hi") + length[t.window] + 1).alias("k"), F.lit(-1).alias("d")),
         ))))
     ev = events[0]
     for x in events[1:]:
@@ -168,15 +180,15 @@ def rtp_breach_counts(hourly: DataFrame, first_end, last_end, rule: RtpRule = Rt
     gated = gated.select(*GAME, "e", "window", "bet_eur", "win_eur", "actions", "players")
 
     # The top winner, only where a gate passed: each gated end is fanned out
-    # to the hours it covers and joined to the player-hours on (game, hour),
+    # to the buckets it covers and joined to the player buckets on (game, bucket),
     # so only the rows of gated windows are ever multiplied.
     ends = gated.select(*GAME, "e").distinct()
     ends = ends.select(*GAME, "e", F.explode(F.sequence(F.lit(1), F.lit(longest))).alias("k"))
     ends = ends.withColumn("h", F.col("e") - F.col("k"))
-    fanned = hourly.join(ends, [*GAME, "h"])
+    fanned = buckets.join(ends, [*GAME, "h"])
     aggs = []
     for t in rule.tiers:
-        inside = f"k <= {t.hours}"
+        inside = f"k <= {length[t.window]}"
         aggs.append(F.expr(
             f"coalesce(sum(IF({inside}, win_eur - bet_eur, NULL)), CAST(0 AS DECIMAL(28,4)))"
         ).alias(f"net_{t.window}"))
@@ -187,12 +199,8 @@ def rtp_breach_counts(hourly: DataFrame, first_end, last_end, rule: RtpRule = Rt
     top = nets.groupBy(*GAME, "e", "window").agg(
         F.greatest(F.max("net"), F.lit(0).cast("decimal(28,4)")).cast("decimal(28,4)").alias("top_net_win")
     )
-    scored = rtp_scores(gated.join(top, [*GAME, "e", "window"], "left").withColumn(
+    return rtp_scores(gated.join(top, [*GAME, "e", "window"], "left").withColumn(
         "top_net_win", F.coalesce("top_net_win", F.lit(0).cast("decimal(28,4)"))), rule)
-    return scored.groupBy("game_type", "window").agg(
-        F.count_if(F.col("raw_units") > F.col("threshold") * 10000).alias("breach_raw"),
-        F.count_if(F.col("ex_units") > F.col("threshold") * 10000).alias("breach_ex_top"),
-    )
 
 
 def arrival_series(bets: DataFrame, first_tick: Column, last_tick: Column, tick_s: int,
@@ -249,25 +257,29 @@ def arrival_series(bets: DataFrame, first_tick: Column, last_tick: Column, tick_
     return out.select(*GAME, F.timestamp_seconds(F.col("k") * tick_s).alias("tick"), "cur_bets", "base_bets")
 
 
-def replay_runs(breaches: DataFrame, tick_s: int, pending_s: int, last_tick: Column) -> DataFrame:
+def replay_runs(breaches: DataFrame, tick_s: int, pending_s: int, last_tick: Column, worst: Column,
+                key: Sequence[str] = GAME, origin_us: Column | None = None) -> DataFrame:
     """Runs of consecutive breaching ticks per instance, and when each fired.
 
-    ``breaches``: ``game_type, game_id, k`` (tick index) and ``pct``. A run
-    fires at its first tick at least ``pending_s`` after its start and
-    resolves at the first tick after it (NULL when it reaches the last tick).
-    Only runs that fired are returned.
+    ``breaches``: the instance ``key``, ``k`` (tick index, counted from
+    ``origin_us``, by default the epoch) and what ``worst`` aggregates over a
+    run. A run fires at its first tick at least ``pending_s`` after its start
+    and resolves at the first tick after it (NULL when it reaches the last
+    tick). Only runs that fired are returned.
     """
-    w = Window.partitionBy(*GAME).orderBy("k")
+    def time(k: Column) -> Column:
+        return F.timestamp_micros((F.lit(0) if origin_us is None else origin_us) + k * (tick_s * 1_000_000))
+
+    w = Window.partitionBy(*key).orderBy("k")
     runs = breaches.withColumn("_run", F.col("k") - F.row_number().over(w))
-    g = runs.groupBy(*GAME, "_run").agg(F.min("k").alias("k0"), F.max("k").alias("k1"), F.min("pct").alias("min_pct"))
+    g = runs.groupBy(*key, "_run").agg(F.min("k").alias("k0"), F.max("k").alias("k1"), worst)
     need = -(-pending_s // tick_s)
-    g = g.where(F.col("k1") - F.col("k0") >= need)
-    return g.select(
-        *GAME,
-        F.timestamp_seconds(F.col("k0") * tick_s).alias("first_breach"),
-        F.timestamp_seconds((F.col("k0") + need) * tick_s).alias("fired_at"),
-        F.when(F.col("k1") < last_tick, F.timestamp_seconds((F.col("k1") + 1) * tick_s)).alias("resolved_at"),
-        "min_pct",
+    return g.where(F.col("k1") - F.col("k0") >= need).select(
+        *key,
+        time(F.col("k0")).alias("first_breach"),
+        time(F.col("k0") + need).alias("fired_at"),
+        F.when(F.col("k1") < last_tick, time(F.col("k1") + 1)).alias("resolved_at"),
+        *[c for c in g.columns if c not in (*key, "_run", "k0", "k1")],
     )
 
 

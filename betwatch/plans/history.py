@@ -9,17 +9,17 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from betwatch.config import TOTAL_GAME_TYPE, RtpRule, VolumeRule
-from betwatch.functions.expr import as_utc, in_period, number_label
+from betwatch.functions.expr import as_utc, half_even_ratio, in_period, number_label
 from betwatch.operators import backtest as B
 from betwatch.operators.feed import bet_feed, exclude_test_casinos, placed_bets, with_game_name
 from betwatch.operators.rtp import settled_bets
 from betwatch.operators.volume import score_volume
 from betwatch.sources.storage import ensure_checkpoint_dir
-from betwatch.sources.tables import Tables
+from betwatch.sources.tables import PEAK_FEEDS, Tables
 
 TICK_S = 300
 
@@ -82,10 +82,12 @@ def _distinct_quarter_counts(rows: DataFrame) -> DataFrame:
 
 
 def volume_alert_replay(spark: SparkSession, data_dir: str, start: datetime | str | None = None,
-                        end: datetime | str | None = None, excluded_games: tuple[str, ...] = ()) -> DataFrame:
+                        end: datetime | str | None = None, excluded_games: tuple[str, ...] = (),
+                        feeds: dict[str, str] | None = None) -> DataFrame:
     """When the rollup volume alert would have fired over a period, with its
-    one-hour pending time, evaluated every 5 minutes."""
-    t = Tables(spark, data_dir)
+    one-hour pending time, evaluated every 5 minutes. ``feeds`` names feeds
+    that are stored under other names."""
+    t = Tables(spark, data_dir, **(feeds or {}))
     rule = VolumeRule(excluded_games=tuple(excluded_games))
     rows = _monitored(t, start, end)
     counts = _distinct_quarter_counts(rows)
@@ -102,7 +104,7 @@ def volume_alert_replay(spark: SparkSession, data_dir: str, start: datetime | st
                              F.ceil((e + 1020) / TICK_S).cast("long") - 1)).alias("k"),
     ).where((F.col("k") >= k_first) & (F.col("k") <= k_last))
     ticks = ticks.withColumnRenamed("pct_of_baseline", "pct")
-    return B.replay_runs(ticks, TICK_S, 3600, k_last)
+    return B.replay_runs(ticks, TICK_S, 3600, k_last, F.min("pct").alias("min_pct"))
 
 
 def volume_arrival_replay(spark: SparkSession, data_dir: str, start: datetime | str | None = None,
@@ -134,6 +136,10 @@ def volume_arrival_replay(spark: SparkSession, data_dir: str, start: datetime |
     )
 
 
+PAYOUT_COLUMNS = ["bet_id", "version", "created_at", "game_id", "casino_id", "player_id", "currency", "bet_eur",
+                  "win_eur", "status", "free_spins"]
+
+
 def rtp_backtest(spark: SparkSession, data_dir: str, start: datetime | str | None = None,
                  end: datetime | str | None = None) -> DataFrame:
     """Hourly RTP breaches over a period, with and without removing the top
@@ -144,14 +150,12 @@ def rtp_backtest(spark: SparkSession, data_dir: str, start: datetime | str | Non
     """
     t = Tables(spark, data_dir)
     rule = RtpRule()
-    feed = bet_feed(t.slot_actions, t.live_bets,
-                    ["bet_id", "version", "created_at", "game_id", "casino_id", "player_id", "currency", "bet_eur",
-                     "win_eur", "status", "free_spins"])
+    feed = bet_feed(t.slot_actions, t.live_bets, PAYOUT_COLUMNS)
     earliest = None if start is None else as_utc(start) - timedelta(hours=25)
     ensure_checkpoint_dir(spark)
     span = B.span_bounds(feed)
     feed = feed.where(in_period("created_at", earliest, end))
-    hourly = B.player_hours(settled_bets(feed, t.casinos, t.currencies)).checkpoint()
+    hourly = B.player_buckets(settled_bets(feed, t.casinos, t.currencies)).checkpoint()
     if start is not None:
         first = F.lit(B.literal_index(start, 3600) + 1)
     else:
@@ -171,3 +175,72 @@ def rtp_backtest(spark: SparkSession, data_dir: str, start: datetime | str | Non
         F.coalesce("breach_raw", F.lit(0)).cast("long").alias("breach_raw"),
         F.coalesce("breach_ex_top", F.lit(0)).cast("long").alias("breach_ex_top"),
     )
+
+
+def rtp_alert_replay(spark: SparkSession, data_dir: str, start: datetime | str | None = None,
+                     end: datetime | str | None = None, feeds: dict[str, str] = PEAK_FEEDS) -> DataFrame:
+    """When the payout alert would have fired over a period, with its
+    15-minute pending time, evaluated every 5 minutes from ``start``.
+
+    ``feeds`` names the stored feeds, by default those of the recorded busy
+    period. All windows end on quarter hours, so each quarter is scored once
+    and serves the ticks that fall into it.
+    """
+    t = Tables(spark, data_dir, **feeds)
+    rule = RtpRule()
+    feed = bet_feed(t.slot_actions, t.live_bets, PAYOUT_COLUMNS)
+    ensure_checkpoint_dir(spark)
+    reach = rule.bucket + timedelta(hours=max(tier.hours for tier in rule.tiers))
+    rows = feed.where(in_period("created_at", None if start is None else as_utc(start) - reach, end))
+    quarters = B.player_buckets(settled_bets(rows, t.casinos, t.currencies), B.QUARTER_S).checkpoint()
+
+    tick, quarter = TICK_S * 1_000_000, B.QUARTER_S * 1_000_000
+    span = B.span_bounds(feed).select((F.floor(F.unix_micros("lo") / tick) * tick).alias("lo"), F.unix_micros("hi").alias("hi"))
+    origin = span.select("lo").scalar() if start is None else F.unix_micros(F.lit(as_utc(start)))
+    until = span.select("hi").scalar() if end is None else F.unix_micros(F.lit(as_utc(end)))
+    last_tick = F.ceil((until - origin) / tick) - 1
+    first_end, last_end = F.floor(origin / quarter), F.floor(until / quarter)
+    scored = B.gated_rtp_scores(quarters, first_end, F.greatest(first_end, last_end), rule, B.QUARTER_S)
+    since = F.col("e") * quarter - origin
+    ticks = scored.where(F.col("ex_units") > F.col("threshold") * 10000).select(
+        "game_type", "game_id", "window", half_even_ratio("raw_units", "10000", 2).alias("pct"),
+        F.explode(F.sequence(F.ceil(since / tick), F.ceil((since + quarter) / tick) - 1)).alias("k"),
+    ).where((F.col("k") >= 0) & (F.col("k") <= last_tick))
+    return B.replay_runs(ticks, TICK_S, 900, last_tick, F.max("pct").alias("max_rtp_pct"),
+                         ["game_type", "game_id", "window"], origin)
+
+
+def volume_alert_triage(spark: SparkSession, data_dir: str, feeds: dict[str, str] = PEAK_FEEDS) -> DataFrame:
+    """Which casinos lost the bets of every volume alert that fired: one
+    casino points at its integration, all of them at the game.
+
+    Per alert and casino: the bets expected in the outage (from the day that
+    ends an hour before it), those that came, and the casino's share of the
+    loss. Alerts are spread over the quarter hours they look at, so the join
+    with the quarterly counts is on equal keys.
+    """
+    quarter = B.QUARTER_S
+    t = Tables(spark, data_dir, **feeds)
+    bets = _monitored(t).select("game_type", "game_id", F.coalesce("casino_id", F.lit("")).alias("casino_id"), "bet_id",
+                                B.bucket_index("created_at", quarter).alias("b")).distinct()
+    counts = B.with_total(bets.groupBy("game_type", "game_id", "casino_id", "b").agg(F.count("*").alias("n")),
+                          ["casino_id", "b"], ["n"])
+    lag = int(VolumeRule().lag.total_seconds())
+    first = F.floor((F.unix_seconds("first_breach") - lag) / quarter)
+    fired = F.floor((F.unix_seconds("fired_at") - lag) / quarter)
+    alert = ["game_type", "game_id", "first_breach", "fired_at"]
+    alerts = volume_alert_replay(spark, data_dir, feeds=feeds).select(*alert, first.alias("f"), fired.alias("a"))
+    looked_at = alerts.select(*alert, (F.col("a") - F.col("f") + 1).alias("quarters"), F.inline(F.concat(
+        F.transform(F.sequence(F.col("f") - 1, F.col("a") - 1), lambda b: F.struct(b.alias("b"), F.lit(True).alias("outage"))),
+        F.transform(F.sequence(F.col("f") - 101, F.col("f") - 6), lambda b: F.struct(b.alias("b"), F.lit(False).alias("outage"))),
+    )))
+    casinos = looked_at.join(counts, ["game_type", "game_id", "b"]).groupBy(*alert, "quarters", "casino_id").agg(
+        F.expr("sum(IF(outage, 0, n))").alias("base"), F.expr("sum(IF(outage, n, 0))").alias("actual_bets")
+    )
+    lost = casinos.withColumn("lost", F.expr("quarters * base - 96 * actual_bets"))
+    total = F.sum("lost").over(Window.partitionBy(*alert))
+    share = half_even_ratio("100 * abs(lost)", "abs(total)", 2) * F.signum("lost") * F.signum("total") + F.lit(0.0)
+    return lost.withColumn("total", total).select(
+        *alert, "casino_id", F.expr("quarters * base / 96.0D").alias("expected_bets"), "actual_bets",
+        share.alias("lost_share_pct"),
+    )

@@ -119,20 +119,24 @@ SCHEMAS = {
 }
 
 
+#: The feeds of the recorded busy period, on which alert limits are tried out.
+PEAK_FEEDS = {"slot_actions": "peak_slot_actions", "live_bets": "peak_live_bets"}
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
 class Tables:
-    """The tables of one folder, read lazily with their declared schemas."""
+    """The tables of one folder, read lazily with their declared schemas.
+
+    ``stored`` names the files of tables that are not stored under their own
+    name, such as ``slot_actions="peak_slot_actions"``.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, **stored: str):
+        self.stored = stored
         self.spark = spark
         self.data_dir = data_dir
         self._read: dict[str, DataFrame] = {}
@@ -140,9 +144,9 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             if name not in self._read:
-                self._read[name] = read_table(self.spark, self.data_dir, name)
+                self._read[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
             return self._read[name]
         raise AttributeError(name)
 
     def path(self, name: str) -> str:
-        return table_path(self.data_dir, name)
+        return table_path(self.data_dir, self.stored.get(name, name))

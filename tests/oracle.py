@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "slot_actions", "live_bets", "casinos", "currencies", "games",
     "game_names", "alert_rules", "rule_evals", "rule_rows",
+    "peak_slot_actions", "peak_live_bets",
 ]
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "..", "betwatch", "plans", "sql")

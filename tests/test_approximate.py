@@ -7,7 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from betwatch.operators.backtest import player_hours, rtp_breach_counts
+from betwatch.operators.backtest import player_buckets, rtp_breach_counts
 from betwatch.operators.feed import bet_feed
 from betwatch.operators.rtp import game_window_totals, player_window_totals, rtp_scores, settled_bets, unpivot_windows
 from betwatch.plans import health, rollups
@@ -21,7 +21,7 @@ def test_rtp_backtest_equals_scoring_every_end(spark):
     first = int(ts("2024-01-29T09:00:00").timestamp()) // 3600
     last = int(ts("2024-01-29T22:00:00").timestamp()) // 3600
     got = {(r.game_type, r.window): (r.breach_raw, r.breach_ex_top)
-           for r in rtp_breach_counts(player_hours(bets), first, last).collect()}
+           for r in rtp_breach_counts(player_buckets(bets), first, last).collect()}
     want: dict = {}
     for e in range(first, last + 1):
         as_of = ts("1970-01-01T00:00:00") + timedelta(hours=e)
