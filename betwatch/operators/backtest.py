@@ -257,6 +257,14 @@ def arrival_series(bets: DataFrame, first_tick: Column, last_tick: Column, tick_
     return out.select(*GAME, F.timestamp_seconds(F.col("k") * tick_s).alias("tick"), "cur_bets", "base_bets")
 
 
+def tick_runs(breaches: DataFrame, key: Sequence[str], *worst: Column) -> DataFrame:
+    """Runs of consecutive breaching ticks ``k`` per instance, from ``k0`` to
+    ``k1``, with the aggregates ``worst``."""
+    w = Window.partitionBy(*key).orderBy("k")
+    runs = breaches.withColumn("_run", F.col("k") - F.row_number().over(w))
+    return runs.groupBy(*key, "_run").agg(F.min("k").alias("k0"), F.max("k").alias("k1"), *worst).drop("_run")
+
+
 def replay_runs(breaches: DataFrame, tick_s: int, pending_s: int, last_tick: Column, worst: Column,
                 key: Sequence[str] = GAME, origin_us: Column | None = None) -> DataFrame:
     """Runs of consecutive breaching ticks per instance, and when each fired.
@@ -270,16 +278,14 @@ def replay_runs(breaches: DataFrame, tick_s: int, pending_s: int, last_tick: Col
     def time(k: Column) -> Column:
         return F.timestamp_micros((F.lit(0) if origin_us is None else origin_us) + k * (tick_s * 1_000_000))
 
-    w = Window.partitionBy(*key).orderBy("k")
-    runs = breaches.withColumn("_run", F.col("k") - F.row_number().over(w))
-    g = runs.groupBy(*key, "_run").agg(F.min("k").alias("k0"), F.max("k").alias("k1"), worst)
+    g = tick_runs(breaches, key, worst)
     need = -(-pending_s // tick_s)
     return g.where(F.col("k1") - F.col("k0") >= need).select(
         *key,
         time(F.col("k0")).alias("first_breach"),
         time(F.col("k0") + need).alias("fired_at"),
         F.when(F.col("k1") < last_tick, time(F.col("k1") + 1)).alias("resolved_at"),
-        *[c for c in g.columns if c not in (*key, "_run", "k0", "k1")],
+        *[c for c in g.columns if c not in (*key, "k0", "k1")],
     )
 
 

@@ -7,6 +7,7 @@ Periods default to the span of the feed's creation times.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -81,6 +82,32 @@ def _distinct_quarter_counts(rows: DataFrame) -> DataFrame:
     return B.with_total(counts, ["b"], ["n"])
 
 
+def _tick_bounds(feed: DataFrame, start, end) -> tuple[Column, Column]:
+    """``start`` and ``end`` in microseconds, by default the feed's first
+    creation time floored to a tick and its last."""
+    tick = TICK_S * 1_000_000
+    span = B.span_bounds(feed).select((F.floor(F.unix_micros("lo") / tick) * tick).alias("lo"), F.unix_micros("hi").alias("hi"))
+    return (span.select("lo").scalar() if start is None else F.unix_micros(F.lit(as_utc(start))),
+            span.select("hi").scalar() if end is None else F.unix_micros(F.lit(as_utc(end))))
+
+
+def _at_ticks(scored: DataFrame, window_end: Column, delay: timedelta, start: Column, end: Column) -> DataFrame:
+    """Repeat each row, scored for windows that end at ``window_end``
+    (microseconds), for the ticks ``k`` in ``[start, end)`` that use it: those
+    of the quarter hour that begins ``delay`` later."""
+    tick, quarter = TICK_S * 1_000_000, B.QUARTER_S * 1_000_000
+    since = window_end + int(delay.total_seconds()) * 1_000_000 - start
+    ticks = F.sequence(F.ceil(since / tick), F.ceil((since + quarter) / tick) - 1)
+    return scored.withColumn("k", F.explode(ticks)).where((F.col("k") >= 0) & (F.col("k") * tick + start < end))
+
+
+def _volume_scores(t: Tables, start, end, rule: VolumeRule) -> DataFrame:
+    """The rollup volume rule at every quarter-hour end around the period."""
+    counts = _distinct_quarter_counts(_monitored(t, start, end))
+    first, last = _bounds(_raw(t), start, end, B.QUARTER_S, True)
+    return score_volume(B.volume_series(counts, first - 1, last + 1, rule), rule)
+
+
 def volume_alert_replay(spark: SparkSession, data_dir: str, start: datetime | str | None = None,
                         end: datetime | str | None = None, excluded_games: tuple[str, ...] = (),
                         feeds: dict[str, str] | None = None) -> DataFrame:
@@ -89,11 +116,7 @@ def volume_alert_replay(spark: SparkSession, data_dir: str, start: datetime | st
     that are stored under other names."""
     t = Tables(spark, data_dir, **(feeds or {}))
     rule = VolumeRule(excluded_games=tuple(excluded_games))
-    rows = _monitored(t, start, end)
-    counts = _distinct_quarter_counts(rows)
-    q_first, q_last = _bounds(_raw(t), start, end, B.QUARTER_S, True)
-    scored = score_volume(B.volume_series(counts, q_first - 1, q_last + 1, rule), rule)
-    hits = scored.where(F.col("breach"))
+    hits = _volume_scores(t, start, end, rule).where(F.col("breach"))
     if rule.excluded_games:
         hits = hits.where((F.col("game_type") == TOTAL_GAME_TYPE) | ~F.col("game_id").isin(list(rule.excluded_games)))
     k_first, k_last = _bounds(_raw(t), start, end, TICK_S, False)
@@ -177,37 +200,70 @@ def rtp_backtest(spark: SparkSession, data_dir: str, start: datetime | str | Non
     )
 
 
+def _payout_ticks(t: Tables, start, end, rule: RtpRule) -> tuple[DataFrame, Column, Column]:
+    """Scores of all game windows that pass their gates, at every tick ``k``;
+    and the bounds of the period. All windows end on quarter hours, so each
+    quarter is scored once and serves the ticks that fall into it."""
+    feed = bet_feed(t.slot_actions, t.live_bets, PAYOUT_COLUMNS)
+    ensure_checkpoint_dir(t.spark)
+    reach = rule.bucket + timedelta(hours=max(tier.hours for tier in rule.tiers))
+    rows = feed.where(in_period("created_at", None if start is None else as_utc(start) - reach, end))
+    quarters = B.player_buckets(settled_bets(rows, t.casinos, t.currencies), B.QUARTER_S).checkpoint()
+    quarter = B.QUARTER_S * 1_000_000
+    start, end = _tick_bounds(feed, start, end)
+    first = F.floor(start / quarter)
+    scored = B.gated_rtp_scores(quarters, first, F.greatest(first, F.floor(end / quarter)), rule, B.QUARTER_S)
+    return _at_ticks(scored, F.col("e") * quarter, timedelta(0), start, end), start, end
+
+
 def rtp_alert_replay(spark: SparkSession, data_dir: str, start: datetime | str | None = None,
                      end: datetime | str | None = None, feeds: dict[str, str] = PEAK_FEEDS) -> DataFrame:
     """When the payout alert would have fired over a period, with its
     15-minute pending time, evaluated every 5 minutes from ``start``.
-
     ``feeds`` names the stored feeds, by default those of the recorded busy
-    period. All windows end on quarter hours, so each quarter is scored once
-    and serves the ticks that fall into it.
+    period."""
+    ticks, start, end = _payout_ticks(Tables(spark, data_dir, **feeds), start, end, RtpRule())
+    hits = ticks.where(F.col("ex_units") > F.col("threshold") * 10000).select(
+        "game_type", "game_id", "window", half_even_ratio("raw_units", "10000", 2).alias("pct"), "k"
+    )
+    last_tick = F.ceil((end - start) / (TICK_S * 1_000_000)) - 1
+    return B.replay_runs(hits, TICK_S, 900, last_tick, F.max("pct").alias("max_rtp_pct"),
+                         ["game_type", "game_id", "window"], start)
+
+
+def alert_limit_tuning(spark: SparkSession, data_dir: str, start: datetime | str | None = None,
+                       end: datetime | str | None = None, payout_limits: Sequence[int] = range(100, 201, 5),
+                       volume_limits: Sequence[int] = range(5, 100, 5), feeds: dict[str, str] = PEAK_FEEDS) -> DataFrame:
+    """How often the payout and the volume alert would have breached and fired
+    over a period under each candidate limit (percent).
+
+    The feeds are scored once; every scored tick then counts for the limits
+    that it breaches. Gates and pending times are those of the live rules.
     """
     t = Tables(spark, data_dir, **feeds)
-    rule = RtpRule()
-    feed = bet_feed(t.slot_actions, t.live_bets, PAYOUT_COLUMNS)
-    ensure_checkpoint_dir(spark)
-    reach = rule.bucket + timedelta(hours=max(tier.hours for tier in rule.tiers))
-    rows = feed.where(in_period("created_at", None if start is None else as_utc(start) - reach, end))
-    quarters = B.player_buckets(settled_bets(rows, t.casinos, t.currencies), B.QUARTER_S).checkpoint()
-
-    tick, quarter = TICK_S * 1_000_000, B.QUARTER_S * 1_000_000
-    span = B.span_bounds(feed).select((F.floor(F.unix_micros("lo") / tick) * tick).alias("lo"), F.unix_micros("hi").alias("hi"))
-    origin = span.select("lo").scalar() if start is None else F.unix_micros(F.lit(as_utc(start)))
-    until = span.select("hi").scalar() if end is None else F.unix_micros(F.lit(as_utc(end)))
-    last_tick = F.ceil((until - origin) / tick) - 1
-    first_end, last_end = F.floor(origin / quarter), F.floor(until / quarter)
-    scored = B.gated_rtp_scores(quarters, first_end, F.greatest(first_end, last_end), rule, B.QUARTER_S)
-    since = F.col("e") * quarter - origin
-    ticks = scored.where(F.col("ex_units") > F.col("threshold") * 10000).select(
-        "game_type", "game_id", "window", half_even_ratio("raw_units", "10000", 2).alias("pct"),
-        F.explode(F.sequence(F.ceil(since / tick), F.ceil((since + quarter) / tick) - 1)).alias("k"),
-    ).where((F.col("k") >= 0) & (F.col("k") <= last_tick))
-    return B.replay_runs(ticks, TICK_S, 900, last_tick, F.max("pct").alias("max_rtp_pct"),
-                         ["game_type", "game_id", "window"], origin)
+    rtp, volume = RtpRule(), VolumeRule()
+    payout, first, last = _payout_ticks(t, start, end, rtp)
+    drops = _at_ticks(_volume_scores(t, start, end, volume).where("passes_gate"), F.unix_micros("tick_end"), volume.lag, first, last)
+
+    def hits(ticks: DataFrame, name: str, scope: str, limits: Sequence[int], breached: str) -> DataFrame:
+        candidates = f"filter(array({', '.join(map(str, limits))}), limit_pct -> {breached})"
+        return ticks.select(F.lit(name).alias("rule_name"), F.expr(scope).alias("scope"), "game_type", "game_id", "k",
+                            F.expr(f"explode({candidates})").alias("limit_pct"))
+
+    breaches = hits(payout, "game_rtp_spike", "window", payout_limits, "ex_units > limit_pct * 10000L").unionByName(
+        hits(drops, "bet_volume_drop", f"IF(game_type = '{TOTAL_GAME_TYPE}', 'platform', 'game')", volume_limits,
+             f"cur_bets * {100 * volume.baseline_buckets} < limit_pct * base_bets"))
+    runs = B.tick_runs(breaches, ["rule_name", "scope", "game_type", "game_id", "limit_pct"])
+    fired = f"(k1 - k0) * {TICK_S} >= IF(rule_name = 'game_rtp_spike', 900, 3600)"
+    counts = runs.groupBy("rule_name", "scope", "limit_pct").agg(
+        F.expr("sum(k1 - k0 + 1)").alias("breach_ticks"),
+        F.expr(f"count_if({fired})").alias("alerts"),
+        F.expr(f"count(DISTINCT IF({fired}, struct(game_type, game_id), NULL))").alias("games"),
+    )
+    tried = [("game_rtp_spike", tier.window, p) for tier in rtp.tiers for p in payout_limits]
+    tried += [("bet_volume_drop", scope, p) for scope in ("game", "platform") for p in volume_limits]
+    limits = spark.createDataFrame(tried, "rule_name string, scope string, limit_pct int")
+    return limits.join(counts, ["rule_name", "scope", "limit_pct"], "left").na.fill(0, ["breach_ticks", "alerts", "games"])
 
 
 def volume_alert_triage(spark: SparkSession, data_dir: str, feeds: dict[str, str] = PEAK_FEEDS) -> DataFrame:
