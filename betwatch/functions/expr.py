@@ -67,8 +67,7 @@ def floor_to(col: str | Column, seconds: int) -> Column:
 
 
 def minute_of(col: str | Column) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.date_trunc("minute", c)
+    return floor_to(col, 60)
 
 
 def quarter_of(col: str | Column) -> Column:
@@ -76,13 +75,13 @@ def quarter_of(col: str | Column) -> Column:
 
 
 def hour_of(col: str | Column) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.date_trunc("hour", c)
+    return floor_to(col, 3600)
 
 
 def utc_date(col: str | Column) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.to_date(c)
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))
 
 
 def seconds_between(later: str | Column, earlier: str | Column) -> Column:

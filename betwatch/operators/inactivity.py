@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from betwatch.config import InactivityRule
-from betwatch.functions.expr import as_utc, half_even_ratio, half_even_sql, ts_sql
+from betwatch.functions.expr import as_utc, half_even_ratio, half_even_sql, ts_sql, utc_date
 from betwatch.operators.feed import TimeRange, exclude_games, exclude_test_casinos, in_catalog, placed_bets, trailing_window
 from betwatch.operators.rollups import with_test_flag
 
@@ -69,12 +69,12 @@ def game_history(placed: DataFrame, casinos: DataFrame, as_of: datetime | str) -
     """
     as_of = as_utc(as_of)
     yday = (as_of.date() - DAY).isoformat()
-    flagged = with_test_flag(placed, casinos)
+    flagged = with_test_flag(placed, casinos).withColumn("day", utc_date("created_at"))
     real = f"NOT is_test AND created_at < {ts_sql(as_of)}"
     return flagged.groupBy("game_id").agg(
         F.min("created_at").alias("first_at"),
-        F.expr(f"min(IF({real}, to_date(created_at), NULL))").alias("first_bet_day"),
-        F.expr(f"count(DISTINCT IF({real} AND to_date(created_at) = DATE '{yday}', bet_id, NULL))")
+        F.expr(f"min(IF({real}, day, NULL))").alias("first_bet_day"),
+        F.expr(f"count(DISTINCT IF({real} AND day = DATE '{yday}', bet_id, NULL))")
         .cast("long").alias("bets_yday"),
     )
 

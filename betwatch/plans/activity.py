@@ -64,6 +64,7 @@ class _Parts:
             history_rows = exclude_test_casinos(rollup_bet_rows(stored), self.t.casinos)
         else:
             history_rows = self.recent
+        self.history_rows = history_rows
         self.slots = window_bets(history_rows, self.w, rule)
 
     def lifecycle(self) -> DataFrame:
@@ -73,7 +74,8 @@ class _Parts:
         return _same_hour_profile(self.life, self.slots, self.rule)
 
     def previous_day(self) -> DataFrame:
-        return _previous_day_volume(self.slots)
+        rows = self.history_rows.where(self.w.previous_day.contains("created_at"))
+        return _previous_day_volume(window_bets(rows, self.w, self.rule))
 
     def traffic(self) -> DataFrame:
         return _recent_traffic(self.recent, self.w)

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from betwatch.config import TOTAL_GAME_TYPE, VolumeRule
-from betwatch.functions.expr import minute_of, number_label, ts_sql
+from betwatch.functions.expr import minute_of, number_label, ts_sql, utc_date
 from betwatch.operators.backtest import arrival_series
 from betwatch.operators.feed import exclude_test_casinos, placed_bets, with_game_name
 from betwatch.operators.volume import score_volume
@@ -71,7 +71,7 @@ def arrival_rollup(batch: DataFrame) -> DataFrame:
         minute_of("created_at").alias("minute"), "game_type", "game_id",
         F.coalesce("casino_id", F.lit("")).alias("casino_id"), arrival.alias("arrival"),
     ).agg(F.array_sort(F.collect_set("bet_id")).alias("bet_ids"))
-    return out.withColumn("day", F.to_date("minute"))
+    return out.withColumn("day", utc_date("minute"))
 
 
 def evaluate_ticks(spark: SparkSession, state: DataFrame, casinos: DataFrame, names: DataFrame, first_tick: int,
