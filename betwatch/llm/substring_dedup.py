@@ -1,56 +1,94 @@
-"""Repeated passages, found by hashing lines.
+"""Repeated passages, found by hashing runs of lines.
 
-Long lines are cut at sentence ends first, so that a passage copied into the
-middle of a line still has whole units of its own.
+Lines are cut at sentence ends, and long sentences at places that the words
+around them choose, so that a copy falls into the same units wherever it
+starts. Runs of units that are just long enough for a passage are compared.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from betwatch.llm.text import lowered, map_batches
+from betwatch.llm.text import IS_BLANK, encoded, hash_runs, hash_words, lowered, map_batches, mixed
 
-#: Words of a unit: a sentence ends one only after the first number, and the second ends it anyway.
-UNIT_WORDS = (6, 24)
-#: Adjacent repeated units of fewer words in all are boilerplate lines, not passages.
+#: Words on either side among which a cut has the lowest rank.
+CUT_REACH = 4
+#: Repeated text of fewer words is boilerplate, not a passage.
 PASSAGE_WORDS = 24
 
-LINE = re.compile(r"[^\n]+")
-WORD = re.compile(r"\S+")
-CLOSING = "*%&$#)]}\"'"
-
-
-def text_units(text: str | None) -> list[tuple[int, int, int, bytes]]:
-    """Start, end, words and digest of each unit; letter case and white space do not count."""
-    units = []
-    least, most = UNIT_WORDS
-    for line in LINE.finditer(text or ""):
-        words = list(WORD.finditer(text, *line.span()))
-        first = 0
-        for i, word in enumerate(words, 1):
-            size = i - first
-            if size == most or i == len(words) or size >= least and word[0].rstrip(CLOSING)[-1:] in (".", "!", "?"):
-                start, end = words[first].start(), word.end()
-                body = b" ".join(lowered(text[start:end]).split())
-                units.append((start, end, size, hashlib.blake2b(body, digest_size=16).digest()))
-                first = i
-    return [u for u in units if u[2] >= least]
-
-
-def _units(batch: pa.RecordBatch) -> pa.RecordBatch:
-    found = [text_units(t) for t in batch["body"].to_pylist()]
-    starts, ends, words, digests = zip(*[u for units in found for u in units]) if any(found) else ((), (), (), ())
-    rows = pa.array(np.repeat(np.arange(len(found)), list(map(len, found))))
-    columns = [pa.array(x, pa.int32()) for x in (starts, ends, words)]
-    return pa.RecordBatch.from_arrays(
-        [batch["id"].take(rows), *columns, pa.array(digests, pa.binary())], ["id", "start", "end", "words", "digest"]
-    )
+IS_CLOSING = np.isin(np.arange(256), list(b"*%&$#)]}\"'"))
+IS_STOP = np.isin(np.arange(256), list(b".!?"))
+NEWLINE = 10
+
+
+def _words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word in characters of all texts, and whether a line or sentence ends there."""
+    data = np.frombuffer(b"\n" + b"\n".join(map(encoded, texts)) + b"\n", np.uint8)
+    edges = np.flatnonzero(np.diff(IS_BLANK[data].view(np.int8)))
+    starts, ends = edges[::2] + 1, edges[1::2] + 1
+    last = np.maximum.accumulate(np.where(IS_CLOSING[data], 0, np.arange(len(data), dtype=np.int32)))[ends - 1]
+    newlines = np.flatnonzero(data == NEWLINE)
+    line_ends = newlines[np.searchsorted(newlines, ends)] < np.append(starts[1:], len(data))
+    characters = np.cumsum(data & 0xC0 != 0x80)
+    return characters[starts] - 2, characters[ends] - 2, line_ends | (last >= starts) & IS_STOP[data[last]]
+
+
+def _cuts(hashes: np.ndarray, owners: np.ndarray, natural: np.ndarray) -> np.ndarray:
+    """Words that end a unit: those of the lowest rank within CUT_REACH words.
+
+    Line and sentence ends have rank 0, as has what lies outside a text.
+    """
+    places = np.arange(len(hashes)) + CUT_REACH * (owners + 1)
+    ranks = np.zeros(places[-1] + CUT_REACH + 1 if len(places) else 0, np.uint64)
+    ranks[places] = np.where(natural, np.uint64(0), hashes | np.uint64(1))
+    lowest = np.ones(len(hashes), bool)
+    for step in range(1, CUT_REACH + 1):
+        lowest &= (ranks[places] <= ranks[places - step]) & (ranks[places] <= ranks[places + step])
+    return np.flatnonzero(lowest)
+
+
+def _shortest_runs(cuts: np.ndarray, owners: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of the runs of whole units that have ``least`` words, but not without their first or last unit.
+
+    Every unit of a longer run lies in one of them.
+    """
+    ends = cuts + 1
+    starts = np.concatenate([[0], ends[:-1]]).astype(ends.dtype)
+    after = np.searchsorted(ends, starts + least)
+    before = np.searchsorted(starts, ends - least, "right") - 1
+    units = np.arange(len(ends))
+    first, last = np.concatenate([units, before]), np.concatenate([after, units])
+    inside = (first >= 0) & (last < len(ends))
+    first, last = first[inside], last[inside]
+    same = owners[starts[first]] == owners[starts[last]]
+    first, last = np.divmod(np.unique(first[same] * len(ends) + last[same]), max(1, len(ends)))
+    return starts[first], ends[last]
+
+
+def _runs(least: int) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """Place and digest of each shortest run; letter case and white space do not count."""
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = batch["body"].to_pylist()
+        hashes, offsets = hash_words([lowered(t) for t in texts])
+        owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
+        starts, ends, natural = _words(texts)
+        first, end = _shortest_runs(_cuts(hashes, owners, natural), owners, least)
+        text = owners[first]
+        begins = np.cumsum([0, *(len(t or "") + 1 for t in texts)])[text]
+        columns = [starts[first] - begins, ends[end - 1] - begins, first - offsets[text], end - offsets[text]]
+        digests = [hash_runs(h, first, end).view(np.int64) for h in (hashes, mixed(~hashes))]
+        return pa.RecordBatch.from_arrays(
+            [batch["id"].take(pa.array(text)), *[pa.array(x.astype(np.int32)) for x in columns], *map(pa.array, digests)],
+            ["id", "start", "end", "word", "word_end", "high", "low"],
+        )
+
+    return run
 
 
 def repeated_passages(
@@ -58,32 +96,32 @@ def repeated_passages(
 ) -> DataFrame:
     """Passages to remove because earlier text is equal.
 
-    The order is by id, then by place in the text; the first occurrence of a
-    unit stays, and adjacent later ones are one passage if they have
-    ``passage_words`` words in all. Returns one row per passage: the id,
-    ``start`` and ``end`` (characters of the original text), ``n_words``, and
-    ``kept_id`` and ``kept_start`` of the occurrence that its first unit
-    repeats. Null and empty texts and rows without an id have no passages.
-    Other columns are ignored.
+    The order is by id, then by place in the text. Runs of whole units with
+    ``passage_words`` words or more that equal earlier ones are found; those
+    that touch or overlap are one passage, and the first occurrence of each
+    unit stays. Returns one row per passage: the id, ``start`` and ``end``
+    (characters of the original text), ``n_words``, and ``kept_id`` and
+    ``kept_start`` of the text that its beginning repeats. Null and empty
+    texts and rows without an id have no passages. Other columns are ignored.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
-    units = map_batches(texts, _units, "id long, start int, end int, words int, digest binary")
-    firsts = (
-        units.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("copies"))
-        .where("copies > 1").select("digest", "first")
+    runs = map_batches(texts, _runs(passage_words), "id long, start int, end int, word int, word_end int, high long, low long")
+    equal = Window.partitionBy("high", "low").orderBy("id", "start").rowsBetween(Window.unboundedPreceding, 0)
+    later = (
+        runs.withColumn("first", F.first(F.struct("id", "start")).over(equal))
+        .where("id != first.id or start != first.start").drop("high", "low")
     )
-    later = units.join(firsts, "digest").where("id != first.id or start != first.start").drop("digest")
-    in_text = Window.partitionBy("id").orderBy("start")
-    apart = F.coalesce(F.col("start") > F.lag("end").over(in_text) + 2, F.lit(True))
+    in_text = Window.partitionBy("id").orderBy("word", "word_end")
+    covered = F.max("word_end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        later.withColumn("apart", apart.cast("int"))
+        later.withColumn("apart", F.coalesce(F.col("word") > covered, F.lit(True)).cast("int"))
         .withColumn("passage", F.sum("apart").over(in_text))
         .groupBy("id", "passage")
         .agg(
-            F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
+            F.min("start").alias("start"), F.max("end").alias("end"),
+            (F.max("word_end") - F.min("word")).cast("long").alias("n_words"),
             F.min(F.struct("start", "first")).alias("source"),
         )
-        .where(F.col("n_words") >= passage_words)
         .select(
             F.col("id").alias(id_col), "start", "end", "n_words",
             F.col("source.first.id").alias("kept_id"), F.col("source.first.start").alias("kept_start"),

@@ -96,6 +96,13 @@ def hash_words(texts: list[bytes], letters: int | None = None) -> tuple[np.ndarr
     return np.concatenate(hashes) if hashes else np.zeros(0, np.uint64), np.cumsum(counts)
 
 
+def hash_runs(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the runs of words ``[starts, ends)``; equal runs are equal wherever they start."""
+    powers, inverses = _powers_to(len(hashes) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1], dtype=np.uint64)])
+    return mixed((sums[ends] - sums[starts]) * inverses[starts])
+
+
 def map_batches(rows: DataFrame, task: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Apply ``task`` to all rows, in Arrow batches of about BATCH_BYTES."""
 

@@ -138,6 +138,16 @@ def test_repeated_passages_keep_the_first_and_can_be_cut(spark):
     assert cut[1].text.split() == "Other words of another text come first here. And after.".split() and cut[0].text == docs[0]
 
 
+def test_passages_are_found_at_any_word_offset(spark):
+    passage = " ".join(f"p{i}" for i in range(500))
+    docs = [passage, *(" ".join(f"é{lead}-{i}" for i in range(lead)) + " " + passage for lead in range(1, 30))]
+    found = substring_dedup.repeated_passages(frame(spark, docs)).collect()
+    assert sorted(r.doc_id for r in found) == list(range(1, 30))
+    for r in found:
+        assert r.n_words >= 480 and docs[r.doc_id][r.start : r.end] in passage and r.n_words == len(docs[r.doc_id][r.start : r.end].split())
+        assert docs[r.kept_id][r.kept_start :].startswith(docs[r.doc_id][r.start : r.end].split()[0])
+
+
 def test_model_is_a_distribution_and_learns(spark, texts, monkeypatch):
     docs = frame(spark, texts)
     learn = F.col("doc_id") % 5 != 0
