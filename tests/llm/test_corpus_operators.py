@@ -148,6 +148,15 @@ def test_passages_are_found_at_any_word_offset(spark):
         assert docs[r.kept_id][r.kept_start :].startswith(docs[r.doc_id][r.start : r.end].split()[0])
 
 
+def test_passages_of_short_lines_are_whole(spark):
+    short = [" ".join(f"s{i}-{j}" for j in range(5)) for i in range(12)]
+    uneven = [" ".join(f"u{i}-{j}" for j in range(n)) for i, n in enumerate((20, 3, 20, 3, 20))]
+    docs = ["\n".join(short), "\n".join(uneven), "Own line\n" + "\r\n\r\n    ".join(short) + "\nend", "\n   ".join(uneven)]
+    docs.append("\n".join(f"{line}\nother {i}" for i, line in enumerate(short)))  # short lines apart are no passage
+    found = substring_dedup.repeated_passages(frame(spark, docs)).collect()
+    assert sorted((r.doc_id, r.kept_id, r.n_words) for r in found) == [(2, 0, 60), (3, 1, 66)]
+
+
 def test_model_is_a_distribution_and_learns(spark, texts, monkeypatch):
     docs = frame(spark, texts)
     learn = F.col("doc_id") % 5 != 0
