@@ -210,9 +210,10 @@ def near_duplicates(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
     sketches = pinned(map_batches(texts, _sketch(width), "id long, n long, digest binary, codes array<long>, parity array<long>"))
     nodes = pinned(
-        sketches.where("n > 0 and id is not null")
+        sketches.where("n > 0")
         .groupBy("digest")
         .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("codes").alias("codes"), F.first("parity").alias("parity"), F.count("*").alias("copies"))
+        .where("id is not null")
     )
     # Below 4 shingles no different set is similar enough to link at 0.8.
     smallest = percent // (100 - percent) if percent < 100 else 1 << 62

@@ -1,7 +1,9 @@
 """From raw documents to token ids of a clean training corpus.
 
 Each stage takes all documents that the one before kept and returns those it
-keeps, with the columns of ``documents``; the last returns token ids.
+keeps, with the columns of ``documents``; the last returns token ids. A stage
+decides on rows, not ids: its input is read from Parquet files, whose row
+numbers tell apart rows without an id and rows that share one.
 """
 
 from __future__ import annotations
@@ -22,31 +24,54 @@ from betwatch.llm.text import join_keys, pinned
 from betwatch.sources.storage import job_dir
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a distinct ``row_key`` per row: the id, or a number above all ids if it is null or repeated."""
+    shared = pinned(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id"))
+    if shared.isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id"))
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    placed = docs.select("*", place.alias("place"))
+    ids = placed.select("doc_id", "place")
+    unclear = ids.where("doc_id is null").union(join_keys(ids, shared.where("doc_id is not null"), "doc_id").select("doc_id", "place"))
+    numbers = pinned(unclear.select("place", F.monotonically_increasing_id().alias("number")))
+    # The number holds a partition and a row in it; taking turns among the partitions leaves no wide gaps.
+    part, row = F.shiftright("number", 33), F.col("number").bitwiseAND(F.lit((1 << 33) - 1))
+    parts = numbers.agg(F.max(part)).first()[0] + 1
+    above = (docs.agg(F.max("doc_id")).first()[0] or 0) + 1
+    keys = numbers.select("place", (F.lit(above) + row * parts + part).alias("new_key"))
+    return join_keys(placed, keys, "place", "left").select(*docs.columns, F.coalesce("new_key", "doc_id").alias("row_key"))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` less the rejected ids; documents without an id stay."""
-    ids = rejected.where("doc_id is not null").select("doc_id").distinct()
-    return join_keys(docs, pinned(ids), "doc_id", "left_anti").select(*docs.columns)
+    """The ``keyed`` documents less the rejected rows, without their keys."""
+    keys = pinned(rejected.select("row_key").distinct())
+    return join_keys(docs, keys, "row_key", "left_anti").select(*[c for c in docs.columns if c != "row_key"])
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scores = quality_scores(docs, table(spark, data_dir, "labels"), F.lit(True))
+    docs = keyed(docs)
+    labels = table(spark, data_dir, "labels").join(docs.select("doc_id", "row_key"), "doc_id")
+    scores = quality_scores(docs, labels, F.lit(True), id_col="row_key")
     return _without(docs, scores.where(F.col("score") < ACCEPT))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each text, up to white space."""
-    return _without(docs, exact_duplicates(docs).where("not kept"))
+    docs = keyed(docs)
+    return _without(docs, exact_duplicates(docs, id_col="row_key").where("not kept"))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    docs = keyed(docs)
+    return _without(docs, near_duplicates(docs, id_col="row_key").where("not kept"))
 
 
 def unseen_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without benchmark passages."""
-    hits = benchmark_hits(docs, table(spark, data_dir, "benchmark"))
+    docs = keyed(docs)
+    hits = benchmark_hits(docs, table(spark, data_dir, "benchmark"), id_col="row_key")
     return _without(docs, hits.where("size(items) > 0"))
 
 

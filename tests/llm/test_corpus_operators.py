@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from betwatch.llm import decontamination, lm_scoring, substring_dedup, warc
 from betwatch.llm.bpe import TokenTexts, WordBpe
 from betwatch.llm.exact_dedup import exact_duplicates, golomb_decode, golomb_encode
@@ -84,6 +85,30 @@ def test_near_duplicates_match_brute_force(spark, texts, width):
     assert [(found[i].n_shingles, found[i].component_id) for i in range(len(sets))] == list(zip(map(len, sets), component))
 
 
+def test_near_copies_without_an_id_are_linked(spark):
+    rows = [(4, "one text of a few words"), (None, "One text of a few  words"), (None, "another text")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found) == [(0, 0, True), (0, 4, False), (4, 4, True)]
+
+
+def test_pipeline_stages_decide_on_rows(spark, tmp_path):
+    leak = "one two three four five six seven eight nine ten eleven"
+    texts = [f"text {i} " + " ".join(f"w{i}-{j}" for j in range(20)) for i in range(6)]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (2, leak), (None, texts[2]), (None, texts[2]), (None, leak), (3, texts[3]), (None, texts[3]), (4, texts[4])]
+    spark.createDataFrame([(7, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    keys = [r.row_key for r in corpus_pipeline.keyed(docs).collect()]
+    assert len(set(keys)) == len(rows) and {3, 4} < set(keys)
+    clean = sorted((i or 0, t) for i, t in [(1, texts[0]), (2, texts[1]), (None, texts[2]), (3, texts[3]), (4, texts[4])])
+    for stage in (corpus_pipeline.distinct_texts, corpus_pipeline.distinct_contents):
+        found = [(r.doc_id or 0, r.text) for r in stage(spark, docs, str(tmp_path)).collect()]
+        assert sorted(x for x in found if x[1] != leak) == clean and len(found) == len(clean) + 1
+    found = corpus_pipeline.unseen_benchmarks(spark, docs, str(tmp_path))
+    assert found.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in found.collect()) == sorted((i or 0, t) for i, t in rows if t != leak)
+
+
 def test_bpe_equals_the_tokenizers_library():
     from tokenizers import Tokenizer
 
