@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from betwatch.llm.text import encoded, map_batches
+from betwatch.llm.text import encoded, map_batches, numbered
 
 WINDOW = 10
 #: Pattern bytes of one automaton; a larger benchmark is searched in several scans.
@@ -106,11 +106,14 @@ def benchmark_hits(
     (ids of the items found). An item with fewer words is one run. Null and
     empty texts have no words; benchmark rows without an id are ignored, and
     so are other columns. A benchmark beyond BLOCK_BYTES is searched in
-    several scans; only documents with hits are then merged, by id.
+    several scans of a saved copy; only documents with hits are then merged, by row.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
     items = benchmark.where(F.col(item_col).isNotNull()).select(item_col, item_text_col)
-    scans = [map_batches(texts, _scan(block), f"id long, {HITS}") for block in _blocks(items.toLocalIterator(), window)]
+    blocks = list(_blocks(items.toLocalIterator(), window))
+    if len(blocks) > 1:
+        texts = numbered(texts)
+    scans = [map_batches(texts, _scan(block), f"id {texts.schema['id'].dataType.simpleString()}, {HITS}") for block in blocks]
     rows = scans[0]
     if len(scans) > 1:
         for scan in scans[1:]:
@@ -119,5 +122,5 @@ def benchmark_hits(
             F.max("n_words").alias("n_words"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits")))).alias("hits"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        )
+        ).withColumn("id", F.col("id.id"))
     return rows.withColumnRenamed("id", id_col)

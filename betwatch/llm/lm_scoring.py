@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from betwatch.llm.text import hash_words, lowered, map_batches, pinned
+from betwatch.llm.text import hash_words, lowered, map_batches, numbered, pinned
 
 ORDER = 5
 #: Table rows of one broadcast model (about 12 bytes each); larger models are applied in blocks.
@@ -191,8 +191,8 @@ def score_texts(
     Other columns are ignored.
 
     Counts cover all training texts. Models of more than BLOCK_ROWS rows are
-    broadcast in blocks, with one scan and partial sums per block; ids must
-    then be distinct.
+    broadcast in blocks, with one scan of a saved copy per block and partial
+    sums that are added by row.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"), F.coalesce(learn, F.lit(False)).alias("learned"))
@@ -216,20 +216,25 @@ def score_texts(
     # Bytes that no training text has before a symbol go to the first pass.
     unseen = set(range(256)).difference(*blocks)
     word_blocks = kinds // BLOCK_ROWS + 1
+    n_passes = max(len(blocks), word_blocks)
+    if n_passes > 1:
+        texts = numbered(texts)
+    sums_schema = f"id {texts.schema['id'].dataType.simpleString()}, learned boolean, words long, known long, logs double, score double"
     passes = []
-    for i in range(max(len(blocks), word_blocks)):
+    for i in range(n_passes):
         block = blocks[i] if i < len(blocks) else []
         part = grams if len(blocks) == 1 and i == 0 else grams.where(last_byte.isin(block) if block else F.lit(False))
         trie = ContextTrie(*_table(part), first_keys, first_counts, order)
         found = Lookup(*_table(words.where(F.pmod("key", F.lit(word_blocks)) == i)))
         shared = spark.sparkContext.broadcast(trie), spark.sparkContext.broadcast(found)
         begun = None if len(blocks) == 1 and i == 0 else set(block) | (unseen if i == 0 else set())
-        passes.append(map_batches(texts, _score(*shared, begun, order), "id long, learned boolean, words long, known long, logs double, score double"))
+        passes.append(map_batches(texts, _score(*shared, begun, order), sums_schema))
     sums = passes[0]
     if len(passes) > 1:
         for other in passes[1:]:
             sums = sums.union(other)
         sums = sums.groupBy("id", "learned").agg(F.max("words").alias("words"), *[F.sum(c).alias(c) for c in ("known", "logs", "score")])
+        sums = sums.withColumn("id", F.col("id.id"))
     train_tokens = n_words + ends
     vocabulary = kinds + (ends > 0)
     per_token = float(np.log10(train_tokens + SMOOTH * (vocabulary + 1)))

@@ -122,6 +122,14 @@ def pinned(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def numbered(texts: DataFrame) -> DataFrame:
+    """``texts`` saved with a distinct ``id`` per row, which holds a row number and the old ``id``.
+
+    Partial results of several scans can then be merged by row.
+    """
+    return pinned(texts.withColumn("id", F.struct(F.monotonically_increasing_id().alias("row"), "id")))
+
+
 def join_keys(rows: DataFrame, keys: DataFrame, on: str, how: str = "left_semi") -> DataFrame:
     """Join ``rows`` with ``keys`` (saved, one row per key) without moving
     ``rows`` while the keys are few; beyond BROADCAST_KEYS both sides shuffle."""

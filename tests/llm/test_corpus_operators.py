@@ -197,6 +197,25 @@ def test_model_is_a_distribution_and_learns(spark, texts, monkeypatch):
         assert np.isclose((10 ** trie.logs(keys)).sum(), 1)
 
 
+def test_rows_stay_apart_in_several_scans(spark, monkeypatch):
+    rows = [(1, "one two three"), (1, "one two three"), (None, "one two"), (None, "four five six seven"), (2, "five")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(7, "one two"), (8, "five six"), (9, "two three")], "item_id long, text string")
+
+    def results():
+        scores = lm_scoring.score_texts(docs, F.lit(True)).collect()
+        hits = decontamination.benchmark_hits(docs, items).collect()
+        return (
+            sorted((r.doc_id or 0, r.n_tokens, r.n_known, round(r.base_score, 3), round(r.score, 3)) for r in scores),
+            sorted((r.doc_id or 0, r.n_words, r["items"], r.hits) for r in hits),
+        )
+
+    whole = results()
+    monkeypatch.setattr(lm_scoring, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 1)
+    assert results() == whole and list(map(len, whole)) == [len(rows)] * 2
+
+
 def test_context_totals_match_brute_force(spark):
     lengths = [0, 3, 3, 10, 7]
     rows = context_totals(spark.createDataFrame([(n,) for n in [*lengths, None]], "n_tokens long")).collect()
