@@ -72,6 +72,7 @@ class ContextTrie:
         self.order = order
         self.levels: list[tuple[Lookup, Lookup]] = []
         shorter, shorter_counts = first, first_counts.astype(float)
+        parents, parent_totals = np.zeros(1, np.uint64), np.zeros(1)
         for k in range(order + 1):
             if k:
                 edges, seen = _sums(grams & np.uint64((1 << (8 * (k + 1))) - 1), counts)
@@ -81,8 +82,11 @@ class ContextTrie:
             contexts, rows = np.unique(edges >> np.uint64(8), return_inverse=True)
             total, kinds = np.bincount(rows, seen, len(contexts)), np.bincount(rows, minlength=len(contexts))
             alone = np.log10(seen / (total + kinds)[rows])
-            self.levels.append((Lookup(edges, seen, alone), Lookup(contexts, total, kinds, np.bincount(rows, below, len(contexts)))))
-            shorter, shorter_counts = edges, seen
+            # What exclusion leaves in the next shorter context, subtracted before rounding to 32 bits.
+            parent = np.searchsorted(parents, contexts & np.uint64((1 << (8 * max(0, k - 1))) - 1))
+            rest = parent_totals[parent] - np.bincount(rows, below, len(contexts))
+            self.levels.append((Lookup(edges, seen, alone), Lookup(contexts, total, kinds, rest)))
+            shorter, shorter_counts, parents, parent_totals = edges, seen, contexts, total
         self.unseen = -np.log10(max(1, 256 - len(first)))
 
     def logs(self, keys: np.ndarray) -> np.ndarray:
@@ -92,21 +96,21 @@ class ContextTrie:
         rows = edges.find(keys)
         out[rows >= 0] = edges.values[1][rows[rows >= 0]]
         left = np.flatnonzero(rows < 0)
-        # Count and kinds of the symbols that longer contexts have ruled out.
-        gone, gone_kinds = np.zeros(len(left)), np.zeros(len(left))
+        # Count that the symbols ruled out by longer contexts leave (-1: none are), and their kinds.
+        rest, gone_kinds = np.full(len(left), -1.0), np.zeros(len(left))
         for k in range(self.order, -1, -1):
             edges, contexts = self.levels[k]
             own = keys[left] & np.uint64((1 << (8 * (k + 1))) - 1)
             context, edge = contexts.find(own >> np.uint64(8)), edges.find(own)
             known = context >= 0
-            total, kinds, below = (np.where(known, v[context], 0).astype(float) for v in contexts.values)
+            total, kinds, next_rest = (np.where(known, v[context], 0).astype(float) for v in contexts.values)
             kinds_left = kinds - gone_kinds * known
-            share = np.where(known, total - gone * known + kinds_left, 1)
+            share = np.where(known, np.where(rest < 0, total, rest) + kinds_left, 1)
             hit = edge >= 0
             out[left[hit]] += np.log10(edges.values[0][edge[hit]] / share[hit])
             escape = known & ~hit & (kinds_left > 0)
             out[left[escape]] += np.log10(kinds_left[escape] / share[escape])
-            gone, gone_kinds = np.where(known, below, gone)[~hit], np.where(known, kinds, gone_kinds)[~hit]
+            rest, gone_kinds = np.where(known, next_rest, rest)[~hit], np.where(known, kinds, gone_kinds)[~hit]
             left = left[~hit]
         out[left] += self.unseen
         return out

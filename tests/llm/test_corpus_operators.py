@@ -197,6 +197,14 @@ def test_model_is_a_distribution_and_learns(spark, texts, monkeypatch):
         assert np.isclose((10 ** trie.logs(keys)).sum(), 1)
 
 
+def test_rare_symbols_after_frequent_ones_keep_their_share():
+    grams = np.array([int.from_bytes(x, "big") for x in (b"xa", b"yb")], np.uint64)
+    counts = np.array([3_000_000_000, 100])
+    trie = lm_scoring.ContextTrie(grams, counts, np.array(sorted(b"ab"), np.uint64), counts, 1)
+    keys = np.uint64(ord("x") << 8) + np.arange(256, dtype=np.uint64)
+    assert np.isclose((10 ** trie.logs(keys)).sum(), 1)
+
+
 def test_rows_stay_apart_in_several_scans(spark, monkeypatch):
     rows = [(1, "one two three"), (1, "one two three"), (None, "one two"), (None, "four five six seven"), (2, "five")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
