@@ -1,7 +1,7 @@
 """The corpus operators with production parameters, over the tables of one folder.
 
-Every job takes the folder holding ``documents``, ``labels``, ``benchmark``
-and ``pages`` (each ``<name>.parquet``) and covers all their rows and whole
+Every job takes the folder holding ``documents``, ``labels``, ``benchmark``,
+``pages`` and ``embeddings`` (each ``<name>.parquet``) and covers all their rows and whole
 texts. Vocabulary files are read from ``tokenizers``, by default the folder in
 the environment variable TOKENIZER_DIR.
 """
@@ -15,12 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from betwatch.llm.bpe import decode_ids, encode_texts
+from betwatch.llm.clustering import centroid_clusters
 from betwatch.llm.decontamination import benchmark_hits
 from betwatch.llm.exact_dedup import exact_duplicates
+from betwatch.llm.lexical_search import ranked_search
 from betwatch.llm.lm_scoring import score_texts
 from betwatch.llm.near_dedup import near_duplicates
 from betwatch.llm.quality import quality_scores
+from betwatch.llm.repeated_bytes import without_repeated_bytes
 from betwatch.llm.substring_dedup import repeated_passages
+from betwatch.llm.text import stored
 from betwatch.llm.token_counts import context_totals, text_lengths
 from betwatch.llm.toxicity import toxicity_scores
 from betwatch.llm.warc import read_warc, write_warc
@@ -122,3 +126,30 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of all documents, learned from four fifths of the labels."""
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     return _decided(quality_scores(docs, labels, fold(5) != 0), fold(5) == 0)
+
+
+def bytes_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of all documents without strings of 400 bytes that occur again."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return without_repeated_bytes(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings in eight clusters, with each cluster's spread and a digest of its centroid."""
+    found = stored(centroid_clusters(table(spark, data_dir, "embeddings")), "clusters")
+    spread = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())
+    within = F.array(*[F.lit(spread.get(c, 0)).cast("long") for c in range(max(spread, default=0) + 1)])
+    return found.select(
+        "vec_id", "cluster", "distance",
+        within[F.col("cluster")].alias("cluster_inertia"),
+        F.lit(sum(spread.values())).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents most like each benchmark item."""
+    return ranked_search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

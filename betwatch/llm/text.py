@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from betwatch.sources.storage import ensure_checkpoint_dir
+from betwatch.sources.storage import ensure_checkpoint_dir, job_dir
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 BLANK = re.compile(rb"[\x09-\x0D\x20]")
@@ -122,6 +123,13 @@ def pinned(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, job: str) -> DataFrame:
+    """``rows`` saved as Parquet in a new folder of ``job``, for later steps that read only some columns."""
+    path = f"{job_dir(rows.sparkSession, job)}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def numbered(texts: DataFrame) -> DataFrame:
     """``texts`` saved with a distinct ``id`` per row, which holds a row number and the old ``id``.
 
