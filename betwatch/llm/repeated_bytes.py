@@ -19,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from betwatch.llm.text import BROADCAST_KEYS, BYTE_CODES, PIECE, encoded, hash_runs, join_keys, map_batches, mixed, pinned, stored
+from betwatch.llm.text import BROADCAST_KEYS, BYTE_CODES, PIECE, encoded, hash_runs, join_keys, map_batches, pinned, stored
 
-TRIGGER_BYTES = 12
-#: One in so many places is a trigger.
-PHRASE_BYTES = 64
+TRIGGER_BYTES = 16
+#: One in 2**PHRASE_BITS places is a trigger.
+PHRASE_BITS = 6
+COVER_CODES = np.random.default_rng(13).integers(1, 1 << 62, 256, dtype=np.uint64)
+TRIGGER_CODES = (BYTE_CODES >> np.uint64(30)).astype(np.uint32)
 #: Strings judged together, from the first look to the last.
 SLICES = (128, 16, 1)
 
@@ -40,7 +42,7 @@ def _groups(texts: list[bytes], length: int) -> Iterator[list[tuple[int, int, by
     for number, text in enumerate(texts):
         for at in range(0, len(text) - length + 1, PIECE):
             part = text[at : at + PIECE + length - 1]
-            if size + len(part) > 2 * PIECE:
+            if group and size + len(part) > PIECE:
                 yield group
                 group, size = [], 0
             group.append((number, at, part))
@@ -57,24 +59,24 @@ def _slices(length: int, size: int) -> Callable[[pa.RecordBatch], pa.RecordBatch
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = [encoded(t) for t in batch["body"].to_pylist()]
-        spans = batch["open"].to_pylist() if "open" in batch.schema.names else None
+        spans = _spans(batch["open"]) if "open" in batch.schema.names else None
         found = [np.zeros((6, 0), np.int64)]
         for group in _groups(texts, length):
             data = np.frombuffer(b"".join(part for *_, part in group), np.uint8)
-            codes = BYTE_CODES[data]
             ends = np.cumsum([len(part) for *_, part in group])
             begins = np.concatenate([[0], ends[:-1]])
-            wanted = np.zeros(len(data) + 1, np.int32)
+            wanted = np.zeros(len(data) + 1, np.int8 if spans is None else np.int32)
             for (number, at, part), begin in zip(group, begins):
-                for span in [{"start": 0, "last": len(texts[number])}] if spans is None else spans[number]:
-                    first, last = max(span["start"] - at, 0), min(span["last"] - at, len(part) - length)
-                    if first <= last:
-                        wanted[begin + first] += 1
-                        wanted[begin + last + 1] -= 1
-            starts = np.flatnonzero(np.cumsum(wanted))
-            first, last, core, core_end = _sliced(_triggers(codes), starts, length, size)
+                first, last = (x - at for x in spans[number]) if spans else (np.zeros(1, int), np.full(1, len(part)))
+                first, last = np.maximum(first, 0), np.minimum(last, len(part) - length)
+                inside = first <= last
+                np.add.at(wanted, begin + first[inside], 1)
+                np.add.at(wanted, begin + last[inside] + 1, -1)
+            starts = np.flatnonzero(np.cumsum(wanted, dtype=wanted.dtype)).astype(np.int32)
+            first, last, core, core_end = _sliced(_following(data, length), starts, length, size)
+            codes = BYTE_CODES[data]
             cores = hash_runs(codes, core, core_end)
-            covers = hash_runs(mixed(~codes), first, last + length)
+            covers = hash_runs(COVER_CODES[data], first, last + length)
             # Successive equal strings, as in long runs of one character, repeat each other.
             new = np.flatnonzero(np.append(True, (cores[1:] != cores[:-1]) | (covers[1:] != covers[:-1]) | (first[1:] != last[:-1] + 1)))[: len(cores)]
             runs = np.diff(np.append(new, len(cores)))
@@ -95,33 +97,57 @@ def _slices(length: int, size: int) -> Callable[[pa.RecordBatch], pa.RecordBatch
     return run
 
 
-def _triggers(codes: np.ndarray) -> np.ndarray:
-    places = np.arange(max(0, len(codes) - TRIGGER_BYTES + 1))
-    return places[hash_runs(codes, places, places + TRIGGER_BYTES) % np.uint64(PHRASE_BYTES) == 0]
+def _following(data: np.ndarray, length: int) -> np.ndarray:
+    """The next trigger at or after each place, if the string that starts there holds it, else the place itself."""
+    hashes = TRIGGER_CODES[data]
+    for step in (1, 2, 4, 8):
+        hashes[:-step] = hashes[:-step] * np.uint32(0x9E3779B1 + 2 * step) + hashes[step:]
+    triggers = np.flatnonzero(hashes >> np.uint32(32 - PHRASE_BITS) == 0).astype(np.int32)
+    triggers = triggers[triggers <= len(data) - TRIGGER_BYTES]
+    places = np.arange(len(data), dtype=np.int32)
+    gaps = np.diff(np.concatenate([[-1], triggers, [len(data) - 1]]))
+    following = np.repeat(np.append(triggers, np.int32(len(data) + length)), gaps)
+    return np.where(following > places + (length - TRIGGER_BYTES), -1, following)
 
 
-def _sliced(triggers: np.ndarray, starts: np.ndarray, length: int, size: int) -> tuple[np.ndarray, ...]:
+def _sliced(following: np.ndarray, starts: np.ndarray, length: int, size: int) -> tuple[np.ndarray, ...]:
     """First and last start of each slice, and begin and end of its core.
 
     A slice holds successive starts whose next trigger is the same and that
     are ``k * size`` to ``(k + 1) * size - 1`` bytes before it. Strings
     without a trigger are slices of their own.
     """
-    following = np.append(triggers, np.iinfo(np.int64).max)[np.searchsorted(triggers, starts)]
-    alone = following > starts + length - TRIGGER_BYTES
-    trigger = np.where(alone, starts, following)
-    number = (trigger - starts) // size
-    new = np.append(True, (np.diff(trigger) != 0) | (np.diff(number) != 0) | (np.diff(starts) != 1))[: len(starts)]
-    at = np.flatnonzero(new)
-    first, last = starts[at], starts[np.append(at[1:], len(starts)) - 1] if len(at) else starts[at]
+    trigger = following[starts]
+    alone = trigger < 0
+    trigger = np.where(alone, starts, trigger)
+    number = (trigger - starts) // np.int32(size)
+    new = (trigger[1:] != trigger[:-1]) | (number[1:] != number[:-1]) | (starts[1:] != starts[:-1] + 1)
+    at = np.flatnonzero(np.append(True, new))[: len(starts)]
+    first, last = starts[at], starts[np.append(at[1:], len(starts))[: len(at)] - 1]
     core = trigger[at] - number[at] * size
     return first, last, core, core + length - np.where(alone[at], 0, size - 1)
 
 
+def _merged(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Adjoining spans of a text as one, which leaves few rows of a text that is repeated whole."""
+    row, start, last = (batch[c].to_numpy() for c in ("row", "start", "last"))
+    order = np.lexsort((start, row))
+    row, start, last = row[order], start[order], last[order]
+    at = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (start[1:] != last[:-1] + 1)))[: len(row)]
+    columns = [row[at], start[at], last[np.append(at[1:], len(row))[: len(at)] - 1]]
+    return pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["row", "start", "last"])
+
+
+def _spans(lists: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """First and last start of the spans of each text, from the form of ``_with_spans``."""
+    return [np.divmod(np.asarray(x.values if x.is_valid else [], np.int64), 1 << 32) for x in lists]
+
+
 def _with_spans(texts: DataFrame, spans: DataFrame, name: str, how: str) -> DataFrame:
-    """``texts`` with the array ``name`` of their ``spans`` (saved: row, start, last)."""
+    """``texts`` with the array ``name`` of their ``spans`` (saved: row, start, last), each as one number."""
     few = spans.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS
-    lists = spans.groupBy("row").agg(F.collect_list(F.struct("start", "last")).alias(name))
+    span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("last")
+    lists = spans.groupBy("row").agg(F.collect_list(span).alias(name))
     return texts.join(F.broadcast(lists) if few else lists, "row", how)
 
 
@@ -129,20 +155,19 @@ def _cut(length: int) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
     """Join the strings that start in ``repeated`` to spans, and take them out of the text."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        cuts, rest = [], []
-        for body, repeated in zip(batch["body"], batch["repeated"].to_pylist()):
-            text, merged = encoded(body.as_py()), []
-            for span in sorted(repeated or [], key=lambda s: s["start"]):
-                if merged and span["start"] <= merged[-1]["end"]:
-                    merged[-1]["end"] = max(merged[-1]["end"], span["last"] + length)
-                else:
-                    merged.append({"start": span["start"], "end": span["last"] + length})
-            edges = [0, *(x for m in merged for x in (m["start"], m["end"])), len(text)]
-            cuts.append(merged)
-            rest.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-        sizes = pa.array([len(encoded(t)) for t in batch["body"].to_pylist()], pa.int64())
+        sizes, cuts, rest = [], [], []
+        for body, (start, last) in zip(batch["body"].to_pylist(), _spans(batch["repeated"])):
+            text, order = encoded(body), np.argsort(start)
+            start, end = start[order], np.maximum.accumulate(last[order] + length)
+            at = np.flatnonzero(np.append(True, start[1:] > end[:-1]))[: len(start)]
+            start, end = start[at].tolist(), end[np.append(at[1:], len(end))[: len(at)] - 1].tolist()
+            sizes.append(len(text))
+            cuts.append([{"start": a, "end": b} for a, b in zip(start, end)])
+            rest.append(b"".join(text[a:b] for a, b in zip([0, *end], [*start, len(text)])))
         spans = pa.array(cuts, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
-        return pa.RecordBatch.from_arrays([batch["id"], sizes, spans, pa.array(rest, pa.binary())], ["id", "n_bytes", "spans", "kept"])
+        return pa.RecordBatch.from_arrays(
+            [batch["id"], pa.array(sizes, pa.int64()), spans, pa.array(rest, pa.binary())], ["id", "n_bytes", "spans", "kept"]
+        )
 
     return run
 
@@ -161,15 +186,17 @@ def without_repeated_bytes(docs: DataFrame, length: int = 400, id_col: str = "do
     texts = stored(texts, "repeated_bytes")
     repeated, within = None, texts.select("row", "body")
     for size in (min(s, length // 3 or 1) for s in SLICES):
-        slices = map_batches(within, _slices(length, size), ROW)
-        shared = pinned(slices.groupBy("core").agg(F.sum("n").alias("n")).where("n > 1").select("core"))
-        slices = stored(join_keys(slices, shared, "core"), "repeated_bytes")
+        slices = stored(map_batches(within, _slices(length, size), ROW), "repeated_bytes")
+        cores = slices.groupBy("core").agg(F.sum("n").alias("n"), (F.min("cover") == F.max("cover")).alias("alike"))
+        slices = join_keys(slices, pinned(cores.where("n > 1").select("core", "alike")), "core", "inner")
+        unlike = slices.where("not alike")
         covers = pinned(
-            slices.groupBy("core", "cover").agg(F.sum("n").alias("n"), F.min(F.struct("row", "start", "last")).alias("first"))
+            unlike.groupBy("core", "cover").agg(F.sum("n").alias("n"), F.min(F.struct("row", "start", "last")).alias("first"))
         )
-        copies = pinned(covers.where("n > 1").select("core", "cover"))
-        found = join_keys(slices, copies, ["core", "cover"]).select("row", "start", "last")
-        repeated = found if repeated is None else repeated.union(found)
+        copies = join_keys(unlike, pinned(covers.where("n > 1").select("core", "cover")), ["core", "cover"])
+        for found in (slices.where("alike"), copies):
+            found = map_batches(found.select("row", "start", "last"), _merged, "row long, start int, last int")
+            repeated = repeated.union(found) if repeated else found
         if size > 1:
             # One copy of each repeated cover goes along, as others may share a part of it.
             unclear = pinned(covers.where("n = 1").select("core").distinct())
