@@ -27,6 +27,11 @@ _seeds = np.random.default_rng(11).integers(1, 1 << 63, (2, COLLECTIONS * COLLEC
 #: 64-bit words of the parity sketch that bounds how much two sets differ.
 PARITY_WORDS = 16
 STEP = np.uint64(0x9E3779B97F4A7C15)
+#: One table key for each pair of collections.
+TABLE_KEYS = (
+    f"flatten(transform(sequence(0, {COLLECTIONS - 2}), i -> transform(sequence(i + 1, {COLLECTIONS - 1}),"
+    " j -> xxhash64(i, j, codes[i], codes[j]))))"
+)
 
 
 def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
@@ -135,19 +140,26 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     return map_batches(pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y"), _verify(percent), "a long, b long")
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """Members of the buckets that still hold more than one component."""
-    members = pinned(members)
-    mixed_keys = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return pinned(members.join(mixed_keys.where("low != high").select("key"), "key"))
+def _bucket_members(nodes: DataFrame, buckets: DataFrame, components: DataFrame | None) -> DataFrame:
+    """Nodes in each of the ``buckets`` (saved), with their component so far; table keys are made anew from the codes."""
+    component = F.coalesce("component", "id") if components else F.col("id")
+    nodes = nodes.join(components, "id", "left") if components else nodes
+    keys = nodes.select("id", "n", component.alias("component"), F.explode(F.expr(TABLE_KEYS)).alias("key"))
+    return join_keys(keys, buckets.select("key"), "key")
 
 
-def _with_hubs(members: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Each bucket's first member, in an order of this turn, with those of other components."""
-    order = F.struct((F.xxhash64("id", F.lit(turn)) if turn else F.col("id")).alias("rank"), "id", "n", "component")
-    hubs = members.groupBy("key").agg(F.min(order).alias("hub"))
+def _open_buckets(members: DataFrame, turn: int) -> DataFrame:
+    """Buckets that still hold more than one component, each with its first member in an order of this turn."""
+    rank = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
+    first = F.min(F.struct(rank.alias("rank"), "id", "n", "component")).alias("hub")
+    buckets = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), first)
+    return pinned(buckets.where("low != high").select("key", "hub"))
+
+
+def _with_hubs(members: DataFrame, buckets: DataFrame, percent: int) -> DataFrame:
+    """Each bucket's first member with those of other components."""
     return _similar_sizes(
-        members.join(hubs, "key")
+        join_keys(members, buckets, "key", "inner")
         .where("component != hub.component")
         .select("id", "n", F.col("hub.id").alias("other"), F.col("hub.n").alias("n_other")),
         percent,
@@ -163,17 +175,20 @@ def _by_rare_shingles(members: DataFrame, nodes: DataFrame, texts: DataFrame, wi
     parity sketches rule out most pairs that are only nearly similar.
     """
     open_sets = pinned(members.select("id", "n", "component").distinct())
-    shingles = pinned(map_batches(join_keys(texts, open_sets.select("id"), "id"), _rows(width), "id long, shingle long"))
-    ranks = F.row_number().over(Window.partitionBy("id").orderBy("rows", "shingle"))
+    shingles = map_batches(join_keys(texts, open_sets.select("id"), "id"), _rows(width), "id long, shingle long")
+    # A shingle of one set makes no pair, but comes before the shared ones in the set's order.
+    shared = pinned(shingles.groupBy("shingle").agg(F.count("*").alias("rows")).where("rows > 1"))
+    shared_before = F.row_number().over(Window.partitionBy("id").orderBy("rows", "shingle"))
+    own = F.col("n") - F.count("*").over(Window.partitionBy("id"))
     first = (
-        shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("rows")), "shingle")
-        .withColumn("rank", ranks)
-        .where("rows > 1")
+        join_keys(shingles, shared, "shingle", "inner")
         .join(open_sets, "id")
+        .withColumn("rank", own + shared_before)
         .where(f"rank <= n - ceil(n * {percent} / 100) + 1")
         .select(F.col("shingle").alias("key"), "id", "n", "component")
     )
-    first = pinned(_unsettled(first).join(nodes.select("id", "parity"), "id"))
+    first = pinned(first)
+    first = pinned(join_keys(first, _open_buckets(first, 0).select("key"), "key").join(nodes.select("id", "parity"), "id"))
     others = first.toDF(*[f"{c}_other" if c != "key" else c for c in first.columns])
     differing = " + ".join(f"bit_count(parity[{i}] ^ parity_other[{i}])" for i in range(PARITY_WORDS))
     pairs = first.join(others, "key").where(
@@ -217,25 +232,16 @@ def near_duplicates(
     )
     # Below 4 shingles no different set is similar enough to link at 0.8.
     smallest = percent // (100 - percent) if percent < 100 else 1 << 62
-    keys = nodes.where(F.col("n") >= smallest).select(
-        "id",
-        "n",
-        F.explode(
-            F.expr(
-                f"flatten(transform(sequence(0, {COLLECTIONS - 2}), i -> transform(sequence(i + 1, {COLLECTIONS - 1}),"
-                " j -> xxhash64(i, j, codes[i], codes[j]))))"
-            )
-        ).alias("key"),
-    )
+    candidates = nodes.where(F.col("n") >= smallest).select("id", "n", "codes")
+    keys = candidates.select(F.explode(F.expr(TABLE_KEYS)).alias("key"))
     buckets = pinned(keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").select("key"))
-    members = join_keys(keys, buckets, "key").withColumn("component", F.col("id"))
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
+    links, found = docs.sparkSession.createDataFrame([], "a long, b long"), None
     for turn in range(STAR_TURNS + 1):
-        members = _unsettled(members)
-        pairs = _with_hubs(members, turn, percent) if turn < STAR_TURNS else _by_rare_shingles(members, nodes, texts, width, percent)
+        buckets = _open_buckets(_bucket_members(candidates, buckets, found), turn)
+        members = _bucket_members(candidates, buckets, found)
+        pairs = _with_hubs(members, buckets, percent) if turn < STAR_TURNS else _by_rare_shingles(members, nodes, texts, width, percent)
         links = pinned(links.union(_verified(pairs, texts, width, percent)))
         found = connected_components(links)
-        members = members.drop("component").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
     groups = pinned(
         nodes.join(found, "id", "left")
