@@ -24,6 +24,8 @@ COLLECTION_SIZE = 2
 #: Turns in which a bucket's members are compared with one of them, before the rest is joined exactly.
 STAR_TURNS = 2
 _seeds = np.random.default_rng(11).integers(1, 1 << 63, (2, COLLECTIONS * COLLECTION_SIZE), dtype=np.uint64)
+#: Buckets with their hubs that may be broadcast; a row is about 100 bytes.
+BROADCAST_HUBS = 200_000
 #: 64-bit words of the parity sketch that bounds how much two sets differ.
 PARITY_WORDS = 16
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -159,7 +161,7 @@ def _open_buckets(members: DataFrame, turn: int) -> DataFrame:
 def _with_hubs(members: DataFrame, buckets: DataFrame, percent: int) -> DataFrame:
     """Each bucket's first member with those of other components."""
     return _similar_sizes(
-        join_keys(members, buckets, "key", "inner")
+        join_keys(members, buckets, "key", "inner", BROADCAST_HUBS)
         .where("component != hub.component")
         .select("id", "n", F.col("hub.id").alias("other"), F.col("hub.n").alias("n_other")),
         percent,

@@ -138,8 +138,10 @@ def numbered(texts: DataFrame) -> DataFrame:
     return pinned(texts.withColumn("id", F.struct(F.monotonically_increasing_id().alias("row"), "id")))
 
 
-def join_keys(rows: DataFrame, keys: DataFrame, on: str, how: str = "left_semi") -> DataFrame:
+def join_keys(
+    rows: DataFrame, keys: DataFrame, on: str | list[str], how: str = "left_semi", most: int = BROADCAST_KEYS
+) -> DataFrame:
     """Join ``rows`` with ``keys`` (saved, one row per key) without moving
-    ``rows`` while the keys are few; beyond BROADCAST_KEYS both sides shuffle."""
-    small = keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS
+    ``rows`` while the keys are few; beyond ``most`` both sides shuffle."""
+    small = keys.limit(most + 1).count() <= most
     return rows.join(F.broadcast(keys) if small else keys, on, how)
