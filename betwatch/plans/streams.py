@@ -8,15 +8,18 @@ on the same source resumes from its checkpoint and changes nothing.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from betwatch.config import VolumeRule
+from betwatch.config import DEFAULT_AS_OF, VolumeRule
 from betwatch.sources import ingest as I
 from betwatch.sources.tables import Tables
 from betwatch.streaming import alert_state as S
 from betwatch.streaming import jobs as J
 from betwatch.streaming import volume_monitor as V
+from betwatch.streaming.rollup_table import RollupTable
 from betwatch.streaming.sources import sample_stream, stream_home, tagged_feeds
 
 
@@ -34,6 +37,17 @@ def stream_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_rollup_upkeep(spark: SparkSession, data_dir: str, as_of: datetime | str = DEFAULT_AS_OF,
+                         ttl: timedelta = timedelta(days=8)) -> DataFrame:
+    """Minute rollup of approximate bet counts kept current from both feeds
+    read as streams: one row per key, and no minutes older than ``ttl``."""
+    home = stream_home(spark, "stream_rollup_upkeep", data_dir, as_of, ttl)
+    table = RollupTable(spark, f"{home}/table", ttl)
+    J.stream_rollup_upkeep(_feeds(spark, data_dir), table, f"{home}/checkpoint", as_of).awaitTermination()
+    table.merge(as_of)
+    return table.read().select("minute", "game_type", "game_id", "casino_id", "bets", "day")
+
+
 def stream_missing_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six missing-dimension checks per closed minute, from the streams."""
     t = Tables(spark, data_dir)

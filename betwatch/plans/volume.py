@@ -69,18 +69,21 @@ def volume_drop_rollup(spark: SparkSession, data_dir: str, as_of: datetime | str
 
 
 def volume_drop_sketch(spark: SparkSession, data_dir: str, as_of: datetime | str = DEFAULT_AS_OF,
-                       excluded_games: tuple[str, ...] = ()) -> DataFrame:
+                       excluded_games: tuple[str, ...] = (), rollup: DataFrame | None = None) -> DataFrame:
     """The volume rule on stored theta sketches, the cheap form.
 
-    The sketch rollup of the windows' span is written below the shared
-    folder, partitioned by day, and the alert merges the stored sketches.
+    ``rollup`` is a stored sketch rollup, such as the one that
+    ``streaming.rollup_table`` keeps current. Without one, that of the
+    windows' span is built and written below the shared folder first.
     """
     t = Tables(spark, data_dir)
     rule = VolumeRule(excluded_games=tuple(excluded_games))
     w = volume_windows(as_of, rule)
+    if rollup is not None:
+        return volume_alert(volume_counts_sketch(stored_rollup(rollup, w.span), t.casinos, w), t.game_names, rule)
     path = f"{job_dir(spark, 'volume_drop_sketch', data_dir, w.span)}/minute_sketches"
     sketches = minute_rollup_sketch(_feed(t).where(w.span.contains("created_at")))
-    sketches.write.mode("overwrite").partitionBy("day").parquet(path)
+    sketches.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(path)
     stored = spark.read.parquet(path)
     counts = volume_counts_sketch(stored, t.casinos, w)
     return volume_alert(counts, t.game_names, rule)

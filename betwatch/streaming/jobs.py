@@ -12,6 +12,7 @@ versions and rewrite only the day partitions a batch touched.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from betwatch.operators import rollups as R
 from betwatch.operators.feed import exclude_test_casinos
 from betwatch.operators.quality import ALL_FIELDS, quality_flags, rate_aggregates, rate_rows
 from betwatch.sources import ingest as I
+from betwatch.streaming.rollup_table import RollupTable
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -83,6 +85,18 @@ def read_stream_rollup(spark, table: str) -> DataFrame:
     return R.merge_partial_rollup(spark.read.parquet(table).drop("batch"))
 
 
+def stream_rollup_upkeep(feed: DataFrame, table: RollupTable, checkpoint: str, as_of: datetime | str | None = None,
+                         available_now: bool = True) -> StreamingQuery:
+    """Keep the stored rollup of approximate counts current, merged and free
+    of expired days. Rows expire by ``as_of``, by default the time at which
+    their micro-batch runs."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.append(batch, batch_id, as_of or datetime.now(timezone.utc))
+
+    return _start(feed, checkpoint, write, available_now)
+
+
 # ---------------------------------------------------------------------------
 # missing-dimension checks per closed minute
 # ---------------------------------------------------------------------------
