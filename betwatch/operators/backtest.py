@@ -257,6 +257,19 @@ def arrival_series(bets: DataFrame, first_tick: Column, last_tick: Column, tick_
     return out.select(*GAME, F.timestamp_seconds(F.col("k") * tick_s).alias("tick"), "cur_bets", "base_bets")
 
 
+def at_ticks(scored: DataFrame, used_from: Column, start: Column, end: Column, tick_s: int, every_s: int) -> DataFrame:
+    """Repeat each row for the ticks ``k`` that use it.
+
+    Tick ``k`` is ``start + k * tick_s``, before ``end`` (both in
+    microseconds). A row serves the ticks from ``used_from`` until the next
+    one takes over ``every_s`` seconds later.
+    """
+    tick, every = tick_s * 1_000_000, every_s * 1_000_000
+    first = F.greatest(F.ceil((used_from - start) / tick), F.lit(0))
+    last = F.least(F.ceil((used_from + every - start) / tick), F.ceil((end - start) / tick)) - 1
+    return scored.withColumn("k", F.explode(F.when(first <= last, F.sequence(first, last))))
+
+
 def tick_runs(breaches: DataFrame, key: Sequence[str], *worst: Column) -> DataFrame:
     """Runs of consecutive breaching ticks ``k`` per instance, from ``k0`` to
     ``k1``, with the aggregates ``worst``."""

@@ -12,10 +12,11 @@ All counts are distinct placed bets outside current test casinos; a game is
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from betwatch.config import InactivityRule
@@ -235,8 +236,10 @@ def game_activity(life: DataFrame, slots: DataFrame, traffic: DataFrame,
     )
 
 
-def inactive_games(activity: DataFrame, catalog: DataFrame, rule: InactivityRule = InactivityRule()) -> DataFrame:
-    """Silent monitored games with the bets they normally take in an hour.
+def inactive_games(activity: DataFrame, catalog: DataFrame, rule: InactivityRule = InactivityRule(),
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """Silent monitored games with the bets they normally take in an hour,
+    and the columns ``keep`` of ``activity``.
 
     Established: played yesterday, at least ``min_history_days`` covered and
     busy on every covered day; expected bets = the same-hour average. New
@@ -255,5 +258,52 @@ def inactive_games(activity: DataFrame, catalog: DataFrame, rule: InactivityRule
         half_even_ratio("bets_24h", "24", 1)
     )
     return a.where(silent & (established | new_release)).select(
-        "game_id", "game_type", F.col("stage").alias("lifecycle"), expected.alias("expected_bets")
+        *keep, "game_id", "game_type", F.col("stage").alias("lifecycle"), expected.alias("expected_bets")
+    )
+
+
+def silent_ticks(bets: DataFrame, first_at: Column, start: Column, end: Column, tick_s: int,
+                 rule: InactivityRule = InactivityRule()) -> DataFrame:
+    """:func:`game_activity` of every game at every tick that sees it silent.
+
+    ``bets`` has the distinct bets outside test casinos per ``game_id``, UTC
+    minute ``m`` (counted from the epoch) and ``game_type``; ``first_at`` is
+    the earliest placed row of any casino, and tick ``k`` is ``start + k *
+    tick_s``, before ``end`` (all in microseconds). Silent stretches are the
+    gaps between a game's minutes with bets, so only ticks inside a gap are
+    looked at, and what a game took in the windows of earlier days comes from
+    range frames over its minutes.
+    """
+    hour, day, lag = (int(d.total_seconds()) // 60 for d in (rule.window, DAY, rule.lag))
+    minute = 60_000_000
+    played = bets.groupBy("game_id", "m").agg(F.sum("n").alias("n"), F.min("game_type").alias("game_type"))
+    by_time = Window.partitionBy("game_id").orderBy("m")
+    # A game without bets on the day before or in the last 25 hours is not monitored, which ends a gap.
+    gaps = played.select("game_id", (F.col("m") + hour + 1).alias("lo"),
+                         F.least(F.lead("m").over(by_time), F.col("m") + 2 * day).alias("hi")).where("lo <= hi")
+    first = F.greatest(F.ceil(((F.col("lo") + lag) * minute - start) / (tick_s * 1_000_000)), F.lit(0))
+    last = F.ceil((F.least((F.col("hi") + lag + 1) * minute, end) - start) / (tick_s * 1_000_000)) - 1
+    ticks = gaps.select("game_id", F.explode(F.when(first <= last, F.sequence(first, last))).alias("k"))
+    at = start + F.col("k") * (tick_s * 1_000_000)
+    ticks = ticks.select("game_id", (F.floor(at / minute) - lag).alias("m"), "k", F.floor(at / (day * minute)).alias("today"))
+
+    rows = played.withColumns({"k": F.lit(None).cast("long"), "today": F.lit(None).cast("long")}).unionByName(
+        ticks.withColumns({"n": F.lit(None).cast("long"), "game_type": F.lit(None).cast("string")}))
+    slots = []
+    for slot, (since, until) in enumerate([(hour + day, hour + 1), *((hour + d * day, d * day + 1) for d in range(1, rule.history_days + 1))]):
+        frame = by_time.rangeBetween(-since, -until)
+        slots.append(F.struct(F.lit(slot).alias("slot"), F.sum("n").over(frame).alias("bets"), F.min("game_type").over(frame).alias("game_type")))
+    rows = rows.withColumn("slots", F.filter(F.array(*slots), lambda s: s["bets"] > 0)).where("k IS NOT NULL")
+
+    days = played.select("game_id", F.floor(F.col("m") / day).alias("d")).distinct()
+    begun = days.groupBy("game_id").agg(F.min("d").alias("first_day"))
+    yesterday = days.select("game_id", (F.col("d") + 1).alias("today"), F.lit(1).alias("bets_yday"))
+    whole_days = F.floor(((F.col("m") - hour) * minute - first_at) / (day * minute))
+    out = rows.join(begun, "game_id").join(yesterday, ["game_id", "today"], "left").withColumn(
+        "covered_days", F.least(F.lit(rule.history_days), whole_days).cast("int"))
+    busy_days, _, avg_bets = profile_columns(rule)
+    return out.select(
+        "k", "game_id", F.when(F.col("first_day") >= F.col("today") - rule.new_release_days, "new release").otherwise("established").alias("stage"),
+        F.coalesce("bets_yday", F.lit(0)).alias("bets_yday"), "covered_days", busy_days, avg_bets, *previous_day_columns(),
+        F.lit(0).alias("bets_1h"), F.lit(0).alias("players_1h"),
     )

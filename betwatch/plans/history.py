@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from betwatch.config import TOTAL_GAME_TYPE, RtpRule, VolumeRule
 from betwatch.functions.expr import as_utc, half_even_ratio, in_period, number_label
 from betwatch.operators import backtest as B
-from betwatch.operators.feed import bet_feed, exclude_test_casinos, placed_bets, with_game_name
+from betwatch.operators.feed import bet_feed, exclude_games, exclude_test_casinos, is_placed, placed_bets, with_game_name
+from betwatch.operators.quality import with_test_flag
 from betwatch.operators.rtp import settled_bets
 from betwatch.operators.volume import score_volume
 from betwatch.sources.storage import ensure_checkpoint_dir
@@ -48,12 +49,17 @@ def _raw(t: Tables) -> DataFrame:
     return bet_feed(t.slot_actions, t.live_bets, ["created_at"])
 
 
-def _monitored(t: Tables, start=None, end=None) -> DataFrame:
+def _reaching(t: Tables, start, end) -> DataFrame:
+    """Rows that the volume rule can look at in a period."""
     feed = bet_feed(t.slot_actions, t.live_bets, FEED_COLUMNS)
     rule = VolumeRule()
-    reach = rule.baseline_span + rule.gap + rule.bucket
-    feed = feed.where(in_period("created_at", None if start is None else as_utc(start) - reach, end))
-    return exclude_test_casinos(placed_bets(feed), t.casinos)
+    # The first tick's quarter hour can end a lag and nearly another quarter before it.
+    reach = rule.baseline_span + rule.gap + 2 * rule.bucket + rule.lag
+    return feed.where(in_period("created_at", None if start is None else as_utc(start) - reach, end))
+
+
+def _monitored(t: Tables, start=None, end=None) -> DataFrame:
+    return exclude_test_casinos(placed_bets(_reaching(t, start, end)), t.casinos)
 
 
 def volume_backtest(spark: SparkSession, data_dir: str, start: datetime | str | None = None,
@@ -62,12 +68,14 @@ def volume_backtest(spark: SparkSession, data_dir: str, start: datetime | str |
     every game and the platform total, from one scan of the feed."""
     t = Tables(spark, data_dir)
     rule = VolumeRule()
-    rows = _monitored(t, start, end)
-    counts = rows.groupBy("game_type", "game_id", B.bucket_index("created_at", B.QUARTER_S).alias("b")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    counts = B.with_total(counts, ["b"], ["n"])
-    first, last = _bounds(_raw(t), start, end, B.QUARTER_S, True)
+    ensure_checkpoint_dir(spark)
+    # Rows that do not count still set the span, so the quarters hold both.
+    quarters = with_test_flag(_reaching(t, start, end), t.casinos).groupBy(
+        "game_type", "game_id", B.bucket_index("created_at", B.QUARTER_S).alias("b")
+    ).agg(F.count_if(is_placed() & ~F.col("is_test")).alias("n"), F.array(F.min("created_at"), F.max("created_at")).alias("span"))
+    quarters = quarters.checkpoint()
+    counts = B.with_total(quarters.where("n > 0").drop("span"), ["b"], ["n"])
+    first, last = _bounds(quarters.select(F.explode("span").alias("created_at")), start, end, B.QUARTER_S, True)
     series = score_volume(B.volume_series(counts, first, last, rule), rule)
     return series.select(
         "tick_end", "game_type", "game_id", F.col("cur_bets").alias("current_bets"),
@@ -75,7 +83,7 @@ def volume_backtest(spark: SparkSession, data_dir: str, start: datetime | str |
     )
 
 
-def _distinct_quarter_counts(rows: DataFrame) -> DataFrame:
+def distinct_quarter_counts(rows: DataFrame) -> DataFrame:
     b = B.bucket_index("created_at", B.QUARTER_S).alias("b")
     per_bet = rows.select("game_type", "game_id", "bet_id", b).distinct()
     counts = per_bet.groupBy("game_type", "game_id", "b").agg(F.count(F.lit(1)).alias("n"))
@@ -91,21 +99,21 @@ def _tick_bounds(feed: DataFrame, start, end) -> tuple[Column, Column]:
             span.select("hi").scalar() if end is None else F.unix_micros(F.lit(as_utc(end))))
 
 
-def _at_ticks(scored: DataFrame, window_end: Column, delay: timedelta, start: Column, end: Column) -> DataFrame:
-    """Repeat each row, scored for windows that end at ``window_end``
-    (microseconds), for the ticks ``k`` in ``[start, end)`` that use it: those
-    of the quarter hour that begins ``delay`` later."""
-    tick, quarter = TICK_S * 1_000_000, B.QUARTER_S * 1_000_000
-    since = window_end + int(delay.total_seconds()) * 1_000_000 - start
-    ticks = F.sequence(F.ceil(since / tick), F.ceil((since + quarter) / tick) - 1)
-    return scored.withColumn("k", F.explode(ticks)).where((F.col("k") >= 0) & (F.col("k") * tick + start < end))
+def volume_tick_scores(counts: DataFrame, start: Column, end: Column, rule: VolumeRule, tick_s: int = TICK_S) -> DataFrame:
+    """The volume rule at every tick ``k`` of the period, for every game and
+    the platform total, from distinct bets per quarter hour."""
+    quarter = B.QUARTER_S * 1_000_000
+    first, last = F.floor(start / quarter) - 1, F.floor(end / quarter)
+    scored = score_volume(B.volume_series(counts, first, F.greatest(first, last), rule), rule)
+    lag = int(rule.lag.total_seconds()) * 1_000_000
+    return B.at_ticks(scored, F.unix_micros("tick_end") + lag, start, end, tick_s, B.QUARTER_S)
 
 
-def _volume_scores(t: Tables, start, end, rule: VolumeRule) -> DataFrame:
-    """The rollup volume rule at every quarter-hour end around the period."""
-    counts = _distinct_quarter_counts(_monitored(t, start, end))
-    first, last = _bounds(_raw(t), start, end, B.QUARTER_S, True)
-    return score_volume(B.volume_series(counts, first - 1, last + 1, rule), rule)
+def monitored_breaches(scored: DataFrame, rule: VolumeRule) -> DataFrame:
+    """Breaches of the platform total and of games that are not excluded."""
+    total = F.col("game_type") == TOTAL_GAME_TYPE
+    breaches = scored.where("breach")
+    return exclude_games(breaches.where(~total), rule.excluded_games).unionByName(breaches.where(total))
 
 
 def volume_alert_replay(spark: SparkSession, data_dir: str, start: datetime | str | None = None,
@@ -116,18 +124,12 @@ def volume_alert_replay(spark: SparkSession, data_dir: str, start: datetime | st
     that are stored under other names."""
     t = Tables(spark, data_dir, **(feeds or {}))
     rule = VolumeRule(excluded_games=tuple(excluded_games))
-    hits = _volume_scores(t, start, end, rule).where(F.col("breach"))
-    if rule.excluded_games:
-        hits = hits.where((F.col("game_type") == TOTAL_GAME_TYPE) | ~F.col("game_id").isin(list(rule.excluded_games)))
-    k_first, k_last = _bounds(_raw(t), start, end, TICK_S, False)
-    e = F.unix_seconds("tick_end")
-    ticks = hits.select(
-        "game_type", "game_id", "pct_of_baseline",
-        F.explode(F.sequence(F.ceil((e + 120) / TICK_S).cast("long"),
-                             F.ceil((e + 1020) / TICK_S).cast("long") - 1)).alias("k"),
-    ).where((F.col("k") >= k_first) & (F.col("k") <= k_last))
-    ticks = ticks.withColumnRenamed("pct_of_baseline", "pct")
-    return B.replay_runs(ticks, TICK_S, 3600, k_last, F.min("pct").alias("min_pct"))
+    first, last = _tick_bounds(_raw(t), start, end)
+    counts = distinct_quarter_counts(_monitored(t, start, end))
+    ticks = monitored_breaches(volume_tick_scores(counts, first, last, rule), rule)
+    last_tick = F.ceil((last - first) / (TICK_S * 1_000_000)) - 1
+    return B.replay_runs(ticks.withColumnRenamed("pct_of_baseline", "pct"), TICK_S, 3600, last_tick,
+                         F.min("pct").alias("min_pct"), origin_us=first)
 
 
 def volume_arrival_replay(spark: SparkSession, data_dir: str, start: datetime | str | None = None,
@@ -200,6 +202,15 @@ def rtp_backtest(spark: SparkSession, data_dir: str, start: datetime | str | Non
     )
 
 
+def payout_tick_scores(quarters: DataFrame, start: Column, end: Column, rule: RtpRule, tick_s: int = TICK_S) -> DataFrame:
+    """Scores of all game windows that pass their gates, at every tick ``k``,
+    from the players' totals per quarter hour (stored, as they are read often)."""
+    quarter = B.QUARTER_S * 1_000_000
+    first = F.floor(start / quarter)
+    scored = B.gated_rtp_scores(quarters, first, F.greatest(first, F.floor(end / quarter)), rule, B.QUARTER_S)
+    return B.at_ticks(scored, F.col("e") * quarter, start, end, tick_s, B.QUARTER_S)
+
+
 def _payout_ticks(t: Tables, start, end, rule: RtpRule) -> tuple[DataFrame, Column, Column]:
     """Scores of all game windows that pass their gates, at every tick ``k``;
     and the bounds of the period. All windows end on quarter hours, so each
@@ -209,11 +220,8 @@ def _payout_ticks(t: Tables, start, end, rule: RtpRule) -> tuple[DataFrame, Colu
     reach = rule.bucket + timedelta(hours=max(tier.hours for tier in rule.tiers))
     rows = feed.where(in_period("created_at", None if start is None else as_utc(start) - reach, end))
     quarters = B.player_buckets(settled_bets(rows, t.casinos, t.currencies), B.QUARTER_S).checkpoint()
-    quarter = B.QUARTER_S * 1_000_000
     start, end = _tick_bounds(feed, start, end)
-    first = F.floor(start / quarter)
-    scored = B.gated_rtp_scores(quarters, first, F.greatest(first, F.floor(end / quarter)), rule, B.QUARTER_S)
-    return _at_ticks(scored, F.col("e") * quarter, timedelta(0), start, end), start, end
+    return payout_tick_scores(quarters, start, end, rule), start, end
 
 
 def rtp_alert_replay(spark: SparkSession, data_dir: str, start: datetime | str | None = None,
@@ -243,7 +251,8 @@ def alert_limit_tuning(spark: SparkSession, data_dir: str, start: datetime | str
     t = Tables(spark, data_dir, **feeds)
     rtp, volume = RtpRule(), VolumeRule()
     payout, first, last = _payout_ticks(t, start, end, rtp)
-    drops = _at_ticks(_volume_scores(t, start, end, volume).where("passes_gate"), F.unix_micros("tick_end"), volume.lag, first, last)
+    counts = distinct_quarter_counts(_monitored(t, start, end))
+    drops = volume_tick_scores(counts, first, last, volume).where("passes_gate")
 
     def hits(ticks: DataFrame, name: str, scope: str, limits: Sequence[int], breached: str) -> DataFrame:
         candidates = f"filter(array({', '.join(map(str, limits))}), limit_pct -> {breached})"

@@ -19,6 +19,11 @@ ROLLUP_COLUMNS = ["minute", "game_type", "game_id", "casino_id", "bets", "day"]
 FEED_COLUMNS = ["bet_id", "created_at", "synced_at", "game_id", "casino_id", "bet_size"]
 
 
+def rollup_path(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where the rollup job named ``job`` stores its table for the feeds of ``data_dir``."""
+    return f"{job_dir(spark, job, data_dir)}/table"
+
+
 def write_rollup(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a rollup partitioned by day and sorted by its grain within files,
     so Parquet min/max statistics skip row groups on time-range reads."""
@@ -26,6 +31,7 @@ def write_rollup(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         df.repartitionByRange("minute")
         .sortWithinPartitions(*R.ROLLUP_KEY)
         .write.mode(mode)
+        .option("partitionOverwriteMode", "static")
         .partitionBy("day")
         .parquet(path)
     )
@@ -35,7 +41,7 @@ def minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate-proof bets per minute x feed x game x casino, stored with the
     exact id set of every row."""
     t = Tables(spark, data_dir)
-    path = f"{job_dir(spark, 'minute_rollup', data_dir)}/table"
+    path = rollup_path(spark, "minute_rollup", data_dir)
     write_rollup(R.minute_rollup(bet_feed(t.slot_actions, t.live_bets, FEED_COLUMNS)), path)
     return spark.read.parquet(path).select(*ROLLUP_COLUMNS)
 
@@ -43,7 +49,7 @@ def minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def minute_rollup_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute rollup with a theta sketch per row instead of the id set."""
     t = Tables(spark, data_dir)
-    path = f"{job_dir(spark, 'minute_rollup_sketch', data_dir)}/table"
+    path = rollup_path(spark, "minute_rollup_sketch", data_dir)
     write_rollup(R.minute_rollup_sketch(bet_feed(t.slot_actions, t.live_bets, FEED_COLUMNS)), path)
     return spark.read.parquet(path).select(*ROLLUP_COLUMNS)
 
@@ -64,7 +70,7 @@ def compact_hourly(spark: SparkSession, partial_path: str, out_path: str) -> Dat
     partials = spark.read.parquet(partial_path).withColumn("hour", hour_of("minute"))
     hourly = R.distinct_bets_by(partials, ["hour", "game_type", "game_id"])
     hourly = hourly.withColumn("bets", F.col("bets").cast("long"))
-    hourly.withColumn("day", utc_date("hour")).write.mode("overwrite").partitionBy("day").parquet(out_path)
+    hourly.withColumn("day", utc_date("hour")).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(out_path)
     return spark.read.parquet(out_path).select("hour", "game_type", "game_id", "bets")
 
 
@@ -90,9 +96,9 @@ def player_bucket_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settled real-money slot totals per 15 minutes x game x casino x player,
     written partitioned by day."""
     t = Tables(spark, data_dir)
-    path = f"{job_dir(spark, 'player_bucket_rollup', data_dir)}/table"
+    path = rollup_path(spark, "player_bucket_rollup", data_dir)
     buckets = R.player_bucket_rollup(t.slot_actions, t.casinos, t.currencies)
-    buckets.withColumn("day", utc_date("bucket")).write.mode("overwrite").partitionBy("day").parquet(path)
+    buckets.withColumn("day", utc_date("bucket")).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(path)
     return spark.read.parquet(path).select(
         "bucket", "game_id", "casino_id", "player_id",
         F.col("bet_eur").cast("decimal(28,4)"), F.col("win_eur").cast("decimal(28,4)"), "actions",
@@ -106,7 +112,7 @@ def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     have rows are gone.
     """
     t = Tables(spark, data_dir)
-    path = f"{job_dir(spark, 'daily_rollup', data_dir)}/table"
+    path = rollup_path(spark, "daily_rollup", data_dir)
     feed = bet_feed(t.slot_actions, t.live_bets,
                     ["bet_id", "version", "created_at", "game_id", "casino_id", "bet_size", "bet_eur", "win_eur",
                      "status", "free_spins"])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from betwatch.plans import activity, rollups, volume
-from betwatch.sources.storage import job_dir
 
 
 def _rows(df):
@@ -12,7 +11,7 @@ def _rows(df):
 
 def test_detectors_on_the_stored_rollup(spark, sf001):
     rollups.minute_rollup(spark, sf001)
-    path = f"{job_dir(spark, 'minute_rollup')}/table"
+    path = rollups.rollup_path(spark, "minute_rollup", sf001)
     assert _rows(volume.volume_ratio_report(spark, sf001, rollup_path=path)) == _rows(
         volume.volume_ratio_report(spark, sf001))
     assert _rows(volume.volume_drop_rollup(spark, sf001, as_of="2025-06-09T12:02:00", rollup_path=path)) == _rows(
@@ -22,7 +21,7 @@ def test_detectors_on_the_stored_rollup(spark, sf001):
 
 def test_stored_rollup_read_prunes_days(spark, sf001):
     rollups.minute_rollup(spark, sf001)
-    path = f"{job_dir(spark, 'minute_rollup')}/table"
+    path = rollups.rollup_path(spark, "minute_rollup", sf001)
     plan = volume.volume_drop_rollup(spark, sf001, rollup_path=path)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
 
@@ -30,8 +29,8 @@ def test_stored_rollup_read_prunes_days(spark, sf001):
 def test_inactive_game_on_both_rollups(spark, sf001):
     rollups.minute_rollup(spark, sf001)
     rollups.daily_rollup(spark, sf001)
-    minute = f"{job_dir(spark, 'minute_rollup')}/table"
-    daily = f"{job_dir(spark, 'daily_rollup')}/table"
+    minute = rollups.rollup_path(spark, "minute_rollup", sf001)
+    daily = rollups.rollup_path(spark, "daily_rollup", sf001)
     got = _rows(activity.inactive_game(spark, sf001, rollup_path=minute, daily_path=daily))
     assert got == _rows(activity.inactive_game(spark, sf001))
 
@@ -40,5 +39,5 @@ def test_payout_on_stored_player_buckets(spark, sf001):
     from betwatch.plans import payout
 
     rollups.player_bucket_rollup(spark, sf001)
-    path = f"{job_dir(spark, 'player_bucket_rollup')}/table"
+    path = rollups.rollup_path(spark, "player_bucket_rollup", sf001)
     assert _rows(payout.rtp_report(spark, sf001, buckets_path=path)) == _rows(payout.rtp_report(spark, sf001))
