@@ -14,12 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from betwatch.llm.text import IS_BLANK, encoded, hash_runs, hash_words, lowered, map_batches, mixed
+from betwatch.llm.text import IS_BLANK, encoded, hash_runs, hash_words, join_keys, lowered, map_batches, mixed, pinned, stored
 
 #: Words on either side among which a cut has the lowest rank.
 CUT_REACH = 4
 #: Repeated text of fewer words is boilerplate, not a passage.
 PASSAGE_WORDS = 24
+#: Repeated runs with their first occurrence that may be broadcast.
+BROADCAST_FIRSTS = 200_000
 
 IS_CLOSING = np.isin(np.arange(256), list(b"*%&$#)]}\"'"))
 IS_STOP = np.isin(np.arange(256), list(b".!?"))
@@ -84,8 +86,8 @@ def _runs(least: int) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
         columns = [starts[first] - begins, ends[end - 1] - begins, first - offsets[text], end - offsets[text]]
         digests = [hash_runs(h, first, end).view(np.int64) for h in (hashes, mixed(~hashes))]
         return pa.RecordBatch.from_arrays(
-            [batch["id"].take(pa.array(text)), *[pa.array(x.astype(np.int32)) for x in columns], *map(pa.array, digests)],
-            ["id", "start", "end", "word", "word_end", "high", "low"],
+            [*(batch[c].take(pa.array(text)) for c in ("id", "text_key")), *[pa.array(x.astype(np.int32)) for x in columns], *map(pa.array, digests)],
+            ["id", "text_key", "start", "end", "word", "word_end", "high", "low"],
         )
 
     return run
@@ -100,23 +102,32 @@ def repeated_passages(
     ``passage_words`` words or more that equal earlier ones are found; those
     that touch or overlap are one passage, and the first occurrence of each
     unit stays. Returns one row per passage: the id, ``start`` and ``end``
-    (characters of the original text), ``n_words``, and ``kept_id`` and
-    ``kept_start`` of the text that its beginning repeats. Null and empty
-    texts and rows without an id have no passages. Other columns are ignored.
+    (characters of the original text), ``n_words``, ``kept_id`` and
+    ``kept_start`` of the text that its beginning repeats, and ``text_key``, a
+    hash of the text, which tells apart texts that share an id. Null and empty
+    texts and rows without an id have no passages. Repeated rows (equal id and
+    text) count as one text and have the same passages. Other columns are
+    ignored.
     """
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
-    runs = map_batches(texts, _runs(passage_words), "id long, start int, end int, word int, word_end int, high long, low long")
-    equal = Window.partitionBy("high", "low").orderBy("id", "start").rowsBetween(Window.unboundedPreceding, 0)
+    texts = docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("body")
+    )
+    runs = stored(
+        map_batches(texts, _runs(passage_words), "id long, text_key long, start int, end int, word int, word_end int, high long, low long"),
+        "passages",
+    )
+    place = F.struct("id", "text_key", "start")
+    firsts = runs.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("final")).where("first != final")
     later = (
-        runs.withColumn("first", F.first(F.struct("id", "start")).over(equal))
-        .where("id != first.id or start != first.start").drop("high", "low")
+        join_keys(runs, pinned(firsts.select("high", "low", "first")), ["high", "low"], "inner", BROADCAST_FIRSTS)
+        .where(place != F.col("first")).drop("high", "low").distinct()
     )
-    in_text = Window.partitionBy("id").orderBy("word", "word_end")
+    in_text = Window.partitionBy("id", "text_key").orderBy("word", "word_end")
     covered = F.max("word_end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     return (
         later.withColumn("apart", F.coalesce(F.col("word") > covered, F.lit(True)).cast("int"))
         .withColumn("passage", F.sum("apart").over(in_text))
-        .groupBy("id", "passage")
+        .groupBy("id", "text_key", "passage")
         .agg(
             F.min("start").alias("start"), F.max("end").alias("end"),
             (F.max("word_end") - F.min("word")).cast("long").alias("n_words"),
@@ -124,23 +135,21 @@ def repeated_passages(
         )
         .select(
             F.col("id").alias(id_col), "start", "end", "n_words",
-            F.col("source.first.id").alias("kept_id"), F.col("source.first.start").alias("kept_start"),
+            F.col("source.first.id").alias("kept_id"), F.col("source.first.start").alias("kept_start"), "text_key",
         )
     )
 
 
 def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the characters of ``passages`` (id, ``start``, ``end``) cut
-    from their texts; texts without passages stay as they are."""
-    cuts = passages.groupBy(F.col(id_col).alias("cut_id")).agg(
-        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("cut_spans")
+    """``docs`` with the characters of ``passages`` (from :func:`repeated_passages`)
+    cut from their texts; texts without passages stay as they are."""
+    cuts = passages.groupBy(F.struct(F.col(id_col).alias("id"), "text_key").alias("at")).agg(
+        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")
     )
-    whole = F.col(text_col)
-    starts = F.expr("concat(array(0), transform(cut_spans, s -> s.end))")
-    ends = F.concat(F.expr("transform(cut_spans, s -> s.start)"), F.array(F.length(whole)))
+    rows = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key")).alias("at"), F.struct("*").alias("doc"))
+    whole = F.col("doc")[text_col]
+    starts = F.expr("concat(array(0), transform(spans, s -> s.end))")
+    ends = F.concat(F.expr("transform(spans, s -> s.start)"), F.array(F.length(whole)))
     kept = F.transform(F.arrays_zip(starts.alias("s"), ends.alias("e")), lambda x: F.substring(whole, x["s"] + 1, x["e"] - x["s"]))
-    text = F.when(F.col("cut_spans").isNull(), whole).otherwise(F.array_join(kept, ""))
-    return (
-        docs.join(cuts, F.col(id_col) == F.col("cut_id"), "left")
-        .withColumn(text_col, text).select(*docs.columns)
-    )
+    text = F.when(F.col("spans").isNull(), whole).otherwise(F.array_join(kept, ""))
+    return rows.join(cuts, "at", "left").select(*[text.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns])

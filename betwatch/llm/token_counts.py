@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from betwatch.llm.text import map_batches
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space of this length and more is encoded apart, as the pattern's search is too deep for it.
+LONG_SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 _encodings: dict[int, tiktoken.Encoding] = {}
 
 
@@ -24,15 +27,27 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return _encodings[key]
 
 
+def count_tokens(encoding: tiktoken.Encoding, text: str) -> int:
+    """Tokens of a text. The split pattern leaves the last character of white
+    space to the word after it, so the rest of a long run is a piece of its own."""
+    total, at = 0, 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        piece = text[space.start() : end].encode("utf-8")
+        total += len(encoding.encode_ordinary(text[at : space.start()])) + len(encoding._encode_single_piece(piece))
+        at = end
+    return total + len(encoding.encode_ordinary(text[at:]))
+
+
 def text_lengths(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokens of each whole text (``n_tokens``); null texts have none."""
     with open(rank_file, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encode = _encoding(ranks.value).encode_ordinary
+        encoding = _encoding(ranks.value)
         return pa.RecordBatch.from_arrays(
-            [batch["id"], pa.array([len(encode(t or "")) for t in batch["body"].to_pylist()], pa.int64())],
+            [batch["id"], pa.array([count_tokens(encoding, t or "") for t in batch["body"].to_pylist()], pa.int64())],
             ["id", "n_tokens"],
         )
 
