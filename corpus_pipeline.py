@@ -8,6 +8,7 @@ numbers tell apart rows without an id and rows that share one.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from collections.abc import Callable
 
@@ -25,7 +26,7 @@ from betwatch.sources.storage import job_dir
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a distinct ``row_key`` per row: the id, or a number above all ids if it is null or repeated."""
+    """``docs`` with a distinct ``row_key`` per row: the id, or an unused number if it is null or repeated."""
     shared = pinned(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id"))
     if shared.isEmpty():
         return docs.withColumn("row_key", F.col("doc_id"))
@@ -33,12 +34,14 @@ def keyed(docs: DataFrame) -> DataFrame:
     placed = docs.select("*", place.alias("place"))
     ids = placed.select("doc_id", "place")
     unclear = ids.where("doc_id is null").union(join_keys(ids, shared.where("doc_id is not null"), "doc_id").select("doc_id", "place"))
-    numbers = pinned(unclear.select("place", F.monotonically_increasing_id().alias("number")))
-    # The number holds a partition and a row in it; taking turns among the partitions leaves no wide gaps.
-    part, row = F.shiftright("number", 33), F.col("number").bitwiseAND(F.lit((1 << 33) - 1))
-    parts = numbers.agg(F.max(part)).first()[0] + 1
-    above = (docs.agg(F.max("doc_id")).first()[0] or 0) + 1
-    keys = numbers.select("place", (F.lit(above) + row * parts + part).alias("new_key"))
+    for seed in itertools.count():
+        # Mostly above the ids, so that of equal texts one with an id stays.
+        key = F.xxhash64("place", F.lit(seed)).bitwiseAND(F.lit((1 << 63) - 1))
+        keys = pinned(unclear.select("place", key.alias("new_key")))
+        used = docs.select(F.col("doc_id").alias("new_key")).where("new_key is not null")
+        twice = keys.groupBy("new_key").count().where("count > 1")
+        if twice.isEmpty() and join_keys(used, keys.select("new_key"), "new_key").isEmpty():
+            break
     return join_keys(placed, keys, "place", "left").select(*docs.columns, F.coalesce("new_key", "doc_id").alias("row_key"))
 
 
