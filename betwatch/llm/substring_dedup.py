@@ -14,14 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from betwatch.llm.text import IS_BLANK, encoded, hash_runs, hash_words, join_keys, lowered, map_batches, mixed, pinned, stored
+from betwatch.llm.text import IS_BLANK, encoded, hash_runs, hash_words, lowered, map_batches, mixed, pinned
 
 #: Words on either side among which a cut has the lowest rank.
 CUT_REACH = 4
 #: Repeated text of fewer words is boilerplate, not a passage.
 PASSAGE_WORDS = 24
-#: Repeated runs with their first occurrence that may be broadcast.
-BROADCAST_FIRSTS = 200_000
+#: Share of the texts in which the most frequent runs are sought, and how many of them there can be.
+HOT_SAMPLE = 0.02
+HOT_RUNS = 5000
 
 IS_CLOSING = np.isin(np.arange(256), list(b"*%&$#)]}\"'"))
 IS_STOP = np.isin(np.arange(256), list(b".!?"))
@@ -112,15 +113,21 @@ def repeated_passages(
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("body")
     )
-    runs = stored(
-        map_batches(texts, _runs(passage_words), "id long, text_key long, start int, end int, word int, word_end int, high long, low long"),
-        "passages",
-    )
+    schema = "id long, text_key long, start int, end int, word int, word_end int, high long, low long"
+    runs = map_batches(texts, _runs(passage_words), schema)
     place = F.struct("id", "text_key", "start")
-    firsts = runs.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("final")).where("first != final")
+
+    # Runs that hold a large share of all rows get their first occurrence from an aggregate and are dealt over many tasks.
+    sample = pinned(map_batches(texts.sample(HOT_SAMPLE, seed=1), _runs(passage_words), schema).select("high", "low"))
+    often = max(100, sample.count() // HOT_RUNS)
+    hot = pinned(sample.groupBy("high", "low").count().where(F.col("count") >= often).select("high", "low"))
+    hot_first = pinned(runs.join(F.broadcast(hot), ["high", "low"]).groupBy("high", "low").agg(F.min(place).alias("hot_first")))
+    share = F.when(F.col("hot_first").isNotNull(), F.pmod(F.xxhash64("text_key", "start"), F.lit(1024)))
+    equal = Window.partitionBy("high", "low", share).orderBy("id", "text_key", "start").rowsBetween(Window.unboundedPreceding, 0)
     later = (
-        join_keys(runs, pinned(firsts.select("high", "low", "first")), ["high", "low"], "inner", BROADCAST_FIRSTS)
-        .where(place != F.col("first")).drop("high", "low").distinct()
+        runs.join(F.broadcast(hot_first), ["high", "low"], "left")
+        .withColumn("first", F.coalesce("hot_first", F.first(place).over(equal)))
+        .where(place != F.col("first")).drop("high", "low", "hot_first")
     )
     in_text = Window.partitionBy("id", "text_key").orderBy("word", "word_end")
     covered = F.max("word_end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
