@@ -94,6 +94,19 @@ def _runs(least: int) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
     return run
 
 
+def _first_runs(least: int, high: np.ndarray, low: np.ndarray) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """Only the first of each run with one of the digests (``high``, ``low``) in a batch."""
+    runs = _runs(least)
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = runs(batch).to_pandas()
+        found = found[found["high"].isin(high) & found["low"].isin(low)]
+        first = found.sort_values(["id", "text_key", "start"]).drop_duplicates(["high", "low"])
+        return pa.RecordBatch.from_pandas(first, preserve_index=False)
+
+    return run
+
+
 def repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", passage_words: int = PASSAGE_WORDS
 ) -> DataFrame:
@@ -120,8 +133,10 @@ def repeated_passages(
     # Runs that hold a large share of all rows get their first occurrence from an aggregate and are dealt over many tasks.
     sample = pinned(map_batches(texts.sample(HOT_SAMPLE, seed=1), _runs(passage_words), schema).select("high", "low"))
     often = max(100, sample.count() // HOT_RUNS)
-    hot = pinned(sample.groupBy("high", "low").count().where(F.col("count") >= often).select("high", "low"))
-    hot_first = pinned(runs.join(F.broadcast(hot), ["high", "low"]).groupBy("high", "low").agg(F.min(place).alias("hot_first")))
+    hot = sample.groupBy("high", "low").count().where(F.col("count") >= often).select("high", "low").collect()
+    digests = [np.array([r[i] for r in hot], np.int64) for i in (0, 1)]
+    firsts = map_batches(texts if hot else texts.limit(0), _first_runs(passage_words, *digests), schema)
+    hot_first = pinned(firsts.groupBy("high", "low").agg(F.min(place).alias("hot_first")))
     share = F.when(F.col("hot_first").isNotNull(), F.pmod(F.xxhash64("text_key", "start"), F.lit(1024)))
     equal = Window.partitionBy("high", "low", share).orderBy("id", "text_key", "start").rowsBetween(Window.unboundedPreceding, 0)
     later = (

@@ -8,6 +8,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from betwatch.llm import substring_dedup
 from betwatch.llm.substring_dedup import repeated_passages, without_passages
 from betwatch.llm.token_counts import count_tokens, text_lengths
 
@@ -29,8 +30,10 @@ def test_passages_of_texts_that_share_an_id(spark):
     assert cut.columns == docs.columns
 
 
-def test_one_passage_of_many_texts_is_kept_once(spark):
+@pytest.mark.parametrize("share", [0.02, 0.9])
+def test_one_passage_of_many_texts_is_kept_once(spark, monkeypatch, share):
     passage = prose(3, 60)
+    monkeypatch.setattr(substring_dedup, "HOT_SAMPLE", share)  # with 0.9, it is found to be frequent
     docs = spark.createDataFrame([(i, prose(i + 10, 30) + "\n" + passage) for i in range(200)], SCHEMA)
     found = repeated_passages(docs).collect()
     assert sorted(r.doc_id for r in found) == list(range(1, 200))
