@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from betwatch.config import (
@@ -118,23 +118,29 @@ def latest_versions(feed: DataFrame, keys: Sequence[str] = ("game_type", "bet_id
     return latest.select(*keys, "_v.*")
 
 
+def is_settled_real_money() -> Column:
+    """Status COMPLETED or FINALIZED and ``free_spins`` NULL, '' or '0'."""
+    return F.col("status").isin(list(SETTLED_STATUSES)) & (
+        F.col("free_spins").isNull() | F.col("free_spins").isin(list(REAL_MONEY_FREE_SPINS))
+    )
+
+
+def exclude_play(rows: DataFrame, casinos: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Drop rows of current test casinos and of current play-money currencies."""
+    fun = fun_currency_symbols(currencies).withColumnRenamed("symbol", "currency")
+    return exclude_test_casinos(rows, casinos).join(fun, "currency", "left_anti")
+
+
 def settled_real_money(bets: DataFrame, casinos: DataFrame, currencies: DataFrame) -> DataFrame:
     """Settled, real-money bets outside test casinos.
 
-    Status COMPLETED or FINALIZED; ``free_spins`` NULL, '' or '0'; the casino
-    is not a current test casino and the currency is not a current play-money
-    symbol. Apply it to the newest version of each bet, so status and flags
-    are those of the winning version. NULL casino and player become ''.
+    Apply it to the newest version of each bet, so status and flags are those
+    of the winning version. NULL casino and player become ''.
     """
-    kept = bets.where(
-        F.col("status").isin(list(SETTLED_STATUSES))
-        & (F.col("free_spins").isNull() | F.col("free_spins").isin(list(REAL_MONEY_FREE_SPINS)))
-    ).withColumn("casino_id", F.coalesce(F.col("casino_id"), F.lit(""))).withColumn(
-        "player_id", F.coalesce(F.col("player_id"), F.lit(""))
-    )
-    kept = exclude_test_casinos(kept, casinos)
-    fun = fun_currency_symbols(currencies).withColumnRenamed("symbol", "currency")
-    return kept.join(fun, "currency", "left_anti")
+    kept = bets.where(is_settled_real_money()).withColumn(
+        "casino_id", F.coalesce(F.col("casino_id"), F.lit(""))
+    ).withColumn("player_id", F.coalesce(F.col("player_id"), F.lit("")))
+    return exclude_play(kept, casinos, currencies)
 
 
 def with_game_name(df: DataFrame, names: DataFrame, col: str = "game_id") -> DataFrame:

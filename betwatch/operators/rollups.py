@@ -241,3 +241,51 @@ def daily_rollup(feed: DataFrame, casinos: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(is_settled(), F.coalesce("win_eur", F.lit(0).cast("decimal(18,4)")))), zero)
         .alias("win_eur"),
     )
+
+
+BUCKET_KEY = ["bucket", "game_id", "casino_id", "player_id"]
+DAILY_KEY = ["day", "game_type", "game_id", "is_test", "is_promo"]
+
+
+def bucket_contribution(bucket_seconds: int = 900) -> dict[str, Column]:
+    """What a settled real-money bet adds to the player buckets."""
+    return {
+        "bucket": floor_to("created_at", bucket_seconds),
+        "game_id": F.col("game_id"),
+        "casino_id": F.coalesce("casino_id", F.lit("")),
+        "player_id": F.coalesce("player_id", F.lit("")),
+        "currency": F.col("currency"),
+        "bet_eur": F.col("bet_eur"),
+        "win_eur": F.col("win_eur"),
+    }
+
+
+def daily_contribution() -> dict[str, Column]:
+    """What a placed bet adds to the daily rollup: its money only once settled."""
+    return {
+        "day": utc_date("created_at"),
+        "game_type": F.col("game_type"),
+        "game_id": F.col("game_id"),
+        "casino_id": F.col("casino_id"),
+        "is_promo": is_promo(),
+        "bet_eur": F.when(is_settled(), F.col("bet_eur")),
+        "win_eur": F.when(is_settled(), F.col("win_eur")),
+    }
+
+
+def sum_changes(changes: DataFrame, key: Sequence[str], count: str) -> DataFrame:
+    """Signed bets and money per ``key``. A key whose changes cancel out stays
+    out, unless money remains."""
+    zero = F.lit(0).cast("decimal(18,4)")
+    sums = changes.groupBy(*key).agg(
+        F.sum("sign").alias(count),
+        *[F.sum(F.when(F.col("sign") > 0, F.coalesce(c, zero)).otherwise(-F.coalesce(c, zero))).cast("decimal(28,4)")
+          .alias(c) for c in ("bet_eur", "win_eur")],
+    )
+    return sums.where((F.col(count) != 0) | (F.col("bet_eur") != 0) | (F.col("win_eur") != 0))
+
+
+def merge_changes(changes: DataFrame, key: Sequence[str], count: str) -> DataFrame:
+    """Totals per ``key`` of summed changes; a key without bets is gone."""
+    sums = changes.groupBy(*key).agg(*[F.sum(c).alias(c) for c in ("bet_eur", "win_eur", count)])
+    return sums.where(F.col(count) != 0)

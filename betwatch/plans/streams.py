@@ -53,8 +53,8 @@ def stream_missing_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     home = stream_home(spark, "stream_missing_rate", data_dir)
     J.stream_missing_rate(_feeds(spark, data_dir, "feed_type"), t.casinos, t.currencies, t.games,
-                          f"{home}/table", f"{home}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{home}/table")
+                          home).awaitTermination()
+    return J.read_missing_rate(spark, home, ended=True)
 
 
 def stream_ingest_bet_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,18 +67,17 @@ def stream_ingest_bet_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bet_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per bet, its newest version, kept current from the streams."""
     home = stream_home(spark, "stream_bet_state_merge", data_dir)
-    J.stream_bet_state(_feeds(spark, data_dir), f"{home}/log", f"{home}/state",
-                       f"{home}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{home}/state").select("game_type", *I.BET_COLUMNS)
+    J.stream_bet_state(_feeds(spark, data_dir), f"{home}/table", f"{home}/checkpoint").awaitTermination()
+    return J.read_bet_state(spark, f"{home}/table")
 
 
 def stream_player_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settled real-money player buckets kept current from the slot stream."""
     t = Tables(spark, data_dir)
     home = stream_home(spark, "stream_player_buckets", data_dir)
-    J.stream_player_buckets(sample_stream(spark, data_dir, "slot_actions"), t.casinos, t.currencies,
-                            f"{home}/log", f"{home}/buckets", f"{home}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{home}/buckets").select(
+    J.stream_player_buckets(sample_stream(spark, data_dir, "slot_actions"), f"{home}/table",
+                            f"{home}/checkpoint").awaitTermination()
+    return J.read_player_buckets(spark, f"{home}/table", t.casinos, t.currencies).select(
         "bucket", "game_id", "casino_id", "player_id",
         F.col("bet_eur").cast("decimal(28,4)"), F.col("win_eur").cast("decimal(28,4)"), "actions",
     )
@@ -88,9 +87,8 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bet and money rollup kept current from both streams."""
     t = Tables(spark, data_dir)
     home = stream_home(spark, "stream_daily_rollup", data_dir)
-    J.stream_daily_rollup(_feeds(spark, data_dir), t.casinos, f"{home}/log", f"{home}/daily",
-                          f"{home}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{home}/daily").select(
+    J.stream_daily_rollup(_feeds(spark, data_dir), f"{home}/table", f"{home}/checkpoint").awaitTermination()
+    return J.read_daily_rollup(spark, f"{home}/table", t.casinos).select(
         "day", "game_type", "game_id", "is_test", "is_promo", "bets",
         F.col("bet_eur").cast("decimal(28,4)"), F.col("win_eur").cast("decimal(28,4)"),
     )

@@ -1,5 +1,5 @@
 """The per-minute quality stream equals the batch checks on the rows that
-arrived in time, for every minute it closed."""
+arrived in time."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from betwatch.plans import streams
 from betwatch.sources.tables import Tables
 
 
-def test_stream_matches_batch_on_closed_minutes(spark, sf001):
+def test_stream_matches_batch(spark, sf001):
     got = {(r.minute, r.feed_type, r.field): r.null_pct for r in streams.stream_missing_rate(spark, sf001).collect()}
     t = Tables(spark, sf001)
     feed = bet_feed(t.slot_actions, t.live_bets, tag="feed_type").withColumn(
@@ -20,8 +20,4 @@ def test_stream_matches_batch_on_closed_minutes(spark, sf001):
     rows = exclude_test_casinos(in_time, t.casinos)
     flagged = quality_flags(rows, t.casinos, t.currencies, t.games)
     want = {(r.minute, r.feed_type, r.field): r.null_pct for r in missing_rates(flagged, ["minute", "feed_type"]).collect()}
-    assert got and set(got) <= set(want)
-    assert all(got[k] == want[k] for k in got)
-    # Only the last minutes, which no later arrival closed, are missing.
-    last = max(k[0] for k in want)
-    assert all((last - k[0]).total_seconds() <= 180 for k in set(want) - set(got))
+    assert got and got == want
