@@ -8,12 +8,14 @@ on the same source resumes from its checkpoint and changes nothing.
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from betwatch.config import DEFAULT_AS_OF, VolumeRule
+from betwatch.functions.expr import as_utc
 from betwatch.sources import ingest as I
 from betwatch.sources.tables import Tables
 from betwatch.streaming import alert_state as S
@@ -104,19 +106,25 @@ def stream_alert_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.read_states(spark, home).select("rule_name", "labels", "eval_ts", "state", "value")
 
 
-
-def stream_volume_drop(spark: SparkSession, data_dir: str, excluded_games: tuple[str, ...] = ()) -> DataFrame:
+def stream_volume_drop(spark: SparkSession, data_dir: str, start: datetime | str | None = None,
+                       end: datetime | str | None = None, excluded_games: tuple[str, ...] = ()) -> DataFrame:
     """The rollup volume alert evaluated every 5 minutes by a stream over both
     feeds, on the data that had arrived by each tick.
 
-    Ticks cover the span of the feed's creation times.
+    Ticks lie in ``[start, end)``, by default the span of the feed's creation
+    times.
     """
     t = Tables(spark, data_dir)
     span = tagged_feeds(t.slot_actions, t.live_bets).agg(
-        F.min(F.unix_micros("created_at")).alias("lo"), F.max(F.unix_micros("created_at")).alias("hi")
+        F.min(F.unix_seconds("created_at")).alias("lo"), F.max(F.unix_seconds("created_at")).alias("hi")
     ).first()
-    first_tick, end_tick = span.lo // 300_000_000, span.hi // 300_000_000 + 1
-    home = stream_home(spark, "stream_volume_drop", data_dir, sorted(excluded_games))
-    V.stream_volume_monitor(_feeds(spark, data_dir), t.casinos, t.game_names, home, first_tick, end_tick,
-                            VolumeRule(excluded_games=tuple(excluded_games))).awaitTermination()
-    return V.read_results(spark, home)
+    if span.lo is None:
+        return spark.createDataFrame([], V.RESULT_SCHEMA)
+    first = span.lo // V.TICK_S if start is None else math.ceil(as_utc(start).timestamp() / V.TICK_S)
+    stop = span.hi // V.TICK_S + 1 if end is None else math.ceil(as_utc(end).timestamp() / V.TICK_S)
+    rule = VolumeRule(excluded_games=tuple(excluded_games))
+    home = stream_home(spark, "stream_volume_drop", data_dir, start, end, sorted(excluded_games))
+    V.stream_volume_monitor(_feeds(spark, data_dir), t.casinos, t.game_names, home, first, stop,
+                            rule).awaitTermination()
+    return V.read_results(spark, home).unionByName(
+        V.open_ticks(spark, t.casinos, t.game_names, home, first, stop, rule))

@@ -8,6 +8,9 @@ a failure sees the same progress.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,3 +38,16 @@ class FeedProgress:
         """Progress after the last micro-batch."""
         rows = spark.read.schema(f"{SCHEMA}, batch long").parquet(self.path)
         return dict(rows.groupBy("feed").agg(F.max("read_to")).collect())
+
+
+def read_by_all(read_to: dict[str, int], feeds: Sequence[str], patience: timedelta | None = None) -> int | None:
+    """Arrival time up to which every one of ``feeds`` has been read, None if
+    one has brought nothing yet. With ``patience``, a feed further than that
+    behind the newest arrival counts as silent and holds nothing back."""
+    if not read_to:
+        return None
+    times = [read_to.get(feed) for feed in feeds]
+    if patience is not None:
+        silent = max(read_to.values()) - int(patience.total_seconds() * 1_000_000)
+        times = [silent if at is None else max(at, silent) for at in times]
+    return None if None in times else min(times)

@@ -3,19 +3,20 @@
 Each micro-batch appends its placed rows to a minute rollup that also keys
 rows by their arrival tick (so a bet's first arrival is known), then
 evaluates every 5-minute tick that has closed since the previous batch: a
-tick ``T`` is closed once a row that arrived after ``T`` has been seen, so
-all rows that had arrived by ``T`` are in. The evaluation counts only bets
+tick ``T`` is closed once each feed has brought a row that arrived after
+``T``, so all rows that had arrived by ``T`` are in, also those of a feed that
+is read later than the other. The evaluation counts only bets
 that had arrived by each tick (difference arrays over the ticks, see
 ``operators.backtest.arrival_series``) and appends one result per tick.
 
-Progress (last evaluated tick, newest arrival seen) is versioned by
-micro-batch like the alert states, so a replayed batch recomputes the same
-ticks instead of skipping or repeating any.
+Progress is stored by micro-batch (see ``streaming.progress``), so a replayed
+batch recomputes the same ticks instead of skipping or repeating any.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from betwatch.config import TOTAL_GAME_TYPE, VolumeRule
+from betwatch.config import LIVE, SLOT, TOTAL_GAME_TYPE, VolumeRule
 from betwatch.functions.expr import minute_of, number_label, ts_sql, utc_date
 from betwatch.operators.backtest import arrival_series
 from betwatch.operators.feed import exclude_test_casinos, placed_bets, with_game_name
 from betwatch.operators.volume import score_volume
+from betwatch.streaming.progress import FeedProgress, read_by_all
 
 TICK_S = 300
-PROGRESS_SCHEMA = T.StructType(
-    [T.StructField("last_tick", T.LongType()), T.StructField("max_synced_us", T.LongType())]
-)
 RESULT_SCHEMA = T.StructType(
     [
         T.StructField("tick", T.TimestampType()),
@@ -54,13 +53,10 @@ def _write(df: DataFrame, path: str, partition: list[str]) -> None:
     )
 
 
-def _progress(spark: SparkSession, path: str, batch_id: int) -> tuple[int | None, int | None]:
-    try:
-        versions = spark.read.parquet(path).where(F.col("batch") < batch_id)
-        row = versions.orderBy(F.col("batch").desc()).select("last_tick", "max_synced_us").first()
-    except AnalysisException:
-        row = None
-    return (row[0], row[1]) if row else (None, None)
+def _last_closed(read_to: dict[str, int], feeds: Sequence[str], patience: timedelta | None) -> int | None:
+    """The newest tick by which all rows of all feeds are in."""
+    seen = read_by_all(read_to, feeds, patience)
+    return None if seen is None else -(-seen // (TICK_S * 1_000_000)) - 1
 
 
 def arrival_rollup(batch: DataFrame) -> DataFrame:
@@ -98,37 +94,31 @@ def evaluate_ticks(spark: SparkSession, state: DataFrame, casinos: DataFrame, na
     )
 
 
-def stream_volume_monitor(feed: DataFrame, casinos: DataFrame, names: DataFrame, home: str,
-                          first_tick: int | None = None, end_tick: int | None = None,
-                          rule: VolumeRule = VolumeRule(), available_now: bool = True) -> StreamingQuery:
-    """Start the monitor over a stream of both feeds (tagged ``game_type``).
+def stream_volume_monitor(feed: DataFrame, casinos: DataFrame, names: DataFrame, home: str, first_tick: int,
+                          end_tick: int | None = None, rule: VolumeRule = VolumeRule(),
+                          feeds: Sequence[str] = (SLOT, LIVE), patience: timedelta | None = None,
+                          available_now: bool = True) -> StreamingQuery:
+    """Start the monitor over a stream of ``feeds`` (tagged ``game_type``).
 
     Ticks are multiples of 5 minutes since the epoch (indexes ``k``);
     ``first_tick`` and ``end_tick`` bound them to ``[first_tick, end_tick)``.
+    A monitor of live feeds needs ``patience``: how long one feed may bring
+    nothing before ticks are evaluated without it. Without it, ticks wait.
     State, progress, results and the checkpoint live below ``home``.
     """
-    state, progress, out = f"{home}/state", f"{home}/progress", f"{home}/out"
+    progress = FeedProgress(f"{home}/progress")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _write(arrival_rollup(batch).withColumn("batch", F.lit(int(batch_id))), state, ["day", "batch"])
-        done, seen = _progress(spark, progress, batch_id)
-        newest = batch.agg(F.max(F.unix_micros("synced_at"))).first()[0]
-        if newest is not None and (seen is None or newest > seen):
-            seen = newest
-        if seen is None:
+        _write(arrival_rollup(batch).withColumn("batch", F.lit(int(batch_id))), f"{home}/state", ["day", "batch"])
+        done, closed = [_last_closed(read_to, feeds, patience) for read_to in progress.advance(batch, batch_id)]
+        lo = first_tick if done is None else max(first_tick, done + 1)
+        if closed is None:
             return
-        closed = -(-seen // (TICK_S * 1_000_000)) - 1
-        lo = done + 1 if done is not None else first_tick
-        if lo is None:
-            lo = spark.read.parquet(state).agg(F.min(F.unix_seconds("minute"))).first()[0] // TICK_S
         hi = closed if end_tick is None else min(closed, end_tick - 1)
         if lo <= hi:
-            res = evaluate_ticks(spark, spark.read.parquet(state), casinos, names, lo, hi, rule)
-            _write(res.withColumn("batch", F.lit(int(batch_id))), out, ["batch"])
-            done = hi
-        spark.createDataFrame([(done, seen)], PROGRESS_SCHEMA).withColumn("batch", F.lit(int(batch_id))).write.mode(
-            "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(progress)
+            res = evaluate_ticks(spark, spark.read.parquet(f"{home}/state"), casinos, names, lo, hi, rule)
+            _write(res.withColumn("batch", F.lit(int(batch_id))), f"{home}/out", ["batch"])
 
     w = feed.writeStream.option("checkpointLocation", f"{home}/checkpoint")
     if available_now:
@@ -136,6 +126,18 @@ def stream_volume_monitor(feed: DataFrame, casinos: DataFrame, names: DataFrame,
     return w.foreachBatch(write).start()
 
 
+def open_ticks(spark: SparkSession, casinos: DataFrame, names: DataFrame, home: str, first_tick: int, end_tick: int,
+               rule: VolumeRule = VolumeRule(), feeds: Sequence[str] = (SLOT, LIVE),
+               patience: timedelta | None = None) -> DataFrame:
+    """Alert rows of the ticks before ``end_tick`` that still wait for rows,
+    once the feeds have ended and none will come."""
+    done = _last_closed(FeedProgress(f"{home}/progress").latest(spark), feeds, patience)
+    lo = first_tick if done is None else max(first_tick, done + 1)
+    if lo >= end_tick:
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    return evaluate_ticks(spark, spark.read.parquet(f"{home}/state"), casinos, names, lo, end_tick - 1, rule)
+
+
 def read_results(spark: SparkSession, home: str) -> DataFrame:
     """Every tick's alert rows emitted so far."""
     try:

@@ -102,9 +102,54 @@ def test_stream_monitor_equals_the_arrival_replay(spark, folder):
     start, end = ts("2024-01-29T09:30:00"), ts("2024-01-29T13:00:00")
     first, stop = int(start.timestamp()) // 300, int(end.timestamp()) // 300
     V.stream_volume_monitor(stream, casinos_df(spark), names_df(spark, [("dipper", "Dipper")]), f"{home}/mon",
-                            first, stop).awaitTermination()
+                            first, stop, feeds=["slot"]).awaitTermination()
     got = _rows(V.read_results(spark, f"{home}/mon"), ["tick", "game_type", "game_id", "pct_of_baseline"])
     want = _rows(history.volume_arrival_replay(spark, folder, start, end),
                  ["tick", "game_type", "game_id", "pct_of_baseline"])
     assert got == want and len(got) > 0
     assert spark.read.parquet(f"{home}/mon/out").select("batch").distinct().count() >= 2
+
+
+def test_stream_monitor_waits_for_the_feed_that_is_read_later(spark, folder):
+    import tempfile
+
+    from betwatch.sources.tables import BET_SCHEMA
+    from betwatch.streaming import volume_monitor as V
+    from betwatch.streaming.sources import table_stream, tagged_feeds
+
+    # The live feed is a copy of the slot feed with ids of its own, and starts to be read one file later.
+    home = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    slots = spark.read.parquet(f"{folder}/slot_actions.parquet")
+    live = slots.withColumn("game_id", F.concat(F.lit("live_"), "game_id"))
+    cut = F.lit(ts("2024-01-29T12:10:00"))
+    early, late = F.col("synced_at") < cut, F.col("synced_at") >= cut
+    for name, parts in {"slots": [slots.where(early), slots.where(late)],
+                        "live": [live.limit(0), live.where(early), live.where(late)]}.items():
+        for i, part in enumerate(parts):
+            part.coalesce(1).write.parquet(f"{home}/{name}/part{i}")
+    tables = {"slot_actions": slots, "live_bets": live, "casinos": casinos_df(spark),
+              "game_names": names_df(spark, [("dipper", "Dipper")])}
+    both = write_tables(f"{home}/tables", **tables)
+    stream = tagged_feeds(*[table_stream(spark, f"{home}/{n}/*", BET_SCHEMA, max_files_per_trigger=1)
+                            for n in ("slots", "live")])
+    start, end = ts("2024-01-29T11:30:00"), ts("2024-01-29T13:00:00")
+    first, stop = int(start.timestamp()) // 300, int(end.timestamp()) // 300
+    args = tables["casinos"], tables["game_names"], f"{home}/monitor", first, stop
+    V.stream_volume_monitor(stream, *args).awaitTermination()
+    cols = ["tick", "game_type", "game_id", "pct_of_baseline"]
+    got = V.read_results(spark, f"{home}/monitor").unionByName(V.open_ticks(spark, *args))
+    want = _rows(history.volume_arrival_replay(spark, both, start, end), cols)
+    assert _rows(got, cols) == want and {r[1] for r in want} >= {"slot", "live"}
+
+
+def test_a_silent_feed_holds_ticks_back_for_a_limited_time():
+    from datetime import timedelta
+
+    from betwatch.streaming.progress import read_by_all
+
+    hour = 3_600_000_000
+    both = ["slot", "live"]
+    assert read_by_all({}, both) is None and read_by_all({"slot": 5 * hour}, both) is None
+    assert read_by_all({"slot": 5 * hour, "live": hour}, both) == hour
+    assert read_by_all({"slot": 5 * hour, "live": hour}, both, timedelta(hours=1)) == 4 * hour
+    assert read_by_all({"slot": 5 * hour}, both, timedelta(hours=1)) == 4 * hour
