@@ -1,42 +1,34 @@
 """Alert states maintained incrementally from streams of results and ticks.
 
-Each micro-batch appends its result rows and evaluation ticks to an input
-log, settles the ticks it brought (a tick is settled once its evaluation row
-has arrived), and advances every instance from its last stored state over
-those ticks only. The per-instance state table is versioned by micro-batch:
-batch ``n`` reads the newest version written before ``n`` and writes
-version ``n``, so replaying a batch recomputes the same version instead of
-advancing any instance twice.
+Each micro-batch appends its result rows and evaluation ticks to a log. For
+every rule that it touches, it goes back to the earliest tick that got a row
+and evaluates the rule from there on. It starts from the states at the tick
+before, which the output holds for every tick. Results that come in order cost
+their own ticks only, and late ones lead to the same states as if they had come
+in time.
+
+The output is written by micro-batch, and ``rewinds`` notes from which tick on
+a batch replaces what earlier ones wrote. That note is written last: until then
+readers see the states before the batch, and a batch that runs again replaces
+its own rows instead of advancing any instance twice.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from betwatch.functions.expr import utc_date
 from betwatch.operators import alerts as A
 from betwatch.sources.tables import LABELS
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("rule_name", T.StringType()),
-        T.StructField("instance", T.StringType()),
-        T.StructField("labels", LABELS),
-        T.StructField("eval_ts", T.TimestampType()),
-        T.StructField("b", T.BooleanType()),
-        T.StructField("run_start", T.TimestampType()),
-        T.StructField("firing", T.BooleanType()),
-        T.StructField("state", T.StringType()),
-        T.StructField("last_value", T.DoubleType()),
-    ]
-)
-PROGRESS_SCHEMA = T.StructType(
-    [T.StructField("rule_name", T.StringType()), T.StructField("settled_ts", T.TimestampType())]
-)
+LOG = ("rule_name string, eval_ts timestamp, row_no int, labels map<string,string>, value double, failed boolean, "
+       "kind string, day date, batch long")
+STATES = ("rule_name string, instance string, labels map<string,string>, eval_ts timestamp, state string, "
+          "prev_state string, value double, last_value double, b boolean, run_start timestamp, firing boolean, "
+          "day date, batch long")
+REWINDS = "rule_name string, from_ts timestamp, batch long"
 
 
 def evaluation_stream(rule_rows: DataFrame, rule_evals: DataFrame) -> DataFrame:
@@ -52,62 +44,59 @@ def evaluation_stream(rule_rows: DataFrame, rule_evals: DataFrame) -> DataFrame:
     return rows.unionByName(ticks)
 
 
-def _latest_version(spark: SparkSession, path: str, before: int, schema: T.StructType) -> DataFrame:
-    try:
-        versions = spark.read.parquet(path).where(F.col("batch") < before)
-        last = versions.agg(F.max("batch")).first()[0]
-    except AnalysisException:
-        last = None
-    if last is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).where(F.col("batch") == last).drop("batch")
-
-
-def _write_version(df: DataFrame, path: str, batch_id: int) -> None:
+def _write(df: DataFrame, path: str, batch_id: int, partition: list[str]) -> None:
     (
         df.withColumn("batch", F.lit(int(batch_id)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
+        .partitionBy(*partition, "batch")
         .parquet(path)
     )
 
 
+def _current(spark: SparkSession, home: str, before: int | None = None) -> DataFrame:
+    """State rows that no later micro-batch replaced, as of batch ``before``."""
+    states = spark.read.schema(STATES).parquet(f"{home}/out")
+    rewinds = spark.read.schema(REWINDS).parquet(f"{home}/rewinds")
+    if before is not None:
+        states, rewinds = states.where(F.col("batch") < before), rewinds.where(F.col("batch") < before)
+    later = Window.partitionBy("rule_name").orderBy("batch").rowsBetween(1, Window.unboundedFollowing)
+    valid = rewinds.select("rule_name", "batch", F.min("from_ts").over(later).alias("until_ts"))
+    rows = states.join(valid, ["rule_name", "batch"])
+    return rows.where(F.col("until_ts").isNull() | (F.col("eval_ts") < F.col("until_ts"))).drop("until_ts")
+
+
+def _seeds(spark: SparkSession, home: str, ticks: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
+    """State of every instance at the last tick before its rule was touched."""
+    if batch_id == 0:
+        return spark.createDataFrame([], STATES)
+    last = ticks.join(touched, "rule_name").where(F.col("eval_ts") < F.col("from_ts"))
+    last = last.groupBy("rule_name").agg(F.max("eval_ts").alias("eval_ts")).withColumn("day", utc_date("eval_ts"))
+    return _current(spark, home, batch_id).join(last, ["rule_name", "eval_ts", "day"], "left_semi")
+
+
 def advance(spark: SparkSession, home: str, alert_rules: DataFrame, batch: DataFrame, batch_id: int) -> None:
     """Process one micro-batch of results and ticks."""
-    log, states, progress, out = f"{home}/log", f"{home}/states", f"{home}/progress", f"{home}/out"
-    rows = batch.withColumn("day", utc_date("eval_ts")).withColumn("batch", F.lit(int(batch_id)))
-    (
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day", "batch").parquet(log)
-    )
-    seeds = _latest_version(spark, states, batch_id, STATE_SCHEMA)
-    settled = _latest_version(spark, progress, batch_id, PROGRESS_SCHEMA)
-
-    # Ticks settled by this batch: evaluation rows after the rule's progress.
-    new_ticks = A.evaluation_ticks(rows.where(F.col("kind") == "tick"))
-    new_ticks = new_ticks.join(settled, "rule_name", "left").where(
-        F.col("settled_ts").isNull() | (F.col("eval_ts") > F.col("settled_ts"))
-    ).drop("settled_ts")
-    first_day = new_ticks.agg(F.min(utc_date("eval_ts"))).first()[0]
-    if first_day is None:
-        _write_version(seeds, states, batch_id)
-        _write_version(settled, progress, batch_id)
-        return
-
-    # Result rows of the new ticks, wherever in the log they arrived.
-    logged = spark.read.parquet(log).where((F.col("day") >= F.lit(first_day)) & (F.col("kind") == "row"))
-    logged = logged.join(new_ticks.select("rule_name", "eval_ts"), ["rule_name", "eval_ts"], "left_semi")
-    conditions = A.alert_conditions(A.alert_instances(logged, alert_rules), alert_rules)
-
-    # Known instances over all new ticks of their rule; new ones from their first breach.
+    _write(batch.withColumn("day", utc_date("eval_ts")), f"{home}/log", batch_id, ["kind", "day"])
+    log = spark.read.schema(LOG).parquet(f"{home}/log").where(F.col("batch") <= batch_id)
+    touched = log.where(F.col("batch") == batch_id).groupBy("rule_name").agg(F.min("eval_ts").alias("from_ts"))
+    first_day = touched.agg(F.min(utc_date("from_ts"))).first()[0]
+
+    ticks = A.evaluation_ticks(log.where(F.col("kind") == "tick"))
+    seeds = _seeds(spark, home, ticks, touched, batch_id)
+    again = ticks.join(touched, "rule_name").where(F.col("eval_ts") >= F.col("from_ts")).drop("from_ts")
+    results = log.where((F.col("kind") == "row") & (F.col("day") >= F.lit(first_day)))
+    results = results.join(again, ["rule_name", "eval_ts"], "left_semi")
+    conditions = A.alert_conditions(A.alert_instances(results, alert_rules), alert_rules)
+
+    # Known instances over all these ticks of their rule; new ones from their first breach.
     known = seeds.select("rule_name", "instance", "labels", F.lit(None).cast("timestamp").alias("first_ts"))
     fresh = conditions.where(F.col("breach")).join(seeds.select("rule_name", "instance"),
                                                    ["rule_name", "instance"], "left_anti")
     fresh = fresh.groupBy("rule_name", "instance").agg(F.min("eval_ts").alias("first_ts"),
                                                        F.first("labels").alias("labels"))
     instances = known.unionByName(fresh.select("rule_name", "instance", "labels", "first_ts"))
-    grid = instances.join(new_ticks, "rule_name").where(
+    grid = instances.join(again, "rule_name").where(
         F.col("first_ts").isNull() | (F.col("eval_ts") >= F.col("first_ts"))
     )
     grid = grid.join(conditions.select("rule_name", "instance", "eval_ts", "value", "breach"),
@@ -124,19 +113,8 @@ def advance(spark: SparkSession, home: str, alert_rules: DataFrame, batch: DataF
         F.col("state").alias("_seed_state"), F.col("last_value").alias("_seed_value"),
     )
     advanced = A.alert_states(grid.unionByName(seed_rows, allowMissingColumns=True), alert_rules)
-    _write_version(advanced, out, batch_id)
-    emitted = spark.read.parquet(out).where(F.col("batch") == batch_id).drop("batch")
-
-    # New state: the last tick of every advanced instance, else the old seed.
-    last = emitted.groupBy("rule_name", "instance").agg(F.max("eval_ts").alias("eval_ts"))
-    newest = emitted.join(last, ["rule_name", "instance", "eval_ts"], "left_semi").select(
-        "rule_name", "instance", "labels", "eval_ts", "b", "run_start", "firing", "state", "last_value"
-    )
-    kept = seeds.join(newest.select("rule_name", "instance"), ["rule_name", "instance"], "left_anti")
-    _write_version(kept.unionByName(newest), states, batch_id)
-    ticks_done = new_ticks.groupBy("rule_name").agg(F.max("eval_ts").alias("settled_ts"))
-    _write_version(settled.join(ticks_done.select("rule_name"), "rule_name", "left_anti").unionByName(ticks_done),
-                   progress, batch_id)
+    _write(advanced.withColumn("day", utc_date("eval_ts")), f"{home}/out", batch_id, ["day"])
+    _write(touched, f"{home}/rewinds", batch_id, [])
 
 
 def stream_alert_states(results: DataFrame, alert_rules: DataFrame, home: str,
@@ -153,7 +131,7 @@ def stream_alert_states(results: DataFrame, alert_rules: DataFrame, home: str,
 
 
 def read_states(spark: SparkSession, home: str) -> DataFrame:
-    """Every state row emitted so far."""
-    return spark.read.parquet(f"{home}/out").select(
+    """The state of every instance at every settled tick."""
+    return _current(spark, home).select(
         "rule_name", "instance", "labels", "eval_ts", "state", "prev_state", "value", "last_value"
     )
