@@ -46,10 +46,10 @@ def with_total(counts: DataFrame, key: Sequence[str], value_cols: Sequence[str])
 
 
 def volume_series(bucket_counts: DataFrame, first_tick: Column, last_tick: Column,
-                  rule: VolumeRule = VolumeRule()) -> DataFrame:
-    """Current and baseline counts per game at every quarter-hour tick.
+                  rule: VolumeRule = VolumeRule(), key: Sequence[str] = GAME) -> DataFrame:
+    """Current and baseline counts per ``key`` (a game) at every quarter-hour tick.
 
-    ``bucket_counts``: ``game_type, game_id, b, n`` with ``b`` the quarter
+    ``bucket_counts``: the ``key``, ``b`` and ``n``, with ``b`` the quarter
     index and ``n`` its count. A tick ``e`` (end of quarter ``e - 1``) has
     ``cur = n[e-1]`` and ``base = sum(n[e-101 .. e-6])``: the 24 h ending
     one hour before the current quarter. Ticks run from ``first_tick`` to
@@ -59,19 +59,19 @@ def volume_series(bucket_counts: DataFrame, first_tick: Column, last_tick: Colum
     q = int(rule.bucket.total_seconds())
     gap = int(rule.gap.total_seconds()) // q
     span = int(rule.baseline_span.total_seconds()) // q
-    games = bucket_counts.select(*GAME).distinct()
-    ticks = games.select(*GAME, F.explode(F.sequence(first_tick, last_tick)).alias("b")).withColumn(
+    games = bucket_counts.select(*key).distinct()
+    ticks = games.select(*key, F.explode(F.sequence(first_tick, last_tick)).alias("b")).withColumn(
         "n", F.lit(0).cast("long")
     ).withColumn("tick", F.lit(True))
-    events = bucket_counts.select(*GAME, "b", F.col("n").cast("long"), F.lit(False).alias("tick"))
+    events = bucket_counts.select(*key, "b", F.col("n").cast("long"), F.lit(False).alias("tick"))
     rows = ticks.unionByName(events)
-    w = Window.partitionBy(*GAME).orderBy("b")
+    w = Window.partitionBy(*key).orderBy("b")
     cur = F.sum("n").over(w.rangeBetween(-1, -1))
     base = F.sum("n").over(w.rangeBetween(-(span + gap + 1), -(gap + 2)))
-    out = rows.select(*GAME, "b", "tick", F.coalesce(cur, F.lit(0)).alias("cur_bets"),
+    out = rows.select(*key, "b", "tick", F.coalesce(cur, F.lit(0)).alias("cur_bets"),
                       F.coalesce(base, F.lit(0)).alias("base_bets"))
     out = out.where(F.col("tick") & ((F.col("cur_bets") > 0) | (F.col("base_bets") > 0)))
-    return out.select(*GAME, index_time("b", q).alias("tick_end"), F.col("cur_bets").cast("long"),
+    return out.select(*key, index_time("b", q).alias("tick_end"), F.col("cur_bets").cast("long"),
                       F.col("base_bets").cast("long"))
 
 

@@ -18,9 +18,11 @@ from betwatch.functions.expr import as_utc, half_even_ratio, in_period, number_l
 from betwatch.operators import backtest as B
 from betwatch.operators.feed import bet_feed, exclude_games, exclude_test_casinos, is_placed, placed_bets, with_game_name
 from betwatch.operators.quality import with_test_flag
-from betwatch.operators.rtp import settled_bets
+from betwatch.operators.rollups import minute_rollup, rollup_bet_rows
+from betwatch.operators.rtp import settled_bets, tier_sql, winners_to_clear
 from betwatch.operators.volume import score_volume
-from betwatch.sources.storage import ensure_checkpoint_dir
+from betwatch.plans.rollups import write_rollup
+from betwatch.sources.storage import ensure_checkpoint_dir, job_dir
 from betwatch.sources.tables import PEAK_FEEDS, Tables
 
 TICK_S = 300
@@ -99,14 +101,24 @@ def _tick_bounds(feed: DataFrame, start, end) -> tuple[Column, Column]:
             span.select("hi").scalar() if end is None else F.unix_micros(F.lit(as_utc(end))))
 
 
-def volume_tick_scores(counts: DataFrame, start: Column, end: Column, rule: VolumeRule, tick_s: int = TICK_S) -> DataFrame:
-    """The volume rule at every tick ``k`` of the period, for every game and
-    the platform total, from distinct bets per quarter hour."""
+def _volume_quarters(counts: DataFrame, start: Column, end: Column, rule: VolumeRule,
+                     key: Sequence[str] = B.GAME) -> DataFrame:
+    """Current and baseline bets at every quarter hour that a tick of the period uses."""
     quarter = B.QUARTER_S * 1_000_000
     first, last = F.floor(start / quarter) - 1, F.floor(end / quarter)
-    scored = score_volume(B.volume_series(counts, first, F.greatest(first, last), rule), rule)
+    return B.volume_series(counts, first, F.greatest(first, last), rule, key)
+
+
+def _at_volume_ticks(quarters: DataFrame, start: Column, end: Column, rule: VolumeRule, tick_s: int = TICK_S) -> DataFrame:
     lag = int(rule.lag.total_seconds()) * 1_000_000
-    return B.at_ticks(scored, F.unix_micros("tick_end") + lag, start, end, tick_s, B.QUARTER_S)
+    return B.at_ticks(quarters, F.unix_micros("tick_end") + lag, start, end, tick_s, B.QUARTER_S)
+
+
+def volume_tick_scores(counts: DataFrame, start: Column, end: Column, rule: VolumeRule, tick_s: int = TICK_S) -> DataFrame:
+    """The volume rule at every tick ``k`` of the period, for every game and
+    the platform total, from distinct bets per quarter hour."""
+    scored = score_volume(_volume_quarters(counts, start, end, rule), rule)
+    return _at_volume_ticks(scored, start, end, rule, tick_s)
 
 
 def monitored_breaches(scored: DataFrame, rule: VolumeRule) -> DataFrame:
@@ -132,6 +144,33 @@ def volume_alert_replay(spark: SparkSession, data_dir: str, start: datetime | st
                          F.min("pct").alias("min_pct"), origin_us=first)
 
 
+def casino_outages(spark: SparkSession, data_dir: str, start: datetime | str | None = None,
+                   end: datetime | str | None = None, pending_s: int = 3600,
+                   feeds: dict[str, str] = PEAK_FEEDS) -> DataFrame:
+    """When a single casino's integration went down: its bets over all games
+    stayed below a quarter of their average of the previous day for an hour.
+
+    Evaluated every 5 minutes from ``start``, with the windows and gates of the
+    volume rule. The feeds are reduced to a minute rollup, which is stored below
+    the shared folder; all counts come from it.
+    """
+    t = Tables(spark, data_dir, **feeds)
+    rule = VolumeRule()
+    path = f"{job_dir(spark, 'casino_outages', data_dir, start, end, feeds)}/minute_rollup"
+    write_rollup(minute_rollup(_reaching(t, start, end)), path)
+    first, last = _tick_bounds(_raw(t), start, end)
+    bets = exclude_test_casinos(rollup_bet_rows(spark.read.parquet(path)), t.casinos)
+    counts = bets.groupBy("casino_id", B.bucket_index("created_at", B.QUARTER_S).alias("b")).agg(
+        F.count_distinct("game_type", "bet_id").alias("n"))
+    quarters = _volume_quarters(counts, first, last, rule, ["casino_id"]).where(
+        F.col("base_bets") >= rule.min_baseline * rule.baseline_buckets)
+    pct = F.col("cur_bets") * (100.0 * rule.baseline_buckets) / F.col("base_bets")
+    down = quarters.withColumn("pct", pct).where(F.col("pct") < rule.game_threshold_pct)
+    last_tick = F.ceil((last - first) / (TICK_S * 1_000_000)) - 1
+    return B.replay_runs(_at_volume_ticks(down, first, last, rule), TICK_S, pending_s, last_tick,
+                         F.min("pct").alias("min_pct"), ["casino_id"], first)
+
+
 def volume_arrival_replay(spark: SparkSession, data_dir: str, start: datetime | str | None = None,
                           end: datetime | str | None = None, excluded_games: tuple[str, ...] = ()) -> DataFrame:
     """The rollup volume alert every 5 minutes on the bets that had arrived by
@@ -211,17 +250,31 @@ def payout_tick_scores(quarters: DataFrame, start: Column, end: Column, rule: Rt
     return B.at_ticks(scored, F.col("e") * quarter, start, end, tick_s, B.QUARTER_S)
 
 
-def _payout_ticks(t: Tables, start, end, rule: RtpRule) -> tuple[DataFrame, Column, Column]:
-    """Scores of all game windows that pass their gates, at every tick ``k``;
-    and the bounds of the period. All windows end on quarter hours, so each
-    quarter is scored once and serves the ticks that fall into it."""
+def _player_quarters(t: Tables, start, end, rule: RtpRule) -> tuple[DataFrame, Column, Column]:
+    """The players' totals per quarter hour that the payout rule looks at in a
+    period, and the bounds of the period. All windows end on quarter hours, so
+    each quarter is scored once and serves the ticks that fall into it."""
     feed = bet_feed(t.slot_actions, t.live_bets, PAYOUT_COLUMNS)
     ensure_checkpoint_dir(t.spark)
     reach = rule.bucket + timedelta(hours=max(tier.hours for tier in rule.tiers))
     rows = feed.where(in_period("created_at", None if start is None else as_utc(start) - reach, end))
     quarters = B.player_buckets(settled_bets(rows, t.casinos, t.currencies), B.QUARTER_S).checkpoint()
-    start, end = _tick_bounds(feed, start, end)
-    return payout_tick_scores(quarters, start, end, rule), start, end
+    return quarters, *_tick_bounds(feed, start, end)
+
+
+def _payout_alerts(quarters: DataFrame, start: Column, end: Column, rule: RtpRule) -> DataFrame:
+    """Payout alerts that fired, with the highest payout of each and when it was first seen."""
+    ticks = payout_tick_scores(quarters, start, end, rule)
+    hits = ticks.where(F.col("ex_units") > F.col("threshold") * 10000).select(
+        "game_type", "game_id", "window", half_even_ratio("raw_units", "10000", 2).alias("pct"), "k"
+    )
+    last_tick = F.ceil((end - start) / (TICK_S * 1_000_000)) - 1
+    worst = F.max(F.struct("pct", (-F.col("k")).alias("earliest"))).alias("worst")
+    runs = B.replay_runs(hits, TICK_S, 900, last_tick, worst, ["game_type", "game_id", "window"], start)
+    return runs.select(
+        *[c for c in runs.columns if c != "worst"], F.col("worst.pct").alias("max_rtp_pct"),
+        F.timestamp_micros(start - F.col("worst.earliest") * (TICK_S * 1_000_000)).alias("worst_at"),
+    )
 
 
 def rtp_alert_replay(spark: SparkSession, data_dir: str, start: datetime | str | None = None,
@@ -230,13 +283,38 @@ def rtp_alert_replay(spark: SparkSession, data_dir: str, start: datetime | str |
     15-minute pending time, evaluated every 5 minutes from ``start``.
     ``feeds`` names the stored feeds, by default those of the recorded busy
     period."""
-    ticks, start, end = _payout_ticks(Tables(spark, data_dir, **feeds), start, end, RtpRule())
-    hits = ticks.where(F.col("ex_units") > F.col("threshold") * 10000).select(
-        "game_type", "game_id", "window", half_even_ratio("raw_units", "10000", 2).alias("pct"), "k"
+    rule = RtpRule()
+    return _payout_alerts(*_player_quarters(Tables(spark, data_dir, **feeds), start, end, rule), rule).drop("worst_at")
+
+
+def rtp_alert_triage(spark: SparkSession, data_dir: str, feeds: dict[str, str] = PEAK_FEEDS) -> DataFrame:
+    """Whether a few lucky players, one casino or the game itself caused each
+    payout alert that fired.
+
+    Looks at the alert's window when its payout was highest: how many winners,
+    largest first, it takes to explain the payout, which casino lost most, and
+    what the game paid at all other casinos.
+    """
+    rule = RtpRule()
+    quarters, start, end = _player_quarters(Tables(spark, data_dir, **feeds), None, None, rule)
+    alert = ["game_type", "game_id", "window", "first_breach", "worst_at"]
+    last = B.bucket_index("worst_at", B.QUARTER_S) - 1
+    length = F.expr(tier_sql(rule, lambda tier: str(tier.hours * 3600 // B.QUARTER_S)))
+    looked_at = _payout_alerts(quarters, start, end, rule).select(*alert, F.explode(F.sequence(last - length + 1, last)).alias("h"))
+    players = quarters.join(looked_at, ["game_type", "game_id", "h"]).groupBy(*alert, "casino_id", "player_id").agg(
+        F.sum("bet_eur").alias("bet_eur"), F.sum("win_eur").alias("win_eur")).checkpoint()
+
+    casinos = players.groupBy(*alert, "casino_id").agg(
+        F.sum("bet_eur").alias("bet_eur"), F.sum("win_eur").alias("win_eur"),
+        F.count_if(F.col("bet_eur") > 0).alias("players"), F.count_if(F.col("win_eur") > F.col("bet_eur")).alias("winners"),
     )
-    last_tick = F.ceil((end - start) / (TICK_S * 1_000_000)) - 1
-    return B.replay_runs(hits, TICK_S, 900, last_tick, F.max("pct").alias("max_rtp_pct"),
-                         ["game_type", "game_id", "window"], start)
+    games = casinos.groupBy(*alert).agg(
+        *[F.sum(c).alias(c) for c in ("bet_eur", "win_eur", "players", "winners")],
+        F.min(F.struct((F.col("bet_eur") - F.col("win_eur")).alias("kept"), "casino_id", "bet_eur", "win_eur")).alias("worst"),
+    )
+    elsewhere = "100 * CAST(win_eur - worst.win_eur AS DOUBLE) / CAST(nullif(bet_eur - worst.bet_eur, 0) AS DOUBLE)"
+    return games.join(winners_to_clear(players, games, alert, rule), alert).select(
+        *alert, "players", "winners", "winners_to_clear", "worst.casino_id", F.expr(elsewhere).alias("rtp_ex_casino_pct"))
 
 
 def alert_limit_tuning(spark: SparkSession, data_dir: str, start: datetime | str | None = None,
@@ -250,7 +328,8 @@ def alert_limit_tuning(spark: SparkSession, data_dir: str, start: datetime | str
     """
     t = Tables(spark, data_dir, **feeds)
     rtp, volume = RtpRule(), VolumeRule()
-    payout, first, last = _payout_ticks(t, start, end, rtp)
+    quarters, first, last = _player_quarters(t, start, end, rtp)
+    payout = payout_tick_scores(quarters, first, last, rtp)
     counts = distinct_quarter_counts(_monitored(t, start, end))
     drops = volume_tick_scores(counts, first, last, volume).where("passes_gate")
 
