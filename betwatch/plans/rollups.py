@@ -5,16 +5,19 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from betwatch.config import DEFAULT_AS_OF
-from betwatch.functions.expr import hour_of, utc_date
-from betwatch.operators.feed import bet_feed
+from betwatch.functions.expr import floor_time, hour_of, utc_date
+from betwatch.operators.feed import TimeRange, bet_feed
 from betwatch.operators import rollups as R
 from betwatch.sources.storage import job_dir
 from betwatch.sources.tables import Tables
 
+STORED = ("minute timestamp, game_type string, game_id string, casino_id string, bet_ids array<string>, bets long, "
+          "first_at timestamp, day date")
 ROLLUP_COLUMNS = ["minute", "game_type", "game_id", "casino_id", "bets", "day"]
 FEED_COLUMNS = ["bet_id", "created_at", "synced_at", "game_id", "casino_id", "bet_size"]
 
@@ -37,6 +40,34 @@ def write_rollup(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
+def _files_state(spark: SparkSession, *paths: str) -> str:
+    """Number, size and last change of the files below ``paths``; their contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return str(tuple(files.agg(F.count("path"), F.sum("length"), F.unix_micros(F.max("modificationTime"))).first()))
+
+
+def kept_rollup(t: Tables, span: TimeRange) -> DataFrame:
+    """The minute rollup of the days that ``span`` touches. It is stored below
+    the shared folder by the first job that needs it and built anew only when
+    the feeds' files have changed."""
+    feeds = [t.path("slot_actions"), t.path("live_bets")]
+    days = TimeRange(floor_time(span.start, timedelta(days=1)), floor_time(span.end, timedelta(days=1)) + timedelta(days=1))
+    home = job_dir(t.spark, "kept_rollup", feeds, days.start, days.end)
+    state = _files_state(t.spark, *feeds)
+    try:
+        kept = [r["state"] for r in t.spark.read.schema("state string").parquet(f"{home}/built_from").collect()]
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        kept = []
+    if kept != [state]:
+        feed = bet_feed(t.slot_actions, t.live_bets, FEED_COLUMNS)
+        write_rollup(R.minute_rollup(feed.where(days.contains("created_at"))), f"{home}/table")
+        built_from = t.spark.createDataFrame([(state,)], "state string")
+        built_from.write.mode("overwrite").parquet(f"{home}/built_from")
+    return t.spark.read.schema(STORED).parquet(f"{home}/table")
+
+
 def minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate-proof bets per minute x feed x game x casino, stored with the
     exact id set of every row."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from betwatch.config import DEFAULT_AS_OF, VolumeRule
 from betwatch.operators.feed import bet_feed
-from betwatch.operators.rollups import minute_rollup, minute_rollup_sketch, stored_rollup
+from betwatch.operators.rollups import minute_rollup_sketch, stored_rollup
 from betwatch.operators.volume import (
     volume_alert,
     volume_counts_raw,
@@ -19,6 +19,7 @@ from betwatch.operators.volume import (
     volume_report,
     volume_windows,
 )
+from betwatch.plans.rollups import kept_rollup
 from betwatch.sources.storage import job_dir
 from betwatch.sources.tables import Tables
 
@@ -42,28 +43,27 @@ def volume_drop_raw(spark: SparkSession, data_dir: str, as_of: datetime | str =
     return volume_alert(counts, t.game_names, rule)
 
 
-def _rollup(spark: SparkSession, t: Tables, span, rollup_path: str | None) -> DataFrame:
-    """The exact minute rollup over ``span``: read from the stored table when
-    ``rollup_path`` is given (what a deployment does: the stream keeps it
-    current and a detector reads a day or two of it), else built from the
-    feed rows of the span."""
-    if rollup_path:
-        return stored_rollup(spark.read.parquet(rollup_path), span)
-    return minute_rollup(_feed(t).where(span.contains("created_at")))
+def _rollup(t: Tables, span, rollup_path: str | None) -> DataFrame:
+    """The exact minute rollup over ``span``: the stored table at
+    ``rollup_path``, which a stream or nightly loads keep current, or else the
+    one kept for the feeds' files."""
+    stored = t.spark.read.parquet(rollup_path) if rollup_path else kept_rollup(t, span)
+    return stored_rollup(stored, span)
 
 
 def volume_drop_rollup(spark: SparkSession, data_dir: str, as_of: datetime | str = DEFAULT_AS_OF,
                        excluded_games: tuple[str, ...] = (), rollup_path: str | None = None) -> DataFrame:
     """The volume rule on the exact minute rollup: a bet counts once.
 
-    The rollup covers the span of both windows; the alert reads only its
-    merged id sets. ``rollup_path`` names a stored minute rollup (as written
-    by the minute-rollup jobs) to read instead of building it.
+    The alert reads only the id sets of a stored rollup. ``rollup_path`` names
+    one that is kept current as bets arrive (see the minute-rollup jobs).
+    Without it, that of the days in question is stored first, and again
+    whenever the feeds' files have changed.
     """
     t = Tables(spark, data_dir)
     rule = VolumeRule(excluded_games=tuple(excluded_games))
     w = volume_windows(as_of, rule)
-    rollup = _rollup(spark, t, w.span, rollup_path)
+    rollup = _rollup(t, w.span, rollup_path)
     counts = volume_counts_rollup(rollup, t.casinos, w)
     return volume_alert(counts, t.game_names, rule)
 
@@ -95,6 +95,6 @@ def volume_ratio_report(spark: SparkSession, data_dir: str, as_of: datetime | st
     t = Tables(spark, data_dir)
     rule = VolumeRule()
     w = volume_windows(as_of, rule)
-    rollup = _rollup(spark, t, w.span, rollup_path)
+    rollup = _rollup(t, w.span, rollup_path)
     counts = volume_counts_rollup(rollup, t.casinos, w)
     return volume_report(counts, t.game_names, rule)
