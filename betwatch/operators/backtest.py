@@ -38,11 +38,14 @@ def index_time(idx: str | Column, seconds: int) -> Column:
 
 
 def with_total(counts: DataFrame, key: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
-    """Add the platform-total series: per ``key`` sums over all games."""
-    total = counts.groupBy(*key).agg(*[F.sum(c).cast("long").alias(c) for c in value_cols])
-    total = total.select(F.lit(TOTAL_GAME_TYPE).alias("game_type"), F.lit(TOTAL_GAME_ID).alias("game_id"), *key,
-                         *value_cols)
-    return counts.select(*GAME, *key, *value_cols).unionByName(total)
+    """Add the platform-total series: per ``key`` sums over all games.
+
+    Each row is added to its game and to the total in one aggregation, so
+    ``counts`` is computed once.
+    """
+    total = F.struct(F.lit(TOTAL_GAME_TYPE).alias("game_type"), F.lit(TOTAL_GAME_ID).alias("game_id"), *key, *value_cols)
+    both = counts.select(F.inline(F.array(F.struct(*GAME, *key, *value_cols), total)))
+    return both.groupBy(*GAME, *key).agg(*[F.sum(c).cast("long").alias(c) for c in value_cols])
 
 
 def volume_series(bucket_counts: DataFrame, first_tick: Column, last_tick: Column,

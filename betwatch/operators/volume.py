@@ -24,7 +24,6 @@ from betwatch.config import TOTAL_GAME_ID, TOTAL_GAME_TYPE, VolumeRule
 from betwatch.functions.expr import half_even_ratio, number_label
 from betwatch.operators.feed import (
     TimeRange,
-    exclude_games,
     exclude_test_casinos,
     placed_bets,
     trailing_window,
@@ -96,16 +95,13 @@ def volume_counts_sketch(rollup: DataFrame, casinos: DataFrame, w: VolumeWindows
 def with_platform_total(counts: DataFrame) -> DataFrame:
     """Per-game counts plus an ``('all', 'ALL_GAMES')`` row summing every game.
 
-    The total is aggregated from the per-game rows, which are few; Spark
-    reuses the per-game exchange, so the feed is still scanned once.
+    Every game's row is added to its own sum and to the total in one more
+    aggregation over a row per game, so the bets are read and counted once.
     """
-    total = counts.agg(
-        F.sum("cur_bets").cast("long").alias("cur_bets"), F.sum("base_bets").cast("long").alias("base_bets")
-    ).where(F.col("base_bets").isNotNull())
-    total = total.select(
-        F.lit(TOTAL_GAME_TYPE).alias("game_type"), F.lit(TOTAL_GAME_ID).alias("game_id"), "cur_bets", "base_bets"
-    )
-    return counts.select(*GAME_KEY, "cur_bets", "base_bets").unionByName(total)
+    sums = ["cur_bets", "base_bets"]
+    total = F.struct(F.lit(TOTAL_GAME_TYPE).alias("game_type"), F.lit(TOTAL_GAME_ID).alias("game_id"), *sums)
+    both = counts.select(F.inline(F.array(F.struct(*GAME_KEY, *sums), total)))
+    return both.groupBy(*GAME_KEY).agg(*[F.sum(c).cast("long").alias(c) for c in sums])
 
 
 def score_volume(counts: DataFrame, rule: VolumeRule = VolumeRule()) -> DataFrame:
@@ -133,6 +129,17 @@ def score_volume(counts: DataFrame, rule: VolumeRule = VolumeRule()) -> DataFram
     )
 
 
+def monitored_breaches(scored: DataFrame, rule: VolumeRule = VolumeRule()) -> DataFrame:
+    """Breaches of the platform total and of games that are not excluded.
+
+    One filter for both: with a branch each, Spark would count the bets again
+    for every branch."""
+    breaches = scored.where("breach")
+    if not rule.excluded_games:
+        return breaches
+    return breaches.where((F.col("game_type") == TOTAL_GAME_TYPE) | ~F.col("game_id").isin(list(rule.excluded_games)))
+
+
 def volume_alert(counts: DataFrame, names: DataFrame, rule: VolumeRule = VolumeRule(),
                  limit: int | None = None) -> DataFrame:
     """The volume alert result: breaching games and total, lowest first.
@@ -141,9 +148,7 @@ def volume_alert(counts: DataFrame, names: DataFrame, rule: VolumeRule = VolumeR
     broken by ``game_type, game_id``. ``limit`` defaults to the rule's 500;
     pass 0 for no cap.
     """
-    scored = score_volume(with_platform_total(counts), rule)
-    details = exclude_games(scored.where(F.col("game_type") != TOTAL_GAME_TYPE), rule.excluded_games)
-    hits = details.unionByName(scored.where(F.col("game_type") == TOTAL_GAME_TYPE)).where(F.col("breach"))
+    hits = monitored_breaches(score_volume(with_platform_total(counts), rule), rule)
     out = with_game_name(hits, names).select(
         "game_id",
         "game_name",

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from betwatch.config import TOTAL_GAME_TYPE, RtpRule, VolumeRule
 from betwatch.functions.expr import as_utc, half_even_ratio, in_period, number_label
 from betwatch.operators import backtest as B
-from betwatch.operators.feed import bet_feed, exclude_games, exclude_test_casinos, is_placed, placed_bets, with_game_name
+from betwatch.operators.feed import bet_feed, exclude_test_casinos, is_placed, placed_bets, with_game_name
 from betwatch.operators.quality import with_test_flag
 from betwatch.operators.rollups import minute_rollup, rollup_bet_rows
 from betwatch.operators.rtp import settled_bets, tier_sql, winners_to_clear
-from betwatch.operators.volume import score_volume
+from betwatch.operators.volume import monitored_breaches, score_volume
 from betwatch.plans.rollups import write_rollup
 from betwatch.sources.storage import ensure_checkpoint_dir, job_dir
 from betwatch.sources.tables import PEAK_FEEDS, Tables
@@ -121,13 +121,6 @@ def volume_tick_scores(counts: DataFrame, start: Column, end: Column, rule: Volu
     return _at_volume_ticks(scored, start, end, rule, tick_s)
 
 
-def monitored_breaches(scored: DataFrame, rule: VolumeRule) -> DataFrame:
-    """Breaches of the platform total and of games that are not excluded."""
-    total = F.col("game_type") == TOTAL_GAME_TYPE
-    breaches = scored.where("breach")
-    return exclude_games(breaches.where(~total), rule.excluded_games).unionByName(breaches.where(total))
-
-
 def volume_alert_replay(spark: SparkSession, data_dir: str, start: datetime | str | None = None,
                         end: datetime | str | None = None, excluded_games: tuple[str, ...] = (),
                         feeds: dict[str, str] | None = None) -> DataFrame:
@@ -188,12 +181,7 @@ def volume_arrival_replay(spark: SparkSession, data_dir: str, start: datetime |
     )
     k_first, k_last = _bounds(_raw(t), start, end, TICK_S, False)
     series = B.arrival_series(bets, k_first, k_last, TICK_S, rule)
-    scored = score_volume(series, rule).where(F.col("breach"))
-    if rule.excluded_games:
-        scored = scored.where(
-            (F.col("game_type") == TOTAL_GAME_TYPE) | ~F.col("game_id").isin(list(rule.excluded_games))
-        )
-    out = with_game_name(scored, t.game_names)
+    out = with_game_name(monitored_breaches(score_volume(series, rule), rule), t.game_names)
     return out.select(
         "tick", "game_id", "game_name", "game_type",
         number_label(F.col("threshold")).alias("threshold_pct"), "pct_of_baseline",

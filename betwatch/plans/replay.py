@@ -21,8 +21,9 @@ from betwatch.operators.inactivity import inactive_games, silent_ticks
 from betwatch.operators.quality import missing_rates, quality_flags
 from betwatch.operators.rollups import minute_rollup, rollup_bet_rows
 from betwatch.operators.rtp import settled_bets
+from betwatch.operators.volume import monitored_breaches
 from betwatch.plans.alerting import Evaluation, evaluate_alerts
-from betwatch.plans.history import distinct_quarter_counts, monitored_breaches, payout_tick_scores, volume_tick_scores
+from betwatch.plans.history import distinct_quarter_counts, payout_tick_scores, volume_tick_scores
 from betwatch.plans.rollups import write_rollup
 from betwatch.sources.dimensions import current_games
 from betwatch.sources.storage import job_dir
