@@ -24,8 +24,10 @@ def table_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: s
 
 
 def sample_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Table ``name`` of a folder of ``<name>.parquet`` files, as a stream."""
-    return table_stream(spark, data_dir, SCHEMAS[name], glob=f"{name}.parquet")
+    """Table ``name`` in ``data_dir``, stored as the file ``<name>.parquet`` or
+    as a folder of files with that name, as a stream."""
+    # As a pattern, since Spark takes a plain path for the base folder of a partitioned table.
+    return table_stream(spark, f"{data_dir}/{name}.{{parquet}}", SCHEMAS[name])
 
 
 def tagged_feeds(slots: DataFrame, live: DataFrame, tag: str = "game_type") -> DataFrame:
