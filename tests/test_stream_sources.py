@@ -48,6 +48,7 @@ def folders(spark):
     streams.stream_minute_rollup,
     streams.stream_missing_rate,
     streams.stream_player_buckets,
+    streams.stream_volume_drop,
 ])
 def test_a_table_stored_as_a_folder_is_read_whole(spark, folders, job):
     as_of = {"as_of": T0 + timedelta(days=2)} if job is streams.stream_rollup_upkeep else {}
