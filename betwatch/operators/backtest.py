@@ -107,26 +107,18 @@ def gated_rtp_scores(buckets: DataFrame, first_end, last_end, rule: RtpRule = Rt
     ends ``e`` in ``[first_end, last_end]`` (bucket indexes).
 
     ``buckets`` is :func:`player_buckets` of the settled real-money bets
-    (newest versions), in buckets of ``seconds``. It is read four times, so
-    callers should materialise it (``checkpoint``). The work is done in three
-    cheap passes and one targeted one:
-
-    * stakes, wins and bets per game and end: sums per game and bucket, and
-      range frames over the bucket index;
-    * paying players per game and end: each player's positive-stake buckets
-      merged into islands, each island a +1 / -1 pair of events, and a
-      running sum (a player counts once however many buckets they played);
-    * the gates, from those two;
-    * the top winner, only for (end, game) pairs that pass a gate: each
-      gated end is fanned out to the buckets it covers, joined to the
-      player buckets of its game, and summed per end and player.
-
-    Windows that fail their gates never breach, so the top winner is not
-    needed for them; the result equals scoring every end like the live
-    detector.
+    (newest versions), in buckets of ``seconds``. It is read several times, so
+    callers should materialise it.
+
+    * Stakes, wins and bets per game and end are range frames over the sums
+      per game and bucket.
+    * Paying players and the top winner come from :func:`_player_marks`, which
+      are summed up per game and end where they arise: the players' rows are
+      shuffled once, however many windows overlap.
+
+    The result equals scoring every end like the live detector.
     """
     length = {t.window: t.hours * 3600 // seconds for t in rule.tiers}
-    longest = max(length.values())
 
     # Game sums per window end.
     game_sums = buckets.groupBy(*GAME, "h").agg(
@@ -152,58 +144,70 @@ def gated_rtp_scores(buckets: DataFrame, first_end, last_end, rule: RtpRule = Rt
     totals = rows.select(*GAME, "h", "_tick", F.array(*sums).alias("_w")).where(F.col("_tick"))
     totals = totals.select(*GAME, F.col("h").alias("e"), F.inline("_w"))
 
-    # Paying players per window end, from islands of positive-stake buckets.
-    paying = buckets.where(F.col("bet_eur") > 0).select(*GAME, "casino_id", "player_id", "h")
-    events = []
-    for t in rule.tiers:
-        pw = Window.partitionBy(*GAME, "casino_id", "player_id").orderBy("h")
-        isl = paying.withColumn("_new", F.coalesce(F.col("h") - F.lag("h").over(pw) > length[t.window], F.lit(True)))
-        isl = isl.withColumn("_island", F.sum(F.col("_new").cast("int")).over(pw))
-        isl = isl.groupBy(*GAME, "casino_id", "player_id", "_island").agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
-        events.append(isl.select(*GAME, F.lit(t.window).alias("window"), F.inline(F.array(
-            F.struct((F.col("lo") + 1).alias("k"), F.lit(1).alias("d")),
-            F.struct((F.col("hi") + length[t.window] + 1).alias("k"), F.lit(-1).alias("d")),
-        ))))
-    ev = events[0]
-    for x in events[1:]:
-        ev = ev.unionByName(x)
-    ev = ev.groupBy(*GAME, "window", "k").agg(F.sum("d").alias("d"))
+    # Paying players and the top winner per window end.
     windows = F.array(*[F.lit(t.window) for t in rule.tiers])
-    pgrid = grid.select(*GAME, F.explode(windows).alias("window"), F.col("e").alias("k"), F.lit(0).cast("long").alias("d"),
-                        F.lit(True).alias("_tick"))
-    prow = pgrid.unionByName(ev.select(*GAME, "window", "k", F.col("d").cast("long"), F.lit(False).alias("_tick")))
-    run = Window.partitionBy(*GAME, "window").orderBy("k").rangeBetween(Window.unboundedPreceding, 0)
-    players = prow.select(*GAME, "window", "k", "_tick", F.sum("d").over(run).alias("players")).where(F.col("_tick"))
-    players = players.select(*GAME, "window", F.col("k").alias("e"), F.col("players").cast("long"))
-
-    games = totals.join(players, [*GAME, "window", "e"], "left").withColumn(
-        "players", F.coalesce("players", F.lit(0)).cast("long")
-    ).where(F.col("bet_eur") > 0)
-    gated = rtp_scores(games.withColumn("top_net_win", F.lit(0).cast("decimal(28,4)")), rule).where("gates_ok")
-    gated = gated.select(*GAME, "e", "window", "bet_eur", "win_eur", "actions", "players")
-
-    # The top winner, only where a gate passed: each gated end is fanned out
-    # to the buckets it covers and joined to the player buckets on (game, bucket),
-    # so only the rows of gated windows are ever multiplied.
-    ends = gated.select(*GAME, "e").distinct()
-    ends = ends.select(*GAME, "e", F.explode(F.sequence(F.lit(1), F.lit(longest))).alias("k"))
-    ends = ends.withColumn("h", F.col("e") - F.col("k"))
-    fanned = buckets.join(ends, [*GAME, "h"])
-    aggs = []
-    for t in rule.tiers:
-        inside = f"k <= {length[t.window]}"
-        aggs.append(F.expr(
-            f"coalesce(sum(IF({inside}, win_eur - bet_eur, NULL)), CAST(0 AS DECIMAL(28,4)))"
-        ).alias(f"net_{t.window}"))
-    per_player = fanned.groupBy("e", *GAME, "casino_id", "player_id").agg(*aggs)
-    nets = per_player.select(*GAME, "e", F.inline(F.array(*[
-        F.struct(F.lit(t.window).alias("window"), F.col(f"net_{t.window}").alias("net")) for t in rule.tiers
-    ])))
-    top = nets.groupBy(*GAME, "e", "window").agg(
-        F.greatest(F.max("net"), F.lit(0).cast("decimal(28,4)")).cast("decimal(28,4)").alias("top_net_win")
-    )
-    return rtp_scores(gated.join(top, [*GAME, "e", "window"], "left").withColumn(
-        "top_net_win", F.coalesce("top_net_win", F.lit(0).cast("decimal(28,4)"))), rule)
+    ticks = grid.select(*GAME, F.explode(windows).alias("window"), F.col("e").alias("k"), F.lit(0).alias("d"),
+                        F.lit(None).cast("decimal(28,4)").alias("net"), F.lit(True).alias("_tick"))
+    marks = _player_marks(buckets, first_end, last_end, length).withColumn("_tick", F.lit(False))
+    ends = ticks.unionByName(marks).groupBy(*GAME, "window", "k").agg(
+        F.sum("d").alias("d"), F.max("net").alias("net"), F.max("_tick").alias("_tick"))
+    run = Window.partitionBy(*GAME, "window").orderBy("k")
+    players = ends.select(
+        *GAME, "window", F.col("k").alias("e"), "_tick", F.sum("d").over(run).alias("players"),
+        F.coalesce("net", F.lit(0)).cast("decimal(28,4)").alias("top_net_win"),
+    ).where("_tick").drop("_tick")
+    games = totals.where(F.col("bet_eur") > 0).join(players, [*GAME, "window", "e"])
+    return rtp_scores(games, rule).where("gates_ok")
+
+
+def _player_marks(buckets: DataFrame, first_end, last_end, length: dict[str, int]) -> DataFrame:
+    """What players add to the windows of their game: ``window, k, d, net``.
+
+    Summing ``d`` up to end ``k`` gives the paying players of the window that
+    ends there, and the largest ``net`` at ``k`` is its top net win, if any
+    player won. ``length`` names the windows and their number of buckets.
+
+    A player's net win changes only when a bucket enters or leaves the window.
+    Between two changes it holds for a stretch of ends, which two spans of a
+    power of two cover. Players share these spans, so only the largest win of
+    each span is shuffled and spread over its ends.
+    """
+    player = Window.partitionBy(*GAME, "casino_id", "player_id").orderBy("h")
+    h, following = F.col("h"), F.col("next_h")
+    rows = buckets.select(*GAME, "casino_id", "player_id", "h", (F.col("win_eur") - F.col("bet_eur")).alias("net"),
+                          F.when(F.col("bet_eur") > 0, h).alias("paid_h"))
+    rows = rows.select("*", F.lead("h").over(player).alias("next_h"), F.max("paid_h").over(
+        player.rowsBetween(Window.unboundedPreceding, -1)).alias("paid_before"))
+
+    def mark(window: str, lo: Column, hi: Column, net: Column, d: int | Column) -> Column:
+        return F.struct(F.lit(window).alias("window"), lo.alias("lo"), hi.alias("hi"),
+                        net.cast("decimal(28,4)").alias("net"), F.lit(d).alias("d"))
+
+    marks = []
+    for window, n in length.items():
+        entered, left = player.rangeBetween(1 - n, 0), player.rangeBetween(1, n)
+        none = F.lit(None)
+        # A paying bucket adds the ends that the paying bucket before it does not reach.
+        paying = F.greatest(F.col("paid_h") + 1, F.col("paid_before") + n + 1)
+        marks += [
+            mark(window, h + 1, F.least(following + 1, F.min("h").over(entered) + n + 1), F.sum("net").over(entered), 0),
+            mark(window, h + n + 1, F.least(following + n + 1, F.last("next_h").over(left) + 1), F.sum("net").over(left), 0),
+            mark(window, F.when(F.col("paid_h").isNotNull(), paying), none.cast("long"), none, 1),
+            mark(window, F.col("paid_h") + n + 1, none.cast("long"), none, -1),
+        ]
+    marks = rows.select(*GAME, F.array(*marks).alias("marks")).select(*GAME, F.inline("marks"))
+    first, last = [F.lit(x) if isinstance(x, int) else x for x in (first_end, last_end)]
+    stretch = F.col("net") > 0
+    marks = marks.where(stretch | ((F.col("d") != 0) & F.col("lo").isNotNull())).select(
+        *GAME, "window", "net", "d", F.when(stretch, F.greatest("lo", first)).otherwise(F.col("lo")).alias("lo"),
+        F.least("hi", last + 1).alias("hi"),
+    ).where(F.col("net").isNull() | (F.col("lo") < F.col("hi")))
+    span = F.when(F.col("net").isNull(), 1).otherwise(F.expr("shiftleft(1, length(bin(hi - lo)) - 1)"))
+    spans = marks.withColumn("span", span).withColumn(
+        "k", F.explode(F.when(F.col("net").isNull(), F.array("lo")).otherwise(F.array("lo", F.col("hi") - F.col("span")))))
+    spans = spans.groupBy(*GAME, "window", "span", "k").agg(F.sum("d").alias("d"), F.max("net").alias("net"))
+    # Where ``d`` is not 0, the span is one end long.
+    return spans.select(*GAME, "window", F.explode(F.sequence("k", F.col("k") + F.col("span") - 1)).alias("k"), "d", "net")
 
 
 def arrival_series(bets: DataFrame, first_tick: Column, last_tick: Column, tick_s: int,
