@@ -6,10 +6,11 @@ import hashlib
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from betwatch.llm import jobs
-from betwatch.llm.repeated_bytes import without_repeated_bytes
+from betwatch.llm.repeated_bytes import SLICES, _slices, without_repeated_bytes
 
 
 def brute_force(texts: list[str | None], length: int) -> list[tuple]:
@@ -49,6 +50,14 @@ def test_equals_brute_force(spark, seed, length):
     assert result == dict(enumerate(brute_force(texts, length)))
 
 
+def test_first_look_needs_few_rows():
+    chance = random.Random(5)
+    words = ["".join(chance.choices("abcdefgh", k=chance.randint(2, 9))) for _ in range(300)]
+    texts = [" ".join(chance.choices(words, k=600)) for _ in range(50)]
+    batch = pa.RecordBatch.from_pydict({"row": range(50), "body": texts})
+    assert _slices(400, SLICES[0])(batch).num_rows < sum(map(len, texts)) / 80
+
+
 def test_text_longer_than_a_part(spark):
     chance = random.Random(3)
     unit = "".join(chance.choices("abcdefgh ", k=1_500_000))
